@@ -39,4 +39,4 @@ def parse_date_time(c: Column | str) -> Column:
     # Built from the parts, so the result never depends on the session time zone.
     made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
                                     part(12, 2), part(15, 2), part(18, 2))
-    return F.when(c.rlike(DATE_TIME_PATTERN), made)
+    return F.when(c.rlike(DATE_TIME_PATTERN) & (part(18, 2) <= 59), made)
