@@ -47,11 +47,12 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return raw.select(*LINE_SCHEMA.fieldNames())
 
 
-def read_key_value_lines(lines: DataFrame) -> DataFrame:
+def read_key_value_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Split each line at its first tab, after dropping one final carriage return.
 
-    Returns ``line_id, key, value, has_tab``; later tabs stay in ``value`` and a line without a
-    tab has ``key`` = the line and ``value`` = ''.
+    Returns ``line_id, key, value, has_tab`` plus the ``extra`` columns of ``lines``; later
+    tabs stay in ``value`` and a line without a tab has ``key`` = the line and ``value`` = ''.
     """
     key, value, has_tab = split_key_value(strip_final_cr("line"))
-    return lines.select("line_id", key.alias("key"), value.alias("value"), has_tab.alias("has_tab"))
+    return lines.select("line_id", key.alias("key"), value.alias("value"), has_tab.alias("has_tab"),
+                        *extra)
