@@ -28,11 +28,11 @@ def _records(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
 def parse_daily_weather(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed daily records. One pass over the lines writes the records and the quarantined bad
     lines side by side (``part=valid`` / ``part=bad``); the records are read back from there."""
-    out = output_dir(spark, "parse_daily_weather")
-    classified = W.classify_daily_lines(read_lines(spark, data_dir, "weather_lines"))
     if on_error == "fail":
         records, _ = W.parse_daily_weather(read_lines(spark, data_dir, "weather_lines"), "fail")
         return records
+    out = output_dir(spark, "parse_daily_weather")
+    classified = W.classify_daily_lines(read_lines(spark, data_dir, "weather_lines"))
     staged = classified.where(F.col("status") != "blank").withColumnRenamed("status", "part")
     staged = staged.withColumn("line", F.when(F.col("part") == "bad", F.col("line")))
     staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
@@ -199,3 +199,8 @@ def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = W.upsert_sequence(records, read_keyed(spark, data_dir, "month_stats"))
     write_new_version(merged, f"{out}/month_stats")
     return read_latest_version(spark, f"{out}/month_stats")
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Climate clusters of stations by their twelve monthly mean temperatures."""
+    return W.station_clusters(_records(spark, data_dir, None), k)

@@ -395,3 +395,49 @@ def upsert_sequence(records: DataFrame, month_stats: DataFrame) -> DataFrame:
     third = (records.where(F.col("line_id") % 2 == 0)
                     .groupBy("month").agg(F.max("max_temp").alias("max_temp")))
     return upsert_columns(month_stats, [first, second, third], "month")
+
+
+# Temperatures that stand for "no measurement" in the daily files; climate profiles skip them.
+MISSING_TEMPERATURE_CODES = (32766, -9999)
+
+
+def station_profiles(records: DataFrame,
+                     missing_codes: Sequence[int] = MISSING_TEMPERATURE_CODES) -> DataFrame:
+    """Per station: the mean avg_temp of each calendar month 1..12 over the day table, as the
+    array ``profile``; a month without data takes the mean of the station's other months.
+    Missing-value codes are left out. Columns ``station, n_months, profile``."""
+    days = day_table(records).where(F.col("month").between(1, 12) &
+                                    ~F.col("avg_temp").isin(*missing_codes))
+    monthly = days.groupBy("station", "month").agg(F.avg("avg_temp").alias("m"))
+    per_station = monthly.groupBy("station").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "m"))).alias("_by_month"),
+        F.avg("m").alias("_fill"),
+        F.count(F.lit(1)).alias("n_months"),
+    )
+    profile = F.array(*[F.coalesce(F.col("_by_month")[m], F.col("_fill")) for m in range(1, 13)])
+    return per_station.select("station", F.col("n_months").cast("int").alias("n_months"),
+                              profile.alias("profile"))
+
+
+def station_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Climate clusters: k-means over the stations' twelve monthly means (Spark ML, distributed;
+    only the k centres travel to the driver). ``station, cluster, n_months, distance, profile``,
+    where distance is the Euclidean distance to the cluster centre in tenths of a degree."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    profiles = station_profiles(records).withColumn("features", array_to_vector("profile"))
+    n = profiles.count()
+    if n == 0:
+        return profiles.select("station", F.lit(0).alias("cluster"), "n_months",
+                               F.lit(0.0).alias("distance"), "profile")
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
+    centres = model.clusterCenters()
+    assigned = model.transform(profiles)
+    centre_arrays = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    centre = F.element_at(centre_arrays, F.col("cluster") + 1)
+    distance = F.sqrt(F.aggregate(
+        F.zip_with(vector_to_array("features"), centre, lambda a, b: (a - b) * (a - b)),
+        F.lit(0.0), lambda acc, x: acc + x))
+    return assigned.select("station", F.col("cluster").cast("int").alias("cluster"), "n_months",
+                           distance.alias("distance"), "profile")

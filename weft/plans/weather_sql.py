@@ -223,3 +223,8 @@ SELECT station, month, CAST(count(*) AS INTEGER) AS n_years, regr_slope(m, year)
        regr_intercept(m, year) + regr_slope(m, year) * 2021 AS forecast
 FROM yearly GROUP BY station, month HAVING count(*) >= 3
 """
+
+FIRST_DAY_OF_STATION_SQL = """
+SELECT station, ymd, avg_temp, max_temp, min_temp FROM weathers
+WHERE row_key = (SELECT min(row_key) FROM weathers WHERE starts_with(row_key, '07315'))
+"""
