@@ -124,3 +124,45 @@ def test_exponential_smoothing_matches_recurrence(spark, sf0001):
         if got[station].n_days == len(rows):
             assert got[station].level == pytest.approx(level, rel=1e-9)
             assert got[station].last_ymd == rows[-1][0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_station_days_estimate(spark, scale):
+    import os
+    from tests.compare import duck_rows
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sql = S.WEATHER_RECORDS_CTE + """
+    SELECT year, count(DISTINCT (station, month, day)), count(*) FROM records GROUP BY year"""
+    exact = {r[0]: (r[1], r[2]) for r in duck_rows(sql, data_dir)[1]}
+    got = {r.year: (r.station_days, r.n_records) for r in jobs.approx_station_days_per_year(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for year, (days, n) in exact.items():
+        assert got[year][1] == n
+        assert abs(got[year][0] - days) <= 0.05 * days
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_monthly_quantiles_are_values_within_rank_error(spark, scale):
+    import os
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    records, _ = W.parse_daily_weather(spark.read.parquet(f"{data_dir}/weather_lines.parquet"))
+    values: dict[int, list[int]] = {}
+    for r in records.select("month", "avg_temp").collect():
+        values.setdefault(r.month, []).append(r.avg_temp)
+    for r in jobs.monthly_quantiles_approx(spark, data_dir).collect():
+        xs = sorted(values[r.month])
+        n = len(xs)
+        assert r.n_records == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got]
+            assert ranks
+            assert min(abs(k - q * n) for k in range(ranks[0], ranks[-1] + 1)) <= 0.01 * n + 1e-9
+
+
+def test_station_clusters_cover_every_station(spark, sf001):
+    records, _ = W.parse_daily_weather(spark.read.parquet(f"{sf001}/weather_lines.parquet"))
+    clusters = W.station_clusters(records, k=3).collect()
+    stations = {r.station for r in records.select("station").distinct().collect()}
+    assert {r.station for r in clusters} == stations
+    assert {r.cluster for r in clusters} <= {0, 1, 2}
+    assert all(len(r.profile) == 12 and r.distance >= 0 for r in clusters)

@@ -6,18 +6,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      keep: str = "max") -> DataFrame:
     """One row per ``keys``: the row with the largest (``keep='max'``) or smallest ``order``.
 
-    A grouped ``max``/``min`` over a struct whose leading fields are the ordering, so it gets
-    partial aggregation before the shuffle and never sorts a whole group; a hot key costs no
-    more than any other. ``order`` must be unique within a key for a deterministic result.
+    Always a grouped aggregation with partial aggregation before the shuffle, never a sort of a
+    whole group, so a hot key costs no more than any other. With a single order column and only
+    fixed-width columns to carry, it is ``max_by``/``min_by`` per column and runs as a hash
+    aggregation; otherwise it is ``max``/``min`` of a struct led by the ordering (sort-based
+    aggregation, which spills gracefully). ``order`` must be unique within a key.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    if len(order) == 1 and isinstance(order[0], str) and \
+            all(isinstance(fields[c], _FIXED_WIDTH) for c in rest):
+        by = F.max_by if keep == "max" else F.min_by
+        o = order[0]
+        extreme = F.max(o) if keep == "max" else F.min(o)
+        return df.groupBy(*keys).agg(*[
+            (extreme if c == o else by(F.col(c), F.col(o))).alias(c) for c in rest
+        ]).select(*keys, *rest)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
                       *[F.col(c) for c in rest])

@@ -104,7 +104,13 @@ def heavy_hitters(counts: DataFrame, total: int, share: float = 0.01) -> DataFra
 
 
 def distinct_users_per_keyword(lines: DataFrame, needle: str = DEFAULT_NEEDLE,
-                               rsd: float = 0.01) -> DataFrame:
-    """Per keyword: HyperLogLog++ estimate of the distinct users (keys of lines with a tab)."""
+                               lg_k: int = 14) -> DataFrame:
+    """Per keyword: HyperLogLog estimate of the distinct users (keys of lines with a tab).
+
+    Sketches of 2^lg_k buckets (relative standard error about 0.8% at the default; small
+    counts are exact) are built per task and merged per keyword, so a hot user or keyword
+    never gathers its rows in one place.
+    """
     occ = keyword_occurrences(lines, needle).where(F.col("has_tab"))
-    return occ.groupBy("token").agg(F.approx_count_distinct("key", rsd).alias("users_est"))
+    return occ.groupBy("token").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("users_est"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from weft.functions.dates import parse_date_time
 from weft.functions.numbers import decimal_or_null, int64_or_null
 from weft.functions.text import trim_control
+from weft.operators.once import select_once
 from weft.operators.ranking import keep_one_per_key
 from weft.operators.series import flag_runs, with_previous
 from weft.operators.upsert import replace_rows
@@ -31,7 +32,8 @@ MIN_FIELDS = 6
 
 def classify_sensor_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ('blank', 'header', 'too_few_fields', 'bad_value', 'valid')
-    and, for readings, ``id, value, date_time, point_id``. One projection, no shuffle."""
+    and, for readings, ``id, value, date_time, point_id``. Each line is cleaned and split once,
+    even under later filters; no shuffle."""
     cleaned = F.regexp_replace(trim_control("line"), '"', "")
     fields = F.split(F.regexp_replace(cleaned, ",+\\z", ""), ",", -1)
     with_fields = lines.select("line_id", "file_name", "line", cleaned.alias("_clean"),
@@ -44,14 +46,17 @@ def classify_sensor_lines(lines: DataFrame) -> DataFrame:
                .when(n_fields < MIN_FIELDS, F.lit("too_few_fields"))
                .when(value.isNull(), F.lit("bad_value"))
                .otherwise(F.lit("valid")))
-    valid = status == "valid"
-    return with_fields.select(
-        "line_id", "file_name", "line", status.alias("status"),
-        F.when(valid, int64_or_null(field0)).alias("id"),
-        F.when(valid, value).alias("value"),
+    classified = with_fields.select("line_id", "file_name", "line", "_f", status.alias("status"))
+    valid = F.col("status") == "valid"
+    typed = classified.select(
+        "line_id", "file_name", "line", "status",
+        F.when(valid, int64_or_null(F.get(F.col("_f"), 0))).alias("id"),
+        F.when(valid, decimal_or_null(F.get(F.col("_f"), 1))).alias("value"),
         F.when(valid, F.get(F.col("_f"), 2)).alias("date_time"),
         F.when(valid, F.get(F.col("_f"), 5)).alias("point_id"),
     )
+    return select_once(typed, ["line_id", "file_name", "line"],
+                       ["status", "id", "value", "date_time", "point_id"])
 
 
 def parse_sensor_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -61,8 +61,13 @@ def bucket_token_counts(lines: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("n_distinct"))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: HyperLogLog++ estimate of distinct tokens and the exact occurrence count."""
+def approx_distinct_words(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One row: HyperLogLog estimate of distinct tokens and the exact occurrence count.
+
+    Each task builds one sketch of 2^lg_k buckets (relative standard error about
+    1.04/sqrt(2^lg_k), 0.4% at the default) and only the sketches are merged, so no token is
+    shuffled.
+    """
     return token_occurrences(lines).agg(
-        F.approx_count_distinct("token", rsd).alias("n_distinct_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).alias("n_distinct_est"),
         F.count(F.lit(1)).alias("n_occurrences"))

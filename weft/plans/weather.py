@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from weft.functions.dates import calendar_date, ymd_text
 from weft.functions.numbers import int32_or_null, truncated_mean
 from weft.functions.text import is_blank, trim_control
+from weft.operators.once import select_once
 from weft.operators.ranking import keep_one_per_key, rank_top_k
 from weft.operators.upsert import replace_rows, upsert_columns
 
@@ -48,23 +49,36 @@ def _slice(line: Column, start: int, end: int) -> Column:
 def classify_daily_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` ('blank', 'bad' or 'valid') and, for valid lines, the typed
     fields: ``line_id, file_name, line, status, station, year, month, day, avg_temp, max_temp,
-    min_temp``. One projection, no shuffle."""
+    min_temp``. Every slice is cut and parsed once per line, even under later filters; no
+    shuffle."""
     line = F.col("line")
-    station_text = _slice(line, STATION_SLICE[1], STATION_SLICE[2])
-    numbers = {name: int32_or_null(_slice(line, a, b)) for name, a, b in NUMBER_SLICES}
-    long_enough = F.length(line) >= MIN_RECORD_LENGTH
-    all_numbers = int32_or_null(station_text).isNotNull()
-    for value in numbers.values():
-        all_numbers = all_numbers & value.isNotNull()
-    status = (F.when(is_blank(line), F.lit("blank"))
-               .when(long_enough & all_numbers, F.lit("valid"))
+    names = [n for n, _, _ in NUMBER_SLICES]
+    sliced = lines.select(
+        "line_id", "file_name", "line",
+        is_blank(line).alias("_blank"),
+        (F.length(line) >= MIN_RECORD_LENGTH).alias("_long"),
+        _slice(line, STATION_SLICE[1], STATION_SLICE[2]).alias("_station"),
+        *[_slice(line, a, b).alias(f"_{n}") for n, a, b in NUMBER_SLICES],
+    )
+    parsed = sliced.select(
+        "line_id", "file_name", "line", "_blank", "_long", "_station",
+        int32_or_null("_station").isNotNull().alias("_station_ok"),
+        *[int32_or_null(f"_{n}").alias(n) for n in names],
+    )
+    all_numbers = F.col("_station_ok")
+    for n in names:
+        all_numbers = all_numbers & F.col(n).isNotNull()
+    status = (F.when(F.col("_blank"), F.lit("blank"))
+               .when(F.col("_long") & all_numbers, F.lit("valid"))
                .otherwise(F.lit("bad")))
-    valid = status == "valid"
-    return lines.select(
-        "line_id", "file_name", "line", status.alias("status"),
-        F.when(valid, station_text).alias("station"),
-        *[F.when(valid, value).alias(name) for name, value in numbers.items()],
+    with_status = parsed.withColumn("status", status)
+    valid = F.col("status") == "valid"
+    typed = with_status.select(
+        "line_id", "file_name", "line", "status",
+        F.when(valid, F.col("_station")).alias("station"),
+        *[F.when(valid, F.col(n)).alias(n) for n in names],
     )
+    return select_once(typed, ["line_id", "file_name", "line"], ["status", "station", *names])
 
 
 def parse_daily_weather(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
@@ -110,10 +124,17 @@ def day_table(records: DataFrame) -> DataFrame:
 
 def import_weather(records: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The merged ``weathers`` table: per row_key the latest line's record replaces all cells of
-    the stored row; stored rows with other keys stay as they are."""
-    keyed = with_keys(records)
-    latest = keep_one_per_key(keyed.select("row_key", "line_id", *WEATHERS_COLUMNS[1:]),
-                              ["row_key"], ["line_id"], keep="max").select(*WEATHERS_COLUMNS)
+    the stored row; stored rows with other keys stay as they are.
+
+    The latest record per key is a hash aggregation of fixed-width columns; its station text is
+    the row key without the record's own yyyyMMdd suffix, so no string travels in the buffer.
+    """
+    keyed = with_keys(records).select("row_key", "line_id", "year", "month", "day", *MEASURES)
+    latest = keep_one_per_key(keyed, ["row_key"], ["line_id"], keep="max")
+    ymd = ymd_text("year", "month", "day")
+    station = F.expr("substring(row_key, 1, length(row_key) - length(format_string('%04d%02d%02d', year, month, day)))")
+    latest = latest.select("row_key", station.alias("station"), "year", "month", "day",
+                           ymd.alias("ymd"), *MEASURES)
     if stored is None:
         return latest
     return replace_rows(stored.select(*WEATHERS_COLUMNS), latest, "row_key")
@@ -198,12 +219,13 @@ def monthly_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
         "n_records")
 
 
-def station_days_per_year(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per year: estimated distinct (station, month, day) with HyperLogLog++ and the exact
-    record count."""
+def station_days_per_year(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per year: HyperLogLog estimate of distinct (station, month, day), from sketches of
+    2^lg_k buckets merged per year (relative standard error about 0.8%), and the exact record
+    count."""
     station_day = F.xxhash64("station", "month", "day")
     return records.groupBy("year").agg(
-        F.approx_count_distinct(station_day, rsd).alias("station_days"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(station_day, lg_k)).alias("station_days"),
         F.count(F.lit(1)).alias("n_records"),
     )
 
@@ -426,7 +448,9 @@ def station_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    profiles = station_profiles(records).withColumn("features", array_to_vector("profile"))
+    # One row per station: written once to the checkpoint folder so that the k-means iterations
+    # read the profiles instead of re-parsing every line on each pass.
+    profiles = station_profiles(records).withColumn("features", array_to_vector("profile")).checkpoint()
     n = profiles.count()
     if n == 0:
         return profiles.select("station", F.lit(0).alias("cluster"), "n_months",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import is_blank
+from weft.operators.once import select_once
 
 YEAR_SLICE = (15, 19)
 TEMP_SLICE = (43, 49)
@@ -19,12 +20,14 @@ def classify_yearly_lines(lines: DataFrame) -> DataFrame:
     temp_text = F.substring(line, TEMP_SLICE[0] + 1, TEMP_SLICE[1] - TEMP_SLICE[0])
     ok = (F.length(line) >= TEMP_SLICE[1]) & temp_text.rlike(TEMP_PATTERN)
     status = F.when(is_blank(line), F.lit("blank")).when(ok, F.lit("valid")).otherwise(F.lit("bad"))
-    valid = status == "valid"
-    return lines.select(
-        "line_id", "file_name", "line", status.alias("status"),
+    with_status = lines.select("line_id", "file_name", "line", status.alias("status"))
+    valid = F.col("status") == "valid"
+    typed = with_status.select(
+        "line_id", "file_name", "line", "status",
         F.when(valid, F.substring(line, YEAR_SLICE[0] + 1, YEAR_SLICE[1] - YEAR_SLICE[0])).alias("year"),
         F.when(valid, temp_text.cast("int")).alias("temp"),
     )
+    return select_once(typed, ["line_id", "file_name", "line"], ["status", "year", "temp"])
 
 
 def parse_yearly_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
