@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.session import new_output_dir, shared_dir
+from weft.session import materialize, new_output_dir, shared_dir
 from weft.sources.lines import read_line_table
 
+__all__ = ["materialize", "output_dir", "read_keyed", "read_lines", "shared_dir", "table_path"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables (``<name>.parquet``)."""
@@ -26,12 +28,3 @@ def read_keyed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's shared folder."""
     return new_output_dir(spark, job)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used for small results that are both written and returned, so the input is scanned once.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

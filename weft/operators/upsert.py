@@ -47,10 +47,15 @@ def upsert_columns(base: DataFrame, updates: Sequence[DataFrame], key: str) -> D
 def replace_rows(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Row-level upsert: a key present in ``updates`` replaces the whole stored row.
 
-    ``updates`` must hold at most one row per key and the table's columns. Stored rows with
-    other keys pass through unchanged. The anti join lets adaptive execution broadcast the
-    update keys when they are small, so the stored table is then not shuffled at all.
+    ``updates`` must hold at most one row per key and the table's columns; its NULL cells
+    replace stored cells too. Stored rows with other keys pass through unchanged. One full
+    outer join on ``key``, so ``updates`` is computed once and each side is shuffled once (the
+    update side usually arrives already partitioned by ``key`` from its own aggregation).
     """
-    updates = updates.select(*base.columns)
-    kept = base.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates)
+    columns = [c for c in base.columns if c != key]
+    hit = "_replace_hit"
+    u = updates.select(key, *columns, F.lit(True).alias(hit))
+    joined = base.alias("b").join(u.alias("u"), on=key, how="full_outer")
+    taken = F.col(f"u.{hit}").isNotNull()
+    return joined.select(key, *[
+        F.when(taken, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in columns])

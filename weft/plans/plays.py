@@ -19,7 +19,7 @@ from weft.sources.lines import read_key_value_lines
 
 DEFAULT_NEEDLE = "sing"
 # The day folder of a play-log file: ``.../plays/<yyyy-MM-dd>/...``.
-DAY_IN_PATH = "plays/([0-9]{4})-([0-9]{2})-([0-9]{2})(/|$)"
+DAY_IN_PATH = "plays/([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)"
 
 
 def parse_play_log(lines: DataFrame) -> DataFrame:
@@ -70,15 +70,14 @@ def top_keywords(counts: DataFrame, k: int) -> DataFrame:
 
 def daily_counts(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """``day, token, n``: keyword occurrences per day, the day taken from the file path
-    segment after ``plays/``."""
-    occ = keyword_occurrences(lines, needle)
-
-    def group(i: int):
-        return F.regexp_extract(F.col("file_name"), DAY_IN_PATH, i)
-
-    day = F.when(group(0) != "", calendar_date(group(1).cast("int"), group(2).cast("int"),
-                                                group(3).cast("int")))
-    return occ.groupBy(day.alias("day"), "token").agg(F.count(F.lit(1)).alias("n"))
+    segment after ``plays/``. The day is read once per line, before the keywords are exploded."""
+    arrays = keyword_arrays(lines, needle)
+    text = F.regexp_extract(F.col("file_name"), DAY_IN_PATH, 1)
+    day = F.when(text != "", calendar_date(text.substr(1, 4).cast("int"), text.substr(6, 2).cast("int"),
+                                           text.substr(9, 2).cast("int")))
+    per_line = arrays.where(F.size("keywords") > 0).select(day.alias("day"), "keywords")
+    occ = per_line.select("day", F.explode("keywords").alias("token"))
+    return occ.groupBy("day", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def user_stats(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:

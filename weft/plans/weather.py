@@ -24,6 +24,7 @@ from weft.functions.text import is_blank, trim_control
 from weft.operators.once import select_once
 from weft.operators.ranking import keep_one_per_key, rank_top_k
 from weft.operators.upsert import replace_rows, upsert_columns
+from weft.session import materialize
 
 # Slices of the daily layout: name, start, end (0-based, end exclusive).
 STATION_SLICE = ("station", 0, 5)
@@ -450,7 +451,7 @@ def station_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
 
     # One row per station: written once to the checkpoint folder so that the k-means iterations
     # read the profiles instead of re-parsing every line on each pass.
-    profiles = station_profiles(records).withColumn("features", array_to_vector("profile")).checkpoint()
+    profiles = materialize(station_profiles(records).withColumn("features", array_to_vector("profile")))
     n = profiles.count()
     if n == 0:
         return profiles.select("station", F.lit(0).alias("cluster"), "n_months",

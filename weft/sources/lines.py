@@ -24,10 +24,29 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def read_line_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read one or more line tables (Parquet files or folders) as one bag of lines."""
+def read_line_table(spark: SparkSession, paths: str | Sequence[str], spread: bool = True) -> DataFrame:
+    """Read one or more line tables (Parquet files or folders) as one bag of lines.
+
+    With ``spread``, lines from a source that yields fewer splits than the session has cores
+    (one large file or row group) are spread over the cores by ``line_id``, so per-line parsing
+    is not confined to one task. Sources that already split finely are read as they are.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.parquet(*paths).select(*LINE_SCHEMA.fieldNames())
+    lines = spark.read.parquet(*paths).select(*LINE_SCHEMA.fieldNames())
+    return spread_lines(lines) if spread else lines
+
+
+def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``lines`` over ``min_partitions`` tasks (default: the session's parallelism) when
+    the source arrived in fewer splits; otherwise return it unchanged (no shuffle).
+
+    Lines are hash-partitioned by their unique ``line_id``: even, and deterministic when a lost
+    task is recomputed, without the local sort a round-robin split needs for that.
+    """
+    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target, "line_id")
+    return lines
 
 
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
