@@ -2,8 +2,9 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sorts a whole key's history in one task. These
 operators split each key's timeline into chunks (for example calendar days), work inside each
-(key, chunk) with ordinary windows, and then stitch neighbouring chunks together through a
-per-chunk summary table that has one row per (key, chunk), which is small next to the rows.
+(key, chunk) with ordinary windows, and stitch neighbouring chunks together through a summary
+with one row per (key, chunk), which is small next to the rows. The summary is aggregated from
+the same windowed rows, so the rows are shuffled once and read once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 _CHUNK = "_chunk"
 _RN = "_rn_in_chunk"
 
+def _last_by(c: str, ts: str) -> Column:
+    return F.max(ts) if c == ts else F.max_by(c, ts)
+
 
 def with_previous(df: DataFrame, key: str, ts: str, columns: Sequence[str], chunk: Column,
                   prefix: str = "prev_") -> DataFrame:
@@ -26,25 +30,24 @@ def with_previous(df: DataFrame, key: str, ts: str, columns: Sequence[str], chun
     rows one task sorts.
     """
     cols = [ts, *[c for c in columns if c != ts]]
-    chunked = df.withColumn(_CHUNK, chunk)
     w = Window.partitionBy(key, _CHUNK).orderBy(ts)
-    local = chunked.select(
+    local = df.withColumn(_CHUNK, chunk).select(
         "*",
         F.row_number().over(w).alias(_RN),
         *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols],
     )
-    last_of_chunk = chunked.groupBy(key, _CHUNK).agg(
-        F.max(F.struct(*[F.col(c) for c in cols])).alias("_last"))
+    last_of_chunk = local.groupBy(key, _CHUNK).agg(
+        *[_last_by(c, ts).alias(f"_last_{c}") for c in cols])
     wc = Window.partitionBy(key).orderBy(_CHUNK)
-    carried = last_of_chunk.select(key, _CHUNK, F.lag("_last").over(wc).alias("_carry"))
-    joined = local.join(carried, on=[key, _CHUNK], how="left")
+    carried = last_of_chunk.select(key, _CHUNK, *[
+        F.lag(f"_last_{c}").over(wc).alias(f"_carry_{c}") for c in cols])
+    joined = local.join(carried, on=[key, _CHUNK], how="inner")
     first = F.col(_RN) == 1
-    out = joined.select(
-        *[c for c in df.columns],
-        *[F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
+    return joined.select(
+        *df.columns,
+        *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
           for c in cols],
     )
-    return out
 
 
 def flag_runs(df: DataFrame, key: str, ts: str, in_run: Column, chunk: Column) -> DataFrame:
@@ -52,19 +55,38 @@ def flag_runs(df: DataFrame, key: str, ts: str, in_run: Column, chunk: Column) -
 
     Adds ``run_start``: the ``ts`` of the first row of the row's run, NULL outside runs. Rows of
     one run share ``run_start``, so a grouped aggregation by (key, run_start) measures runs.
+
+    A run starts at an in-run row whose previous row is not in a run. Inside a chunk the
+    previous row is a ``lag``; for a chunk's first row it is the previous chunk's last row,
+    taken from the chunk summary. Start times only grow, so a row's run start is the largest
+    start at or before it: the running maximum inside its chunk, or else the largest start of
+    all earlier chunks.
     """
-    flagged = df.withColumn("_in_run", in_run)
-    with_prev = with_previous(flagged.withColumn("_flag", F.col("_in_run")), key, ts,
-                              ["_flag"], chunk, prefix="_p_")
-    starts = with_prev.withColumn(
-        "_is_start", F.col("_in_run") & ~F.coalesce(F.col("_p__flag"), F.lit(False)))
-    chunked = starts.withColumn(_CHUNK, chunk)
-    w = Window.partitionBy(key, _CHUNK).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.withColumn("_local_start", F.max(F.when(F.col("_is_start"), F.col(ts))).over(w))
-    chunk_starts = chunked.groupBy(key, _CHUNK).agg(
-        F.max(F.when(F.col("_is_start"), F.col(ts))).alias("_chunk_start"))
-    wc = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_starts.select(key, _CHUNK, F.max("_chunk_start").over(wc).alias("_carry_start"))
-    joined = local.join(carried, on=[key, _CHUNK], how="left")
-    run_start = F.when(F.col("_in_run"), F.coalesce("_local_start", "_carry_start"))
-    return joined.select(*df.columns, run_start.alias("run_start"))
+    w = Window.partitionBy(key, _CHUNK).orderBy(ts)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = df.withColumn(_CHUNK, chunk).withColumn("_in", F.coalesce(in_run, F.lit(False)))
+    stepped = flagged.select("*", F.row_number().over(w).alias(_RN),
+                             F.lag("_in").over(w).alias("_prev_in"))
+    local_start = F.col("_in") & ~F.coalesce(F.col("_prev_in"), F.lit(True))
+    local = stepped.withColumn("_local_start", F.max(F.when(local_start, F.col(ts))).over(upto))
+    summary = local.groupBy(key, _CHUNK).agg(
+        F.max_by("_in", _RN).alias("_last_in"),
+        F.min_by("_in", _RN).alias("_first_in"),
+        F.min(ts).alias("_first_ts"),
+        F.max("_local_start").alias("_chunk_local_start"),
+    )
+    wc = Window.partitionBy(key).orderBy(_CHUNK)
+    prev_last_in = F.coalesce(F.lag("_last_in").over(wc), F.lit(False))
+    with_first = summary.select(
+        key, _CHUNK,
+        F.when(F.col("_first_in") & ~prev_last_in, F.col("_first_ts")).alias("_first_start"),
+        "_chunk_local_start",
+    )
+    chunk_start = F.greatest("_first_start", "_chunk_local_start")
+    carried = with_first.select(
+        key, _CHUNK, "_first_start",
+        F.max(chunk_start).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    joined = local.join(carried, on=[key, _CHUNK], how="inner")
+    start = F.greatest("_local_start", "_first_start", "_carried")
+    return joined.select(*df.columns, F.when(F.col("_in"), start).alias("run_start"))

@@ -121,10 +121,8 @@ def reading_table(readings: DataFrame) -> DataFrame:
 
 def latest_value(table: DataFrame) -> DataFrame:
     """Per point: time and value of its latest reading, and its number of readings."""
-    agg = table.groupBy("point_id").agg(F.max(F.struct("ts", "value")).alias("_last"),
-                                        F.count(F.lit(1)).alias("n_readings"))
-    return agg.select("point_id", F.col("_last.ts").alias("ts"), F.col("_last.value").alias("value"),
-                      "n_readings")
+    return table.groupBy("point_id").agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"),
+                                         F.count(F.lit(1)).alias("n_readings"))
 
 
 def hourly_stats(table: DataFrame) -> DataFrame:

@@ -270,7 +270,7 @@ def exponential_smoothing(records: DataFrame, alpha: float = 0.3) -> DataFrame:
     weight = F.when(first, F.pow(decay, F.col("after"))).otherwise(
         F.lit(alpha) * F.pow(decay, F.col("after")))
     return ranked.groupBy("station").agg(
-        F.max_by("ymd", "date").alias("last_ymd"),
+        F.date_format(F.max("date"), "yyyyMMdd").alias("last_ymd"),
         F.count(F.lit(1)).alias("n_days"),
         F.sum(weight * F.col("avg_temp")).alias("level"),
     )
@@ -391,12 +391,13 @@ def rolling_mean_7day(records: DataFrame) -> DataFrame:
 
 def temperature_anomaly(records: DataFrame) -> DataFrame:
     """Per station-day: avg_temp minus the station's mean avg_temp for that month value over
-    all years. The normals (one row per station and month) are joined back."""
+    all years. One window per (station, month), whose rows the calendar bounds (at most 31 per
+    year), so the day table is read once."""
     days = day_table(records).select("station", "month", "ymd", "avg_temp")
-    normals = days.groupBy("station", "month").agg(F.avg("avg_temp").alias("normal"))
-    joined = days.join(normals, on=["station", "month"], how="inner")
-    return joined.select("station", "ymd", "avg_temp", "normal",
-                         (F.col("avg_temp") - F.col("normal")).alias("anomaly"))
+    normal = F.avg("avg_temp").over(Window.partitionBy("station", "month"))
+    with_normal = days.withColumn("normal", normal)
+    return with_normal.select("station", "ymd", "avg_temp", "normal",
+                              (F.col("avg_temp") - F.col("normal")).alias("anomaly"))
 
 
 def monthly_statistics_dedup(records: DataFrame) -> DataFrame:
