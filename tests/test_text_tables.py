@@ -129,3 +129,19 @@ def test_replace_rows_keeps_untouched_rows(spark):
     updates = spark.createDataFrame([("b", None, 9), ("c", 5, 6)], "k string, x int, y int")
     merged = sorted(tuple(r) for r in replace_rows(base, updates, "k").collect())
     assert merged == [("a", 1, None), ("b", None, 9), ("c", 5, 6)]
+
+
+def test_raw_text_folders_read_as_one_set_of_lines(spark):
+    folder = tempfile.mkdtemp(prefix="weft-raw-")
+    for i, content in enumerate(["aa bb\nbb cc\n", "cc\n\ndd aa\r\n"]):
+        os.makedirs(f"{folder}/in{i}")
+        with open(f"{folder}/in{i}/part.txt", "w", encoding="utf-8") as fh:
+            fh.write(content)
+    from weft.sources.lines import read_text_files
+    lines = read_text_files(spark, [f"{folder}/in0", f"{folder}/in1"])
+    assert lines.count() == 5
+    assert lines.select("line_id").distinct().count() == 5
+    counts = {r.token: r.n for r in T.word_count(lines).collect()}
+    assert counts == {"aa": 2, "bb": 2, "cc": 2, "dd": 1}
+    with pytest.raises(Exception):
+        read_text_files(spark, [f"{folder}/missing"]).count()

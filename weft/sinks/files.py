@@ -39,11 +39,12 @@ def read_tsv_counts(spark: SparkSession, path: str, key: str, count: str) -> Dat
 def write_routed_text(df: DataFrame, path: str, bucket: str, text: str) -> None:
     """Write ``text`` into one sub-folder per value of ``bucket`` (``<bucket>=a/``...).
 
-    Only buckets that hold rows get a folder. Rows are first clustered by bucket so each task
-    writes few files.
+    Only buckets that hold rows get a folder. The ``rebalance`` hint clusters rows by bucket so
+    each task writes few files, and lets adaptive execution split a bucket that holds a large
+    share of the rows over several tasks instead of one.
     """
     (df.select(F.col(bucket), F.col(text).alias("value"))
-       .repartition(bucket)
+       .hint("rebalance", bucket)
        .write.mode("errorifexists").partitionBy(bucket).text(path))
 
 
