@@ -92,6 +92,7 @@ CASES = [
     (jobs.rolling_7day_mean, S.ROLLING_7DAY_MEAN_SQL),
     (jobs.station_coverage_gaps, S.COVERAGE_GAPS_SQL),
     (jobs.forecast_linear_trend, S.LINEAR_TREND_SQL),
+    (jobs.station_yearly_coverage, S.STATION_YEARLY_COVERAGE_SQL),
 ]
 
 

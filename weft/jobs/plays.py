@@ -86,3 +86,8 @@ def song_play_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_plays_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs by name first word and gender."""
     return M.song_plays_by_gender(read_keyed(spark, data_dir, "music"))
+
+
+def keyword_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly plays per keyword and the change against the week before."""
+    return P.weekly_trend(_plays(spark, data_dir))

@@ -204,3 +204,8 @@ def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Climate clusters of stations by their twelve monthly mean temperatures."""
     return W.station_clusters(_records(spark, data_dir, None), k)
+
+
+def station_yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported days against calendar days per station and year."""
+    return W.yearly_coverage(_records(spark, data_dir, None))

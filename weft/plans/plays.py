@@ -113,3 +113,19 @@ def distinct_users_per_keyword(lines: DataFrame, needle: str = DEFAULT_NEEDLE,
     occ = keyword_occurrences(lines, needle).where(F.col("has_tab"))
     return occ.groupBy("token").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("users_est"))
+
+
+def weekly_trend(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Per keyword and week (Monday start) of the play-log day folders: plays, plays of the
+    calendar week before (0 when there were none) and the change. The previous week is found by
+    joining the weekly counts to themselves shifted by seven days, so a keyword's weeks are
+    never gathered in one task."""
+    daily = daily_counts(lines, needle).where(F.col("day").isNotNull())
+    weekly = daily.groupBy("token", F.date_trunc("week", F.col("day")).cast("date").alias("week_start")) \
+                  .agg(F.sum("n").alias("n"))
+    previous = weekly.select("token", F.date_add("week_start", 7).alias("week_start"),
+                             F.col("n").alias("prev_n"))
+    joined = weekly.join(previous, on=["token", "week_start"], how="left")
+    prev_n = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
+    return joined.select("token", "week_start", "n", prev_n.alias("prev_n"),
+                         (F.col("n") - prev_n).alias("change"))

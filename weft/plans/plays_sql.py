@@ -57,3 +57,15 @@ plays AS (SELECT key, count(*) AS n_plays, count(DISTINCT token) AS n_keywords
 SELECT key AS user, n_lines, coalesce(n_plays, 0) AS n_plays, coalesce(n_keywords, 0) AS n_keywords
 FROM per_user LEFT JOIN plays USING (key)
 """
+
+KEYWORD_WEEKLY_TREND_SQL = PLAY_KEYWORDS_CTE + """
+, daily AS (
+  SELECT TRY_CAST(regexp_extract(file_name, 'plays/([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 1) AS DATE) AS day, token
+  FROM keywords
+), weekly AS (
+  SELECT token, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS n
+  FROM daily WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT w.token, w.week_start, w.n, coalesce(p.n, 0) AS prev_n, w.n - coalesce(p.n, 0) AS change
+FROM weekly w LEFT JOIN weekly p ON p.token = w.token AND p.week_start + INTERVAL 7 DAY = w.week_start
+"""

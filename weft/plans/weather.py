@@ -467,3 +467,20 @@ def station_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
         F.lit(0.0), lambda acc, x: acc + x))
     return assigned.select("station", F.col("cluster").cast("int").alias("cluster"), "n_months",
                            distance.alias("distance"), "profile")
+
+
+def yearly_coverage(records: DataFrame) -> DataFrame:
+    """Per station and year: reported real calendar days against the days of that year, to show
+    stations that stopped or started reporting. ``station, year, n_days, days_in_year,
+    coverage, first_ymd, last_ymd``."""
+    days = (day_table(records).withColumn("date", calendar_date("year", "month", "day"))
+                              .where(F.col("date").isNotNull()))
+    per_year = days.groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days_in_year = F.dayofyear(calendar_date(F.col("year"), F.lit(12), F.lit(31))).cast("int")
+    return per_year.select(
+        "station", "year", "n_days", days_in_year.alias("days_in_year"),
+        (F.col("n_days") / days_in_year).alias("coverage"),
+        F.date_format("_first", "yyyyMMdd").alias("first_ymd"),
+        F.date_format("_last", "yyyyMMdd").alias("last_ymd"),
+    )

@@ -228,3 +228,15 @@ FIRST_DAY_OF_STATION_SQL = """
 SELECT station, ymd, avg_temp, max_temp, min_temp FROM weathers
 WHERE row_key = (SELECT min(row_key) FROM weathers WHERE starts_with(row_key, '07315'))
 """
+
+STATION_YEARLY_COVERAGE_SQL = WEATHER_RECORDS_CTE + """
+, dated AS (
+  SELECT station, year, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS d FROM days
+  WHERE year BETWEEN 1 AND 9999 AND TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) IS NOT NULL
+)
+SELECT station, year, count(*) AS n_days,
+       CAST(dayofyear(make_date(year, 12, 31)) AS INTEGER) AS days_in_year,
+       count(*) / dayofyear(make_date(year, 12, 31)) AS coverage,
+       strftime(min(d), '%Y%m%d') AS first_ymd, strftime(max(d), '%Y%m%d') AS last_ymd
+FROM dated GROUP BY station, year
+"""
