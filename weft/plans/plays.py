@@ -117,15 +117,20 @@ def distinct_users_per_keyword(lines: DataFrame, needle: str = DEFAULT_NEEDLE,
 
 def weekly_trend(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Per keyword and week (Monday start) of the play-log day folders: plays, plays of the
-    calendar week before (0 when there were none) and the change. The previous week is found by
-    joining the weekly counts to themselves shifted by seven days, so a keyword's weeks are
-    never gathered in one task."""
+    calendar week before (0 when there were none) and the change.
+
+    The daily counts are reduced first; each (day, keyword) count then goes once to its own week
+    and once, as "previous", to the week after, and one grouped sum over (keyword, week) gives
+    both numbers without a self-join. Weeks with no plays of their own are dropped.
+    """
     daily = daily_counts(lines, needle).where(F.col("day").isNotNull())
-    weekly = daily.groupBy("token", F.date_trunc("week", F.col("day")).cast("date").alias("week_start")) \
-                  .agg(F.sum("n").alias("n"))
-    previous = weekly.select("token", F.date_add("week_start", 7).alias("week_start"),
-                             F.col("n").alias("prev_n"))
-    joined = weekly.join(previous, on=["token", "week_start"], how="left")
-    prev_n = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
-    return joined.select("token", "week_start", "n", prev_n.alias("prev_n"),
-                         (F.col("n") - prev_n).alias("change"))
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    targets = F.array(
+        F.struct(week.alias("week_start"), F.col("n").alias("cur"), F.lit(0).cast("bigint").alias("prev")),
+        F.struct(F.date_add(week, 7).alias("week_start"), F.lit(0).cast("bigint").alias("cur"),
+                 F.col("n").alias("prev")),
+    )
+    spread = daily.select("token", F.inline(targets))
+    sums = spread.groupBy("token", "week_start").agg(F.sum("cur").alias("n"), F.sum("prev").alias("prev_n"))
+    return sums.where(F.col("n") > 0).select(
+        "token", "week_start", "n", "prev_n", (F.col("n") - F.col("prev_n")).alias("change"))
