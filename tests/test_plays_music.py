@@ -66,6 +66,7 @@ CASES = [
     (jobs.keyword_daily_counts, S.KEYWORD_DAILY_COUNTS_SQL, False),
     (jobs.user_keyword_stats, S.USER_KEYWORD_STATS_SQL, False),
     (jobs.keyword_weekly_trend, S.KEYWORD_WEEKLY_TREND_SQL, False),
+    (jobs.play_line_quality, S.PLAY_LINE_QUALITY_SQL, False),
     (jobs.song_play_count, MS.SONG_PLAY_COUNT_SQL, True),
     (jobs.song_plays_by_gender, MS.SONG_PLAYS_BY_GENDER_SQL, False),
 ]

@@ -60,6 +60,7 @@ CASES = [
     (jobs.sensor_value_changes, S.SENSOR_VALUE_CHANGES_SQL),
     (jobs.sensor_flatline_runs, S.SENSOR_FLATLINE_RUNS_SQL),
     (jobs.sensor_outliers, S.SENSOR_OUTLIERS_SQL),
+    (jobs.sensor_line_quality, S.SENSOR_LINE_QUALITY_SQL),
 ]
 
 

@@ -91,3 +91,8 @@ def song_plays_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly plays per keyword and the change against the week before."""
     return P.weekly_trend(_plays(spark, data_dir))
+
+
+def play_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per play-log file: empty, tab-less, double-tab, keyword-play and repeated line counts."""
+    return P.line_quality(_plays(spark, data_dir))

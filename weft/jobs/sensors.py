@@ -96,3 +96,8 @@ def sensor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 99th percentile per point."""
     return P.quantiles(_table(spark, data_dir))
+
+
+def sensor_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file: blank, header, bad, valid and repeated line counts."""
+    return P.line_quality(read_lines(spark, data_dir, "sensor_lines"))

@@ -134,3 +134,29 @@ def weekly_trend(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     sums = spread.groupBy("token", "week_start").agg(F.sum("cur").alias("n"), F.sum("prev").alias("prev_n"))
     return sums.where(F.col("n") > 0).select(
         "token", "week_start", "n", "prev_n", (F.col("n") - F.col("prev_n")).alias("change"))
+
+
+def line_quality(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Per play-log file: lines, empty lines, non-empty lines without a tab, lines whose value
+    holds a second tab, keyword plays, and lines repeating an earlier line of the same file.
+    Identical lines of a file are counted together before the per-file sums."""
+    parsed = read_key_value_lines(lines, extra=["file_name", "line"])
+    keywords = F.size(F.filter(tokens(F.col("value")), lambda t: t.contains(needle)))
+    per_line = parsed.select(
+        "file_name", "line",
+        (F.col("key") == "").alias("_empty"),
+        (~F.col("has_tab") & (F.col("key") != "")).alias("_no_tab"),
+        F.col("value").contains("\t").alias("_extra_tab"),
+        keywords.alias("_plays"),
+    )
+    per_text = per_line.groupBy("file_name", "line", "_empty", "_no_tab", "_extra_tab", "_plays") \
+                       .agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    return per_text.groupBy("file_name").agg(
+        F.sum(n).alias("n_lines"),
+        F.sum(F.when(F.col("_empty"), n).otherwise(0)).alias("n_empty"),
+        F.sum(F.when(F.col("_no_tab"), n).otherwise(0)).alias("n_no_tab"),
+        F.sum(F.when(F.col("_extra_tab"), n).otherwise(0)).alias("n_extra_tab"),
+        F.sum(n * F.col("_plays")).cast("bigint").alias("n_plays"),
+        F.sum(n - 1).alias("n_repeated"),
+    )

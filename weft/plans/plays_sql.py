@@ -69,3 +69,19 @@ KEYWORD_WEEKLY_TREND_SQL = PLAY_KEYWORDS_CTE + """
 SELECT w.token, w.week_start, w.n, coalesce(p.n, 0) AS prev_n, w.n - coalesce(p.n, 0) AS change
 FROM weekly w LEFT JOIN weekly p ON p.token = w.token AND p.week_start + INTERVAL 7 DAY = w.week_start
 """
+
+PLAY_LINE_QUALITY_SQL = PLAY_KEYWORDS_CTE + """
+, plays AS (SELECT line_id, count(*) AS n FROM keywords GROUP BY line_id),
+numbered AS (
+  SELECT kv.file_name, kv.key, kv.value, kv.has_tab, coalesce(p.n, 0) AS plays,
+         row_number() OVER (PARTITION BY kv.file_name, l.line ORDER BY kv.line_id) AS occurrence
+  FROM kv JOIN play_lines l USING (line_id) LEFT JOIN plays p USING (line_id)
+)
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE key = '') AS n_empty,
+       count(*) FILTER (WHERE NOT has_tab AND key <> '') AS n_no_tab,
+       count(*) FILTER (WHERE contains(value, chr(9))) AS n_extra_tab,
+       CAST(sum(plays) AS BIGINT) AS n_plays,
+       count(*) FILTER (WHERE occurrence > 1) AS n_repeated
+FROM numbered GROUP BY file_name
+"""

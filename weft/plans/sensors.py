@@ -192,3 +192,19 @@ def quantiles(table: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = table.groupBy("point_id").agg(q.alias("_q"), F.count(F.lit(1)).alias("n_readings"))
     return agg.select("point_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"),
                       "n_readings")
+
+
+def line_quality(lines: DataFrame) -> DataFrame:
+    """Per CSV file: lines, blank, header, bad and valid lines, and valid lines repeating an
+    earlier line of the same file. Identical lines of a file are counted together first."""
+    classified = classify_sensor_lines(lines).select("file_name", "line", "status")
+    per_text = classified.groupBy("file_name", "line", "status").agg(F.count(F.lit(1)).alias("n"))
+    status, n = F.col("status"), F.col("n")
+    return per_text.groupBy("file_name").agg(
+        F.sum(n).alias("n_lines"),
+        F.sum(F.when(status == "blank", n).otherwise(0)).alias("n_blank"),
+        F.sum(F.when(status == "header", n).otherwise(0)).alias("n_header"),
+        F.sum(F.when(status.isin("too_few_fields", "bad_value"), n).otherwise(0)).alias("n_bad"),
+        F.sum(F.when(status == "valid", n).otherwise(0)).alias("n_valid"),
+        F.sum(F.when(status == "valid", n - 1).otherwise(0)).alias("n_repeated"),
+    )

@@ -113,3 +113,17 @@ SELECT point_id, ts, value, (value - mu) / sigma AS z
 FROM reading_table JOIN s USING (point_id)
 WHERE sigma > 0 AND abs(value - mu) > 3 * sigma
 """
+
+SENSOR_LINE_QUALITY_SQL = SENSOR_READINGS_CTE + """
+, numbered AS (
+  SELECT file_name, status, row_number() OVER (PARTITION BY file_name, line ORDER BY line_id) AS occurrence
+  FROM classified
+)
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'blank') AS n_blank,
+       count(*) FILTER (WHERE status = 'header') AS n_header,
+       count(*) FILTER (WHERE status IN ('too_few_fields', 'bad_value')) AS n_bad,
+       count(*) FILTER (WHERE status = 'valid') AS n_valid,
+       count(*) FILTER (WHERE status = 'valid' AND occurrence > 1) AS n_repeated
+FROM numbered GROUP BY file_name
+"""
