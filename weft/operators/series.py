@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 _CHUNK = "_chunk"
 _RN = "_rn_in_chunk"
 
+
 def _last_by(c: str, ts: str) -> Column:
     return F.max(ts) if c == ts else F.max_by(c, ts)
 
