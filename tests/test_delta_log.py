@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from weft.sinks.versions import read_latest_version
 from weft.streaming.delta_log import compact, current_table, write_delta
 
 
@@ -19,7 +18,15 @@ def test_newest_batch_wins_and_replays_overwrite(spark):
     write_delta(spark.createDataFrame([("b", 22), ("e", None)], "k string, v int"), root, 1)
     got = {r.k: r.v for r in current_table(spark, root, "k", base).collect()}
     assert got == {"a": 1, "b": 22, "c": 3, "d": 40, "e": None}
-    path = compact(spark, root, "k", base, os.path.join(os.path.dirname(root), "table"))
-    assert path.endswith("version=1")
-    compacted = {r.k: r.v for r in read_latest_version(spark, os.path.dirname(path)).collect()}
-    assert compacted == got
+    path = compact(spark, root, "k", base, 1)
+    assert path.endswith("compacted/through=1")
+    assert {r.k: r.v for r in spark.read.parquet(path).collect()} == got
+    # A replay of the compaction rewrites it from the same inputs.
+    compact(spark, root, "k", base, 1)
+    assert {r.k: r.v for r in current_table(spark, root, "k", base).collect()} == got
+    # Later batches apply on top of the compaction; older deltas are skipped.
+    write_delta(spark.createDataFrame([("a", 100)], "k string, v int"), root, 2)
+    after = {r.k: r.v for r in current_table(spark, root, "k", base).collect()}
+    assert after == {**got, "a": 100}
+    assert {r.k: r.v for r in current_table(spark, root, "k", base, upto=0).collect()} == {
+        "a": 1, "b": 20, "c": 3, "d": 40}

@@ -3,8 +3,12 @@
 Each micro-batch writes only the rows it changed to ``<root>/deltas/batch=<id>``, overwriting
 that folder, so a batch replayed after a restart rewrites its own output instead of adding to
 it. Readers take, per key, the row from the newest batch and fall back to the base table for
-keys no batch touched. :func:`compact` folds the deltas into a new base version when the log
-grows long.
+keys no batch touched.
+
+Compaction writes the current table after batch ``b`` to ``<root>/compacted/through=<b>``; it
+then serves as the base, and readers skip delta folders up to ``b`` by partition pruning, so
+the work of a read stays bounded however long the stream runs. A compaction counts once its
+``_SUCCESS`` marker exists.
 """
 
 from __future__ import annotations
@@ -14,59 +18,92 @@ from pyspark.sql import functions as F
 
 from weft.operators.ranking import keep_one_per_key
 from weft.operators.upsert import replace_rows
-from weft.sinks.versions import _fs, write_new_version
+from weft.sinks.versions import _fs
 
 
 def delta_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/deltas/batch={batch_id}"
 
 
+def compaction_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/compacted/through={batch_id}"
+
+
 def write_delta(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows; a replay of the same batch overwrites them."""
     df.write.mode("overwrite").parquet(delta_path(root, batch_id))
 
 
-def read_deltas(spark: SparkSession, root: str) -> DataFrame | None:
-    """All delta rows with their ``batch`` number, or None before the first batch."""
+def latest_compaction(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
+    """Batch number of the newest complete compaction (at most ``upto``), or None."""
+    fs, p = _fs(spark, f"{root.rstrip('/')}/compacted")
+    if not fs.exists(p):
+        return None
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("through=") and name[8:].isdigit() and \
+                fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[8:]))
+    found = [b for b in found if upto is None or b <= upto]
+    return max(found) if found else None
+
+
+def read_deltas(spark: SparkSession, root: str, after: int | None = None,
+                upto: int | None = None) -> DataFrame | None:
+    """Delta rows with their ``batch`` number (only batches after ``after`` and up to
+    ``upto``), or None before the first batch."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/deltas")
     if not fs.exists(p) or len(fs.listStatus(p)) == 0:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/deltas")
-
-
-def latest_rows(spark: SparkSession, root: str, key: str) -> DataFrame | None:
-    """Per key, the row written by the newest batch (without the ``batch`` column)."""
-    deltas = read_deltas(spark, root)
+    deltas = spark.read.parquet(f"{root.rstrip('/')}/deltas")
+    if after is not None:
+        deltas = deltas.where(F.col("batch") > after)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch") <= upto)
+    return deltas
+
+
+def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | None,
+                  upto: int | None = None, base_upto: int | None = None) -> DataFrame:
+    """The table after batch ``upto`` (default: the last written batch): the newest compaction
+    up to ``base_upto`` (default ``upto``), or ``base``, with every key touched by a later batch
+    replaced by its newest row."""
+    compacted = latest_compaction(spark, root, upto if base_upto is None else base_upto)
+    if compacted is not None:
+        stored = spark.read.parquet(compaction_path(root, compacted))
+        base = stored.select(*base.columns) if base is not None else stored
+    deltas = read_deltas(spark, root, after=compacted, upto=upto)
     if deltas is None:
-        return None
-    columns = [c for c in deltas.columns if c != "batch"]
-    newest = keep_one_per_key(deltas, [key], ["batch"], keep="max")
-    return newest.select(*columns)
-
-
-def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | None) -> DataFrame:
-    """The table now: ``base`` with every key touched by a batch replaced by its newest row."""
-    latest = latest_rows(spark, root, key)
-    if latest is None:
         if base is None:
             raise FileNotFoundError(f"no batches under {root} and no base table")
         return base
+    columns = [c for c in deltas.columns if c != "batch"]
+    latest = keep_one_per_key(deltas, [key], ["batch"], keep="max").select(*columns)
     if base is None:
         return latest
     return replace_rows(base, latest.select(*base.columns), key)
 
 
-def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None,
-            table_root: str) -> str:
-    """Write the current table as a new version under ``table_root`` and return its path."""
-    return write_new_version(current_table(spark, root, key, base), table_root)
+def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None, batch_id: int) -> str:
+    """Write the table after ``batch_id`` as a compaction and return its path. It builds on an
+    earlier compaction only, so rerunning it for the same batch rewrites the same folder from
+    the same inputs."""
+    path = compaction_path(root, batch_id)
+    table = current_table(spark, root, key, base, upto=batch_id, base_upto=batch_id - 1)
+    table.write.mode("overwrite").parquet(path)
+    return path
 
 
-def batch_writer(root: str, columns: list[str] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch as a delta of the log at ``root``."""
+def batch_writer(root: str, key: str, base: DataFrame | None = None,
+                 compact_every: int | None = None, prepare=None):
+    """A ``foreachBatch`` function: writes each micro-batch as a delta of the log at ``root``
+    (after ``prepare``, if given) and compacts after every ``compact_every`` batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*columns) if columns else batch
+        out = prepare(batch) if prepare is not None else batch
         write_delta(out, root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, root, key, base, batch_id)
     return write
 
 

@@ -28,13 +28,17 @@ from weft.plans import sensors as sensors_plan
 from weft.plans import text as text_plan
 from weft.plans import weather as weather_plan
 from weft.sources.lines import LINE_SCHEMA
-from weft.streaming.delta_log import batch_writer, current_table, flatten_winner, write_delta
+from weft.streaming.delta_log import batch_writer, current_table, flatten_winner
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Line files of ``landing_dir`` as a stream, oldest file first."""
+def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64,
+                max_file_age: str = "365d") -> DataFrame:
+    """Line files of ``landing_dir`` as a stream, oldest file first. Files whose modification
+    time is more than ``max_file_age`` older than the newest file seen are ignored, which bounds
+    the list of seen files the source keeps."""
     return (spark.readStream.schema(LINE_SCHEMA)
                  .option("maxFilesPerTrigger", max_files_per_trigger)
+                 .option("maxFileAge", max_file_age)
                  .parquet(landing_dir))
 
 
@@ -54,25 +58,29 @@ def _start_quarantine(bad: DataFrame, path: str, checkpoint: str, available_now:
 
 def start_running_counts(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                          counts: Callable[[DataFrame], DataFrame], available_now: bool = True,
-                         max_files_per_trigger: int = 64) -> list[StreamingQuery]:
+                         max_files_per_trigger: int = 64,
+                         compact_every: int | None = 16) -> list[StreamingQuery]:
     """Start a running count: ``counts`` maps the line stream to ``(token, n)`` totals."""
     totals = counts(line_stream(spark, landing_dir, max_files_per_trigger))
-    return [_start(totals, f"{checkpoint}/counts", batch_writer(state_root), available_now)]
+    writer = batch_writer(state_root, "token", None, compact_every)
+    return [_start(totals, f"{checkpoint}/counts", writer, available_now)]
 
 
 def start_word_count_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int = 64) -> list[StreamingQuery]:
+                            available_now: bool = True, max_files_per_trigger: int = 64,
+                            compact_every: int | None = 16) -> list[StreamingQuery]:
     """Running token counts of arriving text files."""
     return start_running_counts(spark, landing_dir, state_root, checkpoint, text_plan.word_count,
-                                available_now, max_files_per_trigger)
+                                available_now, max_files_per_trigger, compact_every)
 
 
 def start_keyword_stream_count(spark: SparkSession, landing_dir: str, state_root: str,
                                checkpoint: str, available_now: bool = True,
-                               max_files_per_trigger: int = 64) -> list[StreamingQuery]:
+                               max_files_per_trigger: int = 64,
+                               compact_every: int | None = 16) -> list[StreamingQuery]:
     """Running keyword play counts of arriving play-log files."""
     return start_running_counts(spark, landing_dir, state_root, checkpoint, plays_plan.keyword_counts,
-                                available_now, max_files_per_trigger)
+                                available_now, max_files_per_trigger, compact_every)
 
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
@@ -82,16 +90,18 @@ def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
 
 def start_weather_import(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                          quarantine: str, available_now: bool = True,
-                         max_files_per_trigger: int = 64) -> list[StreamingQuery]:
-    """Keep the weathers table current from arriving daily-weather files."""
+                         max_files_per_trigger: int = 64, stored: DataFrame | None = None,
+                         compact_every: int | None = 16) -> list[StreamingQuery]:
+    """Keep the weathers table current from arriving daily-weather files; ``stored`` is the
+    table the stream starts from (used when compacting)."""
     records, bad = weather_plan.parse_daily_weather(line_stream(spark, landing_dir, max_files_per_trigger))
     keyed = weather_plan.with_keys(records)
     cells = weather_plan.WEATHERS_COLUMNS[1:]
     winners = keyed.groupBy("row_key").agg(F.max(F.struct("line_id", *cells)).alias("w"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_delta(flatten_winner(batch, "row_key", "w"), state_root, batch_id)
-
+    base = stored.select(*weather_plan.WEATHERS_COLUMNS) if stored is not None else None
+    write = batch_writer(state_root, "row_key", base, compact_every,
+                         prepare=lambda b: flatten_winner(b, "row_key", "w").select(*weather_plan.WEATHERS_COLUMNS))
     return [_start(winners, f"{checkpoint}/import", write, available_now),
             _start_quarantine(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
 
@@ -104,17 +114,18 @@ def current_weathers(spark: SparkSession, state_root: str, stored: DataFrame | N
 
 def start_sensor_import(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                         quarantine: str, available_now: bool = True,
-                        max_files_per_trigger: int = 64) -> list[StreamingQuery]:
-    """Keep the sensor store current from arriving CSV exports."""
+                        max_files_per_trigger: int = 64, stored: DataFrame | None = None,
+                        compact_every: int | None = 16) -> list[StreamingQuery]:
+    """Keep the sensor store current from arriving CSV exports; ``stored`` is the table the
+    stream starts from (used when compacting)."""
     readings, bad = sensors_plan.parse_sensor_csv(line_stream(spark, landing_dir, max_files_per_trigger))
     keyed = sensors_plan.keyed(readings)
     winners = keyed.groupBy("row_key").agg(F.min(F.struct(
         F.col("id").isNotNull().alias("has_id"), "id", "value", "point_id", "date_time")).alias("w"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_delta(flatten_winner(batch, "row_key", "w").select(*sensors_plan.STORE_COLUMNS),
-                    state_root, batch_id)
-
+    base = stored.select(*sensors_plan.STORE_COLUMNS) if stored is not None else None
+    write = batch_writer(state_root, "row_key", base, compact_every,
+                         prepare=lambda b: flatten_winner(b, "row_key", "w").select(*sensors_plan.STORE_COLUMNS))
     return [_start(winners, f"{checkpoint}/import", write, available_now),
             _start_quarantine(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
 
