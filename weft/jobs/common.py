@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weft.session import materialize, new_output_dir, shared_dir
 from weft.sources.lines import read_line_table
 
-__all__ = ["materialize", "output_dir", "read_keyed", "read_lines", "shared_dir", "table_path"]
+__all__ = ["materialize", "output_dir", "read_keyed", "read_lines", "shared_dir", "stage_parsed",
+           "table_path"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,3 +30,28 @@ def read_keyed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's shared folder."""
     return new_output_dir(spark, job)
+
+
+def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",
+                 bad: tuple[str, ...] = ("bad",)) -> DataFrame:
+    """Parse once, keep both outcomes: typed records and quarantined lines.
+
+    ``classified`` carries ``line_id, file_name, line, status`` and typed columns. Lines whose
+    status is ``valid`` (typed columns kept, raw text dropped) and lines whose status is in
+    ``bad`` (raw text kept, with the status as ``reason``) are written in one pass to
+    ``out/parsed/part=valid`` and ``out/parsed/part=bad``; other lines (blank, headers) are
+    skipped. The records are returned as read back from ``part=valid``, so later steps read
+    only the typed columns they use and never parse the lines again.
+    """
+    status = F.col("status")
+    typed = [c for c in classified.columns if c not in ("line_id", "file_name", "line", "status")]
+    staged = classified.where(status.isin(valid, *bad)).select(
+        "line_id", "file_name",
+        F.when(status != valid, F.col("line")).alias("line"),
+        F.when(status != valid, status).alias("reason"),
+        *typed,
+        F.when(status == valid, F.lit("valid")).otherwise(F.lit("bad")).alias("part"),
+    )
+    staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
+    spark = classified.sparkSession
+    return spark.read.parquet(f"{out}/parsed/part=valid").select("line_id", "file_name", *typed)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from weft.jobs.common import output_dir, read_keyed, read_lines
+from weft.jobs.common import output_dir, read_keyed, read_lines, stage_parsed
 from weft.plans import sensors as P
-from weft.sinks.files import write_quarantine
 from weft.sinks.versions import read_latest_version, write_new_version
 
 
 def _readings(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
-    readings, bad = P.parse_sensor_csv(read_lines(spark, data_dir, "sensor_lines"))
-    if out is not None:
-        write_quarantine(bad, f"{out}/quarantine")
-    return readings
+    """Readings of the CSV lines; with ``out`` parsed once into typed readings and quarantined
+    bad lines under ``out/parsed``, and read back from there."""
+    lines = read_lines(spark, data_dir, "sensor_lines")
+    if out is None:
+        readings, _ = P.parse_sensor_csv(lines)
+        return readings
+    staged = stage_parsed(P.classify_sensor_lines(lines), out, bad=("too_few_fields", "bad_value"))
+    return staged.select("line_id", "id", "value", "date_time", "point_id")
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +27,7 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings. One pass writes readings and quarantined bad lines side by side
     (``part=valid`` / ``part=bad``); the readings are read back from there."""
-    out = output_dir(spark, "parse_sensor_csv")
-    classified = P.classify_sensor_lines(read_lines(spark, data_dir, "sensor_lines"))
-    staged = classified.where(F.col("status").isin("valid", "too_few_fields", "bad_value"))
-    staged = staged.select(
-        "line_id", "file_name", F.when(F.col("status") != "valid", F.col("line")).alias("line"),
-        F.when(F.col("status") != "valid", F.col("status")).alias("reason"),
-        "id", "value", "date_time", "point_id",
-        F.when(F.col("status") == "valid", F.lit("valid")).otherwise(F.lit("bad")).alias("part"))
-    staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
-    return spark.read.parquet(f"{out}/parsed/part=valid").select(
-        "line_id", "id", "value", "date_time", "point_id")
+    return _readings(spark, data_dir, output_dir(spark, "parse_sensor_csv"))
 
 
 def import_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:

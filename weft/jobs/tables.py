@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.jobs.common import materialize, output_dir, read_keyed, read_lines
+from weft.jobs.common import materialize, output_dir, read_keyed, read_lines, stage_parsed
 from weft.plans import tables as K
 from weft.plans import yearly as Y
-from weft.sinks.files import write_quarantine, write_tsv
+from weft.sinks.files import write_tsv
 
 WEATHER_CELLS = ["station", "year", "month", "day", "ymd", "avg_temp", "max_temp", "min_temp"]
 
@@ -44,18 +44,13 @@ def parse_yearly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     side by side; the readings are read back."""
     out = output_dir(spark, "parse_yearly_readings")
     classified = Y.classify_yearly_lines(read_lines(spark, data_dir, "yearly_lines"))
-    staged = classified.where(F.col("status") != "blank").select(
-        "line_id", "file_name", F.when(F.col("status") == "bad", F.col("line")).alias("line"),
-        "year", "temp", F.col("status").alias("part"))
-    staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
-    return spark.read.parquet(f"{out}/parsed/part=valid").select("line_id", "year", "temp")
+    return stage_parsed(classified, out).select("line_id", "year", "temp")
 
 
 def yearly_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest reading per year, written as ``year<TAB>min`` lines in year order."""
     out = output_dir(spark, "yearly_min_temperature")
-    readings, bad = Y.parse_yearly_readings(read_lines(spark, data_dir, "yearly_lines"))
-    write_quarantine(bad, f"{out}/quarantine")
+    readings = stage_parsed(Y.classify_yearly_lines(read_lines(spark, data_dir, "yearly_lines")), out)
     mins = materialize(Y.yearly_minimum(readings))
     write_tsv(mins, f"{out}/yearly_min", ["year", "min_temp"], order_by=[F.col("year").asc()])
     return mins.orderBy("year")

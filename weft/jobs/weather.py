@@ -8,9 +8,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.jobs.common import materialize, output_dir, read_keyed, read_lines
+from weft.jobs.common import materialize, output_dir, read_keyed, read_lines, stage_parsed
 from weft.plans import weather as W
-from weft.sinks.files import write_quarantine
 from weft.sinks.versions import read_latest_version, write_new_version
 
 DEFAULT_RUN_DATE = "20210101"
@@ -18,26 +17,24 @@ DEFAULT_LOOKUP_STATION = "07315"
 
 
 def _records(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
-    """Records of the raw daily lines; bad lines are written to ``out``/quarantine first."""
-    records, bad = W.parse_daily_weather(read_lines(spark, data_dir, "weather_lines"), "drop")
-    if out is not None:
-        write_quarantine(bad, f"{out}/quarantine")
-    return records
+    """Records of the raw daily lines. With ``out``, the lines are parsed once into typed
+    records and quarantined bad lines under ``out/parsed`` and the records are read from there;
+    without it (no quarantine wanted) the records are computed straight from the lines."""
+    lines = read_lines(spark, data_dir, "weather_lines")
+    if out is None:
+        records, _ = W.parse_daily_weather(lines, "drop")
+        return records
+    return stage_parsed(W.classify_daily_lines(lines), out)
 
 
 def parse_daily_weather(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed daily records. One pass over the lines writes the records and the quarantined bad
-    lines side by side (``part=valid`` / ``part=bad``); the records are read back from there."""
+    lines side by side (``part=valid`` / ``part=bad``); the records are read back from there.
+    With ``on_error='fail'`` the job fails on the first bad line instead."""
     if on_error == "fail":
         records, _ = W.parse_daily_weather(read_lines(spark, data_dir, "weather_lines"), "fail")
         return records
-    out = output_dir(spark, "parse_daily_weather")
-    classified = W.classify_daily_lines(read_lines(spark, data_dir, "weather_lines"))
-    staged = classified.where(F.col("status") != "blank").withColumnRenamed("status", "part")
-    staged = staged.withColumn("line", F.when(F.col("part") == "bad", F.col("line")))
-    staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
-    return spark.read.parquet(f"{out}/parsed/part=valid").select(
-        "line_id", "file_name", "station", "year", "month", "day", "avg_temp", "max_temp", "min_temp")
+    return _records(spark, data_dir, output_dir(spark, "parse_daily_weather"))
 
 
 def import_weather(spark: SparkSession, data_dir: str) -> DataFrame:
