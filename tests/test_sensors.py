@@ -91,3 +91,17 @@ def test_series_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(P.gaps(table, 3600).collect())
     b = sorted(P.gaps(table.repartition(3), 3600).collect())
     assert a == b
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from weft.jobs import plays as play_jobs
+    from weft.plans import plays_sql
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(jobs.sensor_hourly_stats(spark, sf001), S.SENSOR_HOURLY_STATS_SQL, sf001)
+        assert_same_rows(jobs.sensor_gaps(spark, sf001), S.SENSOR_GAPS_SQL, sf001)
+        assert_same_rows(play_jobs.keyword_weekly_trend(spark, sf001),
+                         plays_sql.KEYWORD_WEEKLY_TREND_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -124,7 +124,8 @@ def weekly_trend(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     both numbers without a self-join. Weeks with no plays of their own are dropped.
     """
     daily = daily_counts(lines, needle).where(F.col("day").isNotNull())
-    week = F.date_trunc("week", F.col("day")).cast("date")
+    # Monday on or before the day; plain date arithmetic, so no time zone is involved.
+    week = F.date_sub(F.col("day"), (F.dayofweek("day") + 5) % 7)
     targets = F.array(
         F.struct(week.alias("week_start"), F.col("n").alias("cur"), F.lit(0).cast("bigint").alias("prev")),
         F.struct(F.date_add(week, 7).alias("week_start"), F.lit(0).cast("bigint").alias("cur"),

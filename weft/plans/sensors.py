@@ -127,7 +127,10 @@ def latest_value(table: DataFrame) -> DataFrame:
 
 def hourly_stats(table: DataFrame) -> DataFrame:
     """Per point and clock hour: count, minimum, maximum and mean."""
-    hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    ts = F.col("ts")
+    # Built from the parts of the local timestamp, so no time zone is involved.
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
     return table.groupBy("point_id", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"), F.avg("value").alias("mean_value"))
