@@ -18,6 +18,7 @@ from weft.plans import plays as P
 from weft.plans import plays_sql as S
 from weft.sinks.files import read_sequence_file, write_sequence_file
 
+# Play-log lines made up for the test.
 PLAYS = ["u1\tsong1 sing4 sing5", "u2\tsing5\tsing10", "sing9\tsing1 singer", "sing7 has no tab"]
 
 
@@ -38,6 +39,7 @@ def test_split_part_edges(spark):
 
 
 def test_user_stats_keep_users_without_keywords(spark):
+    # Play-log lines made up for the test.
     lines = ["u1\tsong1", "u1\tsing1 sing1", "u2\t", "nokey line", "u3\tsing2\r"]
     got = {r.user: (r.n_lines, r.n_plays, r.n_keywords) for r in P.user_stats(line_frame(spark, lines)).collect()}
     assert got == {"u1": (2, 2, 1), "u2": (1, 0, 0), "u3": (1, 1, 1)}

@@ -11,7 +11,7 @@ from weft.jobs import sensors as jobs
 from weft.plans import sensors as P
 from weft.plans import sensors_sql as S
 
-# Readings as a sensor export writes them; the last two lines add a quoted repeat and a header.
+# Sensor export lines made up for the test; the last two add a quoted repeat and a header.
 CSV = [
     "id,value,dateTime,quality,error,pointId,",
     "1,0.0,2016-12-22 16:46:17,2,0,33779,",
@@ -32,6 +32,7 @@ def test_cleaning_and_one_value_per_key(spark):
 
 
 def test_bad_line_reasons(spark):
+    # Clean and broken lines made up for the test.
     lines = ["", "   ", "\ufeffid,value,dateTime,quality,error,pointId,",
              "5,,2016-01-01 00:00:00,0,0,1,", "6,null,2016-01-01 00:00:00,0,0,1,",
              "7,1.5,2016-01-01", "  8,2.5,2016-01-01T00:00:00,0,0,1, ", "x,3,2016-01-01 00:00:01,0,0,1,"]
@@ -42,6 +43,7 @@ def test_bad_line_reasons(spark):
 
 
 def test_missing_id_ranks_first(spark):
+    # Three readings of one key, made up for the test.
     lines = ["9,5.0,2016-01-01 00:00:00,0,0,1,", "x,7.0,2016-01-01 00:00:00,0,0,1,",
              "1,3.0,2016-01-01 00:00:00,0,0,1,"]
     readings, _ = P.parse_sensor_csv(line_frame(spark, lines))

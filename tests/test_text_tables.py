@@ -19,6 +19,7 @@ from weft.plans import yearly_sql as YS
 from weft.sinks.files import read_tsv_counts, write_routed_text
 from weft.operators.upsert import replace_rows, upsert_columns
 
+# Text lines made up for the test.
 TEXT = ["aa aaa  abc  cdb", "bbbb  bac", " Aa aa 42 été"]
 
 
@@ -102,6 +103,7 @@ def test_distinct_words_estimate(spark, scale):
 
 
 def test_yearly_layout_exact(spark):
+    # Readings of the second layout made up for the test, two of them broken.
     lines = ["0000000000000011950000000000000000000000000+00022",
              "0000000000000021950000000000000000000000000-00011",
              "0000000000000031951000000000000000000000000+00078",

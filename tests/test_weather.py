@@ -10,6 +10,7 @@ from weft.jobs import weather as jobs
 from weft.plans import weather as W
 from weft.plans import weather_sql as S
 
+# Daily weather lines made up for the test, in the fixed-width layout.
 SAMPLE = [
     "54511 1000 100000000100 2017  1  1    -40    -15    -58 0 0 0",
     "54511 1000 100000000100 2017  1  2     -5     30    -61 0 0 0",
@@ -40,6 +41,7 @@ def test_forecast_and_import_keys(spark):
 
 
 def test_dirty_lines_are_classified(spark):
+    # Dirty lines made up for the test.
     lines = SAMPLE[:1] + [
         "",                                                   # empty
         "   \t ",                                             # blank
