@@ -118,3 +118,32 @@ def test_music_counts_exact(spark):
     assert got == {"song1": 2, "song3": 1}
     by_gender = Counter({(r.song, r.gender): r.n for r in M.song_plays_by_gender(music).collect()})
     assert by_gender == Counter({("song1", "f"): 1, ("song1", None): 1})
+
+
+def _lines_of(folder: str) -> list[str]:
+    import glob
+    out = []
+    for part in sorted(glob.glob(f"{folder}/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            out.extend(line for line in fh.read().split("\n") if line)
+    return out
+
+
+def test_keyword_count_file_is_ordered_by_count(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="weft-kc-"), "job")
+    rows = jobs.keyword_count(spark, sf001, out=out).collect()
+    lines = _lines_of(f"{out}/counts")
+    pairs = [(line.rsplit("\t", 1)[0], int(line.rsplit("\t", 1)[1])) for line in lines]
+    assert pairs == [(r.token, r.n) for r in rows]
+    assert pairs == sorted(pairs, key=lambda p: (-p[1], p[0].encode("utf-8")))
+
+
+def test_split_outputs_hold_their_parts_in_order(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="weft-split-"), "job")
+    rows = jobs.top_music_split(spark, sf001, out=out).collect()
+    for part in (0, 1):
+        rdd = spark.sparkContext.sequenceFile(f"{out}/part={part}", "org.apache.hadoop.io.Text",
+                                              "org.apache.hadoop.io.IntWritable")
+        got = rdd.collect()
+        want = [(r.token, r.n) for r in rows if r.part == part]
+        assert got == want

@@ -4,6 +4,7 @@
     python -m weft weather.monthly_report /data/tables
     python -m weft plays.keyword_count /data/tables --rows 50
     python -m weft sensors.sensor_gaps /data/tables --save /out/gaps
+    python -m weft text.word_count /data/tables --out /out/word_count
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--save", help="write the result as Parquet to this new folder")
+    parser.add_argument("--out", help="folder for the job's own outputs (default: a new folder "
+                                      "under spark.checkpoint.dir)")
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster is set")
     args = parser.parse_args(argv)
 
@@ -51,7 +54,11 @@ def main(argv: list[str] | None = None) -> int:
 
     active = SparkSession.getActiveSession()
     spark = active or local_session(cores=args.cores)
-    result = jobs[args.job](spark, args.data_dir)
+    job = jobs[args.job]
+    if args.out and "out" in inspect.signature(job).parameters:
+        result = job(spark, args.data_dir, out=args.out)
+    else:
+        result = job(spark, args.data_dir)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ def read_keyed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the session's shared folder."""
-    return new_output_dir(spark, job)
+    """A fresh folder for one run of ``job`` under the session's shared folder (used when the
+    caller names none); the folder is logged so the outputs can be found."""
+    folder = new_output_dir(spark, job)
+    logging.getLogger("weft").info("%s writes to %s", job, folder)
+    return folder
 
 
 def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",

@@ -25,19 +25,19 @@ def parse_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.parse_play_log(_plays(spark, data_dir))
 
 
-def keyword_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keyword counts, most played first, also written as ``token<TAB>n`` lines in that order."""
-    out = output_dir(spark, "keyword_count")
+    out = out or output_dir(spark, "keyword_count")
     counts = materialize(P.keyword_counts(_plays(spark, data_dir)))
     write_tsv(counts, f"{out}/counts", ["token", "n"], order_by=count_order())
     return P.by_count(counts)
 
 
 def top_music_split(spark: SparkSession, data_dir: str, prefix_len: int = 4,
-                    bound: int = 5) -> DataFrame:
+                    bound: int = 5, out: str | None = None) -> DataFrame:
     """Keyword counts split in two by the number after the prefix; each part is written as a
     (token, count) SequenceFile ordered by count."""
-    out = output_dir(spark, "top_music_split")
+    out = out or output_dir(spark, "top_music_split")
     parts = materialize(P.split_part(P.keyword_counts(_plays(spark, data_dir)), prefix_len, bound))
     for part in (0, 1):
         write_sequence_file(parts.where(F.col("part") == part), f"{out}/part={part}", "token", "n",
@@ -73,10 +73,10 @@ def approx_distinct_users_per_keyword(spark: SparkSession, data_dir: str) -> Dat
     return P.distinct_users_per_keyword(_plays(spark, data_dir))
 
 
-def song_play_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_play_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Song counts over the name and gender cells of the music table, most frequent first, also
     written as ``song<TAB>n`` lines."""
-    out = output_dir(spark, "song_play_count")
+    out = out or output_dir(spark, "song_play_count")
     counts = materialize(M.song_play_count(read_keyed(spark, data_dir, "music")))
     order = [F.col("n").desc(), F.col("song").asc()]
     write_tsv(counts, f"{out}/counts", ["song", "n"], order_by=order)

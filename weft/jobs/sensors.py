@@ -24,15 +24,15 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.reading_table(_readings(spark, data_dir, None))
 
 
-def parse_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_sensor_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed readings. One pass writes readings and quarantined bad lines side by side
     (``part=valid`` / ``part=bad``); the readings are read back from there."""
-    return _readings(spark, data_dir, output_dir(spark, "parse_sensor_csv"))
+    return _readings(spark, data_dir, out or output_dir(spark, "parse_sensor_csv"))
 
 
-def import_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_sensor_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the cleaned readings into ``sensor_store`` and write it as a new version."""
-    out = output_dir(spark, "import_sensor_readings")
+    out = out or output_dir(spark, "import_sensor_readings")
     merged = P.import_sensor_readings(_readings(spark, data_dir, out),
                                       read_keyed(spark, data_dir, "sensor_store"))
     write_new_version(merged, f"{out}/sensor_store")

@@ -14,9 +14,9 @@ WEATHER_CELLS = ["station", "year", "month", "day", "ymd", "avg_temp", "max_temp
 
 
 def export_cells(spark: SparkSession, data_dir: str, family: str = "info",
-                 columns: tuple[str, ...] = ("name", "gender")) -> DataFrame:
+                 columns: tuple[str, ...] = ("name", "gender"), out: str | None = None) -> DataFrame:
     """Every stored cell of the music table as ``cell_key<TAB>text`` lines in key order."""
-    out = output_dir(spark, "export_cells")
+    out = out or output_dir(spark, "export_cells")
     lines = materialize(K.cell_export_lines(read_keyed(spark, data_dir, "music"), columns, family))
     write_tsv(lines, f"{out}/cells", ["cell_key", "text"], order_by=[F.col("cell_key").asc()])
     return lines.orderBy("cell_key")
@@ -39,17 +39,17 @@ def filter_by_column(spark: SparkSession, data_dir: str, column: str = "ymd",
     return K.filter_by_column(read_keyed(spark, data_dir, "weathers"), column, value, keep_missing)
 
 
-def parse_yearly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_yearly_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed readings of the second layout. One pass writes readings and quarantined bad lines
     side by side; the readings are read back."""
-    out = output_dir(spark, "parse_yearly_readings")
+    out = out or output_dir(spark, "parse_yearly_readings")
     classified = Y.classify_yearly_lines(read_lines(spark, data_dir, "yearly_lines"))
     return stage_parsed(classified, out).select("line_id", "year", "temp")
 
 
-def yearly_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_min_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lowest reading per year, written as ``year<TAB>min`` lines in year order."""
-    out = output_dir(spark, "yearly_min_temperature")
+    out = out or output_dir(spark, "yearly_min_temperature")
     readings = stage_parsed(Y.classify_yearly_lines(read_lines(spark, data_dir, "yearly_lines")), out)
     mins = materialize(Y.yearly_minimum(readings))
     write_tsv(mins, f"{out}/yearly_min", ["year", "min_temp"], order_by=[F.col("year").asc()])

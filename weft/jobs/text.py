@@ -29,15 +29,15 @@ def count_words(spark: SparkSession, inputs: Sequence[str], path: str) -> DataFr
     return counts
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Token counts of the text lines, written as tab-separated text."""
-    out = output_dir(spark, "word_count")
+    out = out or output_dir(spark, "word_count")
     return count_words(spark, [table_path(data_dir, "text_lines")], f"{out}/word_count")
 
 
-def word_count_route_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_route_tokens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Token counts, plus every token occurrence filed under its bucket folder."""
-    out = output_dir(spark, "word_count_route_tokens")
+    out = out or output_dir(spark, "word_count_route_tokens")
     lines = _text(spark, data_dir)
     write_routed_text(T.routed_tokens(lines), f"{out}/tokens", "bucket", "token")
     per_bucket = materialize(T.routed_token_counts(lines))
@@ -46,9 +46,9 @@ def word_count_route_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_bucket
 
 
-def word_count_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_route_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Token counts, plus every whole line filed under the bucket of its first character."""
-    out = output_dir(spark, "word_count_route_lines")
+    out = out or output_dir(spark, "word_count_route_lines")
     lines = _text(spark, data_dir)
     routed = T.routed_lines(lines)
     write_routed_text(routed, f"{out}/lines", "bucket", "line")

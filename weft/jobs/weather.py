@@ -27,35 +27,37 @@ def _records(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
     return stage_parsed(W.classify_daily_lines(lines), out)
 
 
-def parse_daily_weather(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+def parse_daily_weather(spark: SparkSession, data_dir: str, on_error: str = "drop",
+                        out: str | None = None) -> DataFrame:
     """Typed daily records. One pass over the lines writes the records and the quarantined bad
     lines side by side (``part=valid`` / ``part=bad``); the records are read back from there.
     With ``on_error='fail'`` the job fails on the first bad line instead."""
     if on_error == "fail":
         records, _ = W.parse_daily_weather(read_lines(spark, data_dir, "weather_lines"), "fail")
         return records
-    return _records(spark, data_dir, output_dir(spark, "parse_daily_weather"))
+    return _records(spark, data_dir, out or output_dir(spark, "parse_daily_weather"))
 
 
-def import_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_weather(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the daily lines into the stored ``weathers`` table and write it as a new version."""
-    out = output_dir(spark, "import_weather")
+    out = out or output_dir(spark, "import_weather")
     records = _records(spark, data_dir, out)
     merged = W.import_weather(records, read_keyed(spark, data_dir, "weathers"))
     write_new_version(merged, f"{out}/weathers")
     return read_latest_version(spark, f"{out}/weathers")
 
 
-def import_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_stations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the distinct stations of the daily lines as a keyed station table."""
-    out = output_dir(spark, "import_stations")
+    out = out or output_dir(spark, "import_stations")
     stations = W.station_table(_records(spark, data_dir, out))
     write_new_version(stations, f"{out}/stations")
     return read_latest_version(spark, f"{out}/stations")
 
 
-def _monthly_cell(spark: SparkSession, data_dir: str, stat: str, column: str) -> DataFrame:
-    out = output_dir(spark, f"monthly_{stat}_temperature")
+def _monthly_cell(spark: SparkSession, data_dir: str, stat: str, column: str,
+                  out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, f"monthly_{stat}_temperature")
     records = _records(spark, data_dir, out)
     computed = materialize(W.monthly_statistics(records, [stat]))
     merged = W.upsert_columns(read_keyed(spark, data_dir, "month_stats"), [computed], "month")
@@ -63,26 +65,26 @@ def _monthly_cell(spark: SparkSession, data_dir: str, stat: str, column: str) ->
     return computed.select("month", column)
 
 
-def monthly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_max_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Highest daily maximum per month over all raw records; upserted into ``month_stats``."""
-    return _monthly_cell(spark, data_dir, "max", "max_temp")
+    return _monthly_cell(spark, data_dir, "max", "max_temp", out)
 
 
-def monthly_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_min_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lowest daily minimum per month over all raw records; upserted into ``month_stats``."""
-    return _monthly_cell(spark, data_dir, "min", "min_temp")
+    return _monthly_cell(spark, data_dir, "min", "min_temp", out)
 
 
-def monthly_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_avg_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Truncated mean of the daily means per month; upserted into ``month_stats``."""
-    return _monthly_cell(spark, data_dir, "avg", "avg_temp")
+    return _monthly_cell(spark, data_dir, "avg", "avg_temp", out)
 
 
 def monthly_report(spark: SparkSession, data_dir: str,
-                   stats: tuple[str, ...] = ("max", "min", "avg")) -> DataFrame:
+                   stats: tuple[str, ...] = ("max", "min", "avg"), out: str | None = None) -> DataFrame:
     """All monthly statistics from one read of the records, merged into ``month_stats``,
     written as a new version and listed in month order."""
-    out = output_dir(spark, "monthly_report")
+    out = out or output_dir(spark, "monthly_report")
     records = _records(spark, data_dir, out)
     merged = W.monthly_report(records, read_keyed(spark, data_dir, "month_stats"), stats)
     write_new_version(merged, f"{out}/month_stats")
@@ -90,10 +92,10 @@ def monthly_report(spark: SparkSession, data_dir: str,
 
 
 def forecast_temperature(spark: SparkSession, data_dir: str,
-                         run_date: str | None = DEFAULT_RUN_DATE) -> DataFrame:
+                         run_date: str | None = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """Per station-month truncated historical means, written as the keyed forecast table."""
     run_date = run_date or datetime.date.today().strftime("%Y%m%d")
-    out = output_dir(spark, "forecast_temperature")
+    out = out or output_dir(spark, "forecast_temperature")
     forecast = W.forecast_temperature(_records(spark, data_dir, out), run_date)
     write_new_version(forecast, f"{out}/forecast")
     return read_latest_version(spark, f"{out}/forecast")
@@ -189,9 +191,9 @@ def monthly_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.monthly_statistics_dedup(_records(spark, data_dir, None))
 
 
-def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_columns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply three partial monthly updates to ``month_stats`` and write it as a new version."""
-    out = output_dir(spark, "upsert_columns")
+    out = out or output_dir(spark, "upsert_columns")
     records = _records(spark, data_dir, None)
     merged = W.upsert_sequence(records, read_keyed(spark, data_dir, "month_stats"))
     write_new_version(merged, f"{out}/month_stats")
