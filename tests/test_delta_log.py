@@ -30,3 +30,22 @@ def test_newest_batch_wins_and_replays_overwrite(spark):
     assert after == {**got, "a": 100}
     assert {r.k: r.v for r in current_table(spark, root, "k", base, upto=0).collect()} == {
         "a": 1, "b": 20, "c": 3, "d": 40}
+
+
+def test_small_deltas_are_merged_without_shuffling_the_base(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="weft-log-"), "log")
+    base = spark.range(1000).selectExpr("cast(id as string) as k", "cast(id as int) as v")
+    write_delta(spark.createDataFrame([("5", 50), ("x", 1)], "k string, v int"), root, 0)
+    table = current_table(spark, root, "k", base)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan
+    got = {r.k: r.v for r in table.collect()}
+    assert len(got) == 1001 and got["5"] == 50 and got["x"] == 1 and got["6"] == 6
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        beyond = current_table(spark, root, "k", base)
+        assert "BroadcastExchange" not in beyond._jdf.queryExecution().executedPlan().toString()
+        assert {r.k: r.v for r in beyond.collect()} == got
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

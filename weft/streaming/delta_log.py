@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.ranking import keep_one_per_key
-from weft.operators.upsert import replace_rows
+from weft.operators.upsert import replace_rows, replace_rows_small
 from weft.sinks.versions import _fs
 
 
@@ -49,6 +49,30 @@ def latest_compaction(spark: SparkSession, root: str, upto: int | None = None) -
     return max(found) if found else None
 
 
+def delta_bytes(spark: SparkSession, root: str, after: int | None = None,
+                upto: int | None = None) -> int:
+    """Bytes on disk of the delta folders after batch ``after`` and up to ``upto``."""
+    fs, p = _fs(spark, f"{root.rstrip('/')}/deltas")
+    if not fs.exists(p):
+        return 0
+    total = 0
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and name[6:].isdigit():
+            batch = int(name[6:])
+            if (after is None or batch > after) and (upto is None or batch <= upto):
+                total += fs.getContentSummary(status.getPath()).getLength()
+    return total
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        return int(value)
+    except ValueError:
+        return 10 * 1024 * 1024
+
+
 def read_deltas(spark: SparkSession, root: str, after: int | None = None,
                 upto: int | None = None) -> DataFrame | None:
     """Delta rows with their ``batch`` number (only batches after ``after`` and up to
@@ -82,6 +106,10 @@ def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | No
     latest = keep_one_per_key(deltas, [key], ["batch"], keep="max").select(*columns)
     if base is None:
         return latest
+    # Deltas since the last compaction are usually small: then their keys are broadcast and the
+    # stored table is not shuffled. Past the broadcast limit, one full outer join.
+    if delta_bytes(spark, root, after=compacted, upto=upto) <= _broadcast_limit(spark):
+        return replace_rows_small(base, latest, key)
     return replace_rows(base, latest.select(*base.columns), key)
 
 
