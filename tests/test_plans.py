@@ -61,3 +61,22 @@ def test_latest_per_station_day_is_a_hash_aggregation(spark, sf0001):
     records, _ = W.parse_daily_weather(read_line_table(spark, f"{sf0001}/weather_lines.parquet"))
     plan = _plan(W.day_table(records))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_small_import_updates_leave_the_stored_table_in_place(spark, tmp_path):
+    from weft.jobs.common import merge_rows
+    stored = spark.range(5000).selectExpr("cast(id as string) as row_key", "cast(id as int) as v")
+    updates = spark.createDataFrame([("7", -7), ("new", 1)], "row_key string, v int")
+    merged = merge_rows(stored, updates, "row_key", str(tmp_path / "small"))
+    plan = _plan(merged)
+    assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan
+    rows = {r.row_key: r.v for r in merged.collect()}
+    assert len(rows) == 5001 and rows["7"] == -7 and rows["new"] == 1 and rows["8"] == 8
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = merge_rows(stored, updates, "row_key", str(tmp_path / "large"))
+        assert "SortMergeJoin" in _plan(large)
+        assert {r.row_key: r.v for r in large.collect()} == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.session import materialize, new_output_dir, shared_dir
+from weft.operators.upsert import replace_rows, replace_rows_small
+from weft.session import broadcast_limit, materialize, new_output_dir, shared_dir
+from weft.sinks.versions import path_bytes
 from weft.sources.lines import read_line_table
 
-__all__ = ["materialize", "output_dir", "read_keyed", "read_lines", "shared_dir", "stage_parsed",
-           "table_path"]
+__all__ = ["materialize", "merge_rows", "output_dir", "read_keyed", "read_lines", "shared_dir",
+           "stage_parsed", "table_path"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,3 +62,19 @@ def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",
     staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
     spark = classified.sparkSession
     return spark.read.parquet(f"{out}/parsed/part=valid").select("line_id", "file_name", *typed)
+
+
+def merge_rows(stored: DataFrame, updates: DataFrame, key: str, out: str) -> DataFrame:
+    """Row-level upsert of ``updates`` (one row per key) into ``stored``.
+
+    The updates are written once to ``out/updates``. When they take at most the session's
+    broadcast limit on disk, their keys are broadcast to an anti join, so the stored table is
+    read in place and never shuffled; past the limit, one full outer join on ``key``.
+    """
+    spark = stored.sparkSession
+    path = f"{out}/updates"
+    updates.select(*stored.columns).write.mode("errorifexists").parquet(path)
+    staged = spark.read.parquet(path)
+    if path_bytes(spark, path) <= broadcast_limit(spark):
+        return replace_rows_small(stored, staged, key)
+    return replace_rows(stored, staged, key)

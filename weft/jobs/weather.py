@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.jobs.common import materialize, output_dir, read_keyed, read_lines, stage_parsed
+from weft.jobs.common import materialize, merge_rows, output_dir, read_keyed, read_lines, stage_parsed
 from weft.plans import weather as W
 from weft.sinks.versions import read_latest_version, write_new_version
 
@@ -42,7 +42,8 @@ def import_weather(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Merge the daily lines into the stored ``weathers`` table and write it as a new version."""
     out = out or output_dir(spark, "import_weather")
     records = _records(spark, data_dir, out)
-    merged = W.import_weather(records, read_keyed(spark, data_dir, "weathers"))
+    stored = read_keyed(spark, data_dir, "weathers").select(*W.WEATHERS_COLUMNS)
+    merged = merge_rows(stored, W.latest_weather_rows(records), "row_key", out)
     write_new_version(merged, f"{out}/weathers")
     return read_latest_version(spark, f"{out}/weathers")
 

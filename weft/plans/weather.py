@@ -125,20 +125,25 @@ def day_table(records: DataFrame) -> DataFrame:
 
 def import_weather(records: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The merged ``weathers`` table: per row_key the latest line's record replaces all cells of
-    the stored row; stored rows with other keys stay as they are.
+    the stored row; stored rows with other keys stay as they are."""
+    latest = latest_weather_rows(records)
+    if stored is None:
+        return latest
+    return replace_rows(stored.select(*WEATHERS_COLUMNS), latest, "row_key")
+
 
-    The latest record per key is a hash aggregation of fixed-width columns; its station text is
-    the row key without the record's own yyyyMMdd suffix, so no string travels in the buffer.
+def latest_weather_rows(records: DataFrame) -> DataFrame:
+    """One ``weathers`` row per row_key: the record of the key's latest line.
+
+    A hash aggregation of fixed-width columns; the station text is the row key without the
+    record's own yyyyMMdd suffix, so no string travels in the aggregation buffer.
     """
     keyed = with_keys(records).select("row_key", "line_id", "year", "month", "day", *MEASURES)
     latest = keep_one_per_key(keyed, ["row_key"], ["line_id"], keep="max")
     ymd = ymd_text("year", "month", "day")
     station = F.expr("substring(row_key, 1, length(row_key) - length(format_string('%04d%02d%02d', year, month, day)))")
-    latest = latest.select("row_key", station.alias("station"), "year", "month", "day",
-                           ymd.alias("ymd"), *MEASURES)
-    if stored is None:
-        return latest
-    return replace_rows(stored.select(*WEATHERS_COLUMNS), latest, "row_key")
+    return latest.select("row_key", station.alias("station"), "year", "month", "day",
+                         ymd.alias("ymd"), *MEASURES)
 
 
 def station_table(records: DataFrame) -> DataFrame:

@@ -57,3 +57,9 @@ def write_new_version(df: DataFrame, root: str, version: int | None = None) -> s
     path = f"{root.rstrip('/')}/version={version}"
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes on disk under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from weft.operators.ranking import keep_one_per_key
 from weft.operators.upsert import replace_rows, replace_rows_small
+from weft.session import broadcast_limit
 from weft.sinks.versions import _fs
 
 
@@ -65,14 +66,6 @@ def delta_bytes(spark: SparkSession, root: str, after: int | None = None,
     return total
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(value)
-    except ValueError:
-        return 10 * 1024 * 1024
-
-
 def read_deltas(spark: SparkSession, root: str, after: int | None = None,
                 upto: int | None = None) -> DataFrame | None:
     """Delta rows with their ``batch`` number (only batches after ``after`` and up to
@@ -108,7 +101,7 @@ def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | No
         return latest
     # Deltas since the last compaction are usually small: then their keys are broadcast and the
     # stored table is not shuffled. Past the broadcast limit, one full outer join.
-    if delta_bytes(spark, root, after=compacted, upto=upto) <= _broadcast_limit(spark):
+    if delta_bytes(spark, root, after=compacted, upto=upto) <= broadcast_limit(spark):
         return replace_rows_small(base, latest, key)
     return replace_rows(base, latest.select(*base.columns), key)
 
