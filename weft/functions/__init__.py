@@ -10,7 +10,7 @@ from weft.functions.text import (
     tokens,
     trim_control,
 )
-from weft.functions.numbers import decimal_or_null, int32_or_null, truncated_mean
+from weft.functions.numbers import decimal_or_null, int32_or_null, int64_or_null, truncated_mean
 from weft.functions.dates import calendar_date, parse_date_time, ymd_text
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "first_word",
     "initial_bucket",
     "int32_or_null",
+    "int64_or_null",
     "is_blank",
     "parse_date_time",
     "split_key_value",

@@ -9,10 +9,11 @@ from weft.sinks.files import (
     write_sequence_file,
     write_tsv,
 )
-from weft.sinks.versions import latest_version_path, read_latest_version, write_new_version
+from weft.sinks.versions import latest_version_path, path_bytes, read_latest_version, write_new_version
 
 __all__ = [
     "latest_version_path",
+    "path_bytes",
     "read_latest_version",
     "read_sequence_file",
     "read_tsv_counts",
