@@ -107,3 +107,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
                          plays_sql.KEYWORD_WEEKLY_TREND_SQL, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_fail_mode_raises_on_a_bad_line(spark):
+    # A short line made up for the test.
+    readings, _ = P.parse_sensor_csv(line_frame(spark, CSV + ["5,1.0,2016"]), on_error="fail")
+    with pytest.raises(Exception, match="bad sensor line"):
+        readings.collect()
+    clean, _ = P.parse_sensor_csv(line_frame(spark, CSV), on_error="fail")
+    assert clean.count() == 5

@@ -147,3 +147,13 @@ def test_raw_text_folders_read_as_one_set_of_lines(spark):
     assert counts == {"aa": 2, "bb": 2, "cc": 2, "dd": 1}
     with pytest.raises(Exception):
         read_text_files(spark, [f"{folder}/missing"]).count()
+
+
+def test_yearly_fail_mode(spark):
+    # Readings made up for the test; the second is broken.
+    lines = ["0000000000000011950000000000000000000000000+00022", "0000000000000021950000000"]
+    readings, _ = Y.parse_yearly_readings(line_frame(spark, lines), on_error="fail")
+    with pytest.raises(Exception, match="bad reading line"):
+        readings.collect()
+    ok, _ = Y.parse_yearly_readings(line_frame(spark, lines[:1] + [""]), on_error="fail")
+    assert ok.count() == 1

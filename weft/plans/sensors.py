@@ -59,11 +59,21 @@ def classify_sensor_lines(lines: DataFrame) -> DataFrame:
                        ["status", "id", "value", "date_time", "point_id"])
 
 
-def parse_sensor_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_sensor_csv(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
     """``(readings, bad)``: readings are ``line_id, id, value, date_time, point_id`` (repeats
-    included); bad lines are ``line_id, file_name, line, reason``."""
+    included); bad lines are ``line_id, file_name, line, reason``. With ``on_error='fail'``
+    evaluating ``readings`` fails on the first bad line instead."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     classified = classify_sensor_lines(lines)
-    readings = classified.where(F.col("status") == "valid").select(
+    status = F.col("status")
+    keep = status == "valid"
+    if on_error == "fail":
+        keep = F.when(status.isin("too_few_fields", "bad_value"),
+                      F.raise_error(F.concat(F.lit("bad sensor line "), F.col("line_id").cast("string"),
+                                             F.lit(" in "), F.col("file_name"), F.lit(": "), status))
+                      ).otherwise(keep)
+    readings = classified.where(keep).select(
         "line_id", "id", "value", "date_time", "point_id")
     bad = classified.where(F.col("status").isin("too_few_fields", "bad_value")).select(
         "line_id", "file_name", "line", F.col("status").alias("reason"))

@@ -30,11 +30,20 @@ def classify_yearly_lines(lines: DataFrame) -> DataFrame:
     return select_once(typed, ["line_id", "file_name", "line"], ["status", "year", "temp"])
 
 
-def parse_yearly_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_yearly_readings(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
     """``(readings, bad)``: ``line_id, year, temp`` per reading; ``line_id, file_name, line``
-    per bad line."""
+    per bad line. With ``on_error='fail'`` evaluating ``readings`` fails on the first bad line
+    instead."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     classified = classify_yearly_lines(lines)
-    readings = classified.where(F.col("status") == "valid").select("line_id", "year", "temp")
+    status = F.col("status")
+    keep = status == "valid"
+    if on_error == "fail":
+        keep = F.when(status == "bad",
+                      F.raise_error(F.concat(F.lit("bad reading line "), F.col("line_id").cast("string"),
+                                             F.lit(" in "), F.col("file_name")))).otherwise(keep)
+    readings = classified.where(keep).select("line_id", "year", "temp")
     bad = classified.where(F.col("status") == "bad").select("line_id", "file_name", "line")
     return readings, bad
 
