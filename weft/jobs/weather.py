@@ -149,7 +149,9 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cutoff_year: int = 202
 
 def weather_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days sent more than once with differing values."""
-    return W.late_corrections(_records(spark, data_dir, None))
+    lines = read_lines(spark, data_dir, "weather_lines")
+    records, _ = W.parse_daily_weather(lines, "drop")
+    return W.late_corrections(records, lines)
 
 
 def monthly_stats_by_station(spark: SparkSession, data_dir: str) -> DataFrame:

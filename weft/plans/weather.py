@@ -300,22 +300,26 @@ def forecast_backtest(records: DataFrame, cutoff_year: int) -> DataFrame:
                        actual.alias("actual_avg"), (actual - forecast).alias("error"))
 
 
-def late_corrections(records: DataFrame) -> DataFrame:
+def late_corrections(records: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Station-days sent with at least two different measure triples: record and version counts
-    and the latest line (id and file)."""
+    and the latest line (id and file).
+
+    Both aggregations carry only numbers (hash aggregation); the file of the latest line is then
+    looked up by ``line_id`` in ``lines`` (the raw line table, read for two columns only), joined
+    to the few corrected keys.
+    """
     keyed = with_keys(records)
     per_version = keyed.groupBy("row_key", *MEASURES).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.struct("line_id", "file_name")).alias("last"),
-    )
+        F.count(F.lit(1)).alias("n"), F.max("line_id").alias("last"))
     per_key = per_version.groupBy("row_key").agg(
         F.sum("n").alias("n_records"),
         F.count(F.lit(1)).alias("n_versions"),
-        F.max("last").alias("last"),
+        F.max("last").alias("last_line_id"),
     ).where(F.col("n_versions") >= 2)
-    return per_key.select("row_key", "n_records", "n_versions",
-                          F.col("last.line_id").alias("last_line_id"),
-                          F.col("last.file_name").alias("last_file_name"))
+    files = (lines if lines is not None else records).select(
+        F.col("line_id").alias("last_line_id"), F.col("file_name").alias("last_file_name"))
+    return per_key.join(files, on="last_line_id", how="inner").select(
+        "row_key", "n_records", "n_versions", "last_line_id", "last_file_name")
 
 
 def monthly_statistics_by_station(records: DataFrame) -> DataFrame:
