@@ -15,7 +15,7 @@ from weft.llm.mixing import first_words, mix_sources, mixture_plan, sampling_row
 from weft.llm.packing import pack_documents
 from weft.llm.quality_rules import score_quality, train_quality_rules
 from weft.llm.queries import vocabulary_path
-from weft.llm.secrets import find_secrets, join_secrets, redacted
+from weft.llm.secrets import find_secrets, join_secrets, redacted, text_digest
 from weft.llm.simhash_dedup import near_duplicate_groups
 
 
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mask."""
-    found = join_secrets(docs, find_secrets(docs))
+    found = join_secrets(docs.withColumn("__text_digest", text_digest()), find_secrets(docs))
     text = redacted(F.col("text"), F.col("spans"))
     return _as_before(docs, _with_text(found, F.col("spans").isNotNull(), text))
 

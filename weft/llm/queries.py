@@ -16,7 +16,7 @@ from weft.llm.language_id import identify_language, train_language_model
 from weft.llm.mixing import mix_sources, mixture_plan, sampling_rows
 from weft.llm.packing import pack_documents
 from weft.llm.quality_rules import score_quality, train_quality_rules
-from weft.llm.secrets import BASE_KINDS, KINDS, find_secrets, join_secrets, span_list
+from weft.llm.secrets import BASE_KINDS, KINDS, find_secrets, join_secrets, span_list, text_digest
 from weft.llm.sharding import assign_shards
 from weft.llm.simhash_dedup import near_duplicate_groups
 
@@ -42,7 +42,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [k.name for k in KINDS]
     base = [names.index(name) for name in BASE_KINDS]
     spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))
-    found = join_secrets(docs, find_secrets(docs)).select("doc_id", spans.alias("spans"))
+    keys = docs.select("doc_id", text_digest().alias("__text_digest"))
+    found = join_secrets(keys, find_secrets(docs)).select("doc_id", spans.alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", *[count(k).alias(f"n_{names[k]}") for k in base],

@@ -71,7 +71,7 @@ def _candidates(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.col(text_column)
     hit = text.rlike("|".join(f"(?:{k.pattern})" for k in KINDS))
     found = docs.where(hit).select(
-        F.col(id_column).alias("__id"), F.xxhash64(text).alias("__digest"),
+        F.col(id_column).alias("__id"), text_digest(text_column).alias("__digest"),
         F.concat(*[_matches(text, i, k) for i, k in enumerate(KINDS)]).alias("matches"))
     matches = found.dropDuplicates(["__id", "__digest"]).select("__id", "__digest", F.inline("matches"))
     so_far = Window.partitionBy("__id", "__digest", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
@@ -116,11 +116,18 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
 
 
+def text_digest(text_column: str = "text") -> Column:
+    """The hash by which ``find_secrets`` tells texts apart."""
+    return F.xxhash64(F.col(text_column))
+
+
 def join_secrets(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """``docs`` with the column ``spans`` of ``find_secrets``; null where there are none."""
-    return docs.join(secrets, F.col(id_column).eqNullSafe(F.col("__id"))
-                     & (F.xxhash64(F.col(text_column)) == F.col("__digest")), "left").drop("__id", "__digest")
+                 digest_column: str = "__text_digest") -> DataFrame:
+    """``docs``, which carry ``text_digest`` as ``digest_column``, with the column ``spans`` of
+    ``find_secrets`` in its place; null where there are none. Texts need not be among the columns,
+    and stay out of the join where they are not."""
+    return docs.join(secrets, F.col(id_column).eqNullSafe(F.col("__id")) & (F.col(digest_column) == F.col("__digest")),
+                     "left").drop("__id", "__digest", digest_column)
 
 
 def span_list(spans: Column) -> Column:
