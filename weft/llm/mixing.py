@@ -92,8 +92,11 @@ def mixture_plan(rows: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_r
            .where("end >= left and end - words < left")
            .select("s", F.col("__key").alias("cut_key"), F.col("__tie").alias("cut_tie"),
                    F.floor((F.col("left") - F.col("end") + F.col("words")) / F.col("copies")).alias("cut_words")))
-    return targets.join(cut, F.col("__source").eqNullSafe(F.col("s")), "left").select(
+    plan = targets.join(cut, F.col("__source").eqNullSafe(F.col("s")), "left").select(
         F.col("__source").alias("plan_source"), "source_size", "target", "epochs", "cut_key", "cut_tie", "cut_words")
+    # As a written table its size is known, so Spark sends a small plan to the documents instead of
+    # gathering each source's documents.
+    return staged(plan, "mix-plan")
 
 
 def mix_sources(rows: DataFrame, plan: DataFrame) -> DataFrame:
