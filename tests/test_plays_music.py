@@ -142,8 +142,7 @@ def test_split_outputs_hold_their_parts_in_order(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="weft-split-"), "job")
     rows = jobs.top_music_split(spark, sf001, out=out).collect()
     for part in (0, 1):
-        rdd = spark.sparkContext.sequenceFile(f"{out}/part={part}", "org.apache.hadoop.io.Text",
-                                              "org.apache.hadoop.io.IntWritable")
+        rdd = spark.sparkContext.sequenceFile(f"{out}/part={part}")
         got = rdd.collect()
         want = [(r.token, r.n) for r in rows if r.part == part]
         assert got == want

@@ -20,19 +20,19 @@ from weft.sinks.files import read_tsv_counts, write_routed_text
 from weft.operators.upsert import replace_rows, upsert_columns
 
 # Text lines made up for the test.
-TEXT = ["aa aaa  abc  cdb", "bbbb  bac", " Aa aa 42 été"]
+TEXT = ["sun sun  moon  star", "mist  moss", " Sun sun 17 été"]
 
 
 def test_word_count_and_routing_exact(spark):
     lines = line_frame(spark, TEXT)
     counts = {r.token: r.n for r in T.word_count(lines).collect()}
-    assert len(counts) == 9 and counts["aa"] == 2 and counts["Aa"] == 1
+    assert len(counts) == 8 and counts["sun"] == 3 and counts["Sun"] == 1
     buckets = {}
     for r in T.routed_token_counts(lines).collect():
         buckets[r.bucket] = buckets.get(r.bucket, 0) + r.n
-    assert buckets == {"a": 5, "b": 2, "c": 1, "other": 2}
+    assert buckets == {"s": 5, "m": 3, "other": 2}
     routed = {r.line_id: r.bucket for r in T.routed_lines(lines).collect()}
-    assert routed == {0: "a", 1: "b", 2: "other"}
+    assert routed == {0: "s", 1: "m", 2: "other"}
 
 
 def test_token_delimiters(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,15 +11,16 @@ from tests.compare import assert_same_rows, line_frame
 from weft.jobs import weather as jobs
 from weft.plans import weather as W
 from weft.plans import weather_sql as S
+from weft.sinks.versions import read_latest_version
 
 # Daily weather lines made up for the test, in the fixed-width layout.
 SAMPLE = [
-    "54511 1000 100000000100 2017  1  1    -40    -15    -58 0 0 0",
-    "54511 1000 100000000100 2017  1  2     -5     30    -61 0 0 0",
-    "54512 1000 100000000100 2018  1  1     10     44    -20 0 0 0",
-    "54511 1000 100000000100 2017 10 15    140    201     88 0 0 0",
-    "54511 1000 100000000100 2017 11  1     61    120      7 0 0 0",
-    "54511 1000 100000000100 2017 12 31    -12     25   -103 0 0 0",
+    "61307 0219 400250000731 2011  2  3    -37    -12    -66 1 4 7",
+    "61307 0219 400250000731 2011  2  4     -9     25    -71 1 4 7",
+    "61308 0219 400250000731 2012  2  3     12     48    -17 1 4 7",
+    "61307 0219 400250000731 2011 10 20    133    190     71 1 4 7",
+    "61307 0219 400250000731 2011 11  2     58    111      9 1 4 7",
+    "61307 0219 400250000731 2011 12 30    -14     22    -98 1 4 7",
 ]
 
 
@@ -25,7 +28,7 @@ def test_monthly_statistics_exact(spark):
     records, bad = W.parse_daily_weather(line_frame(spark, SAMPLE))
     got = {r.month: (r.max_temp, r.min_temp, r.avg_temp)
            for r in W.monthly_statistics(records).collect()}
-    assert got == {1: (44, -61, -11), 10: (201, 88, 140), 11: (120, 7, 61), 12: (25, -103, -12)}
+    assert got == {2: (48, -71, -11), 10: (190, 71, 133), 11: (111, 9, 58), 12: (22, -98, -14)}
     assert bad.count() == 0
 
 
@@ -33,11 +36,11 @@ def test_forecast_and_import_keys(spark):
     records, _ = W.parse_daily_weather(line_frame(spark, SAMPLE))
     forecast = {r.row_key: r for r in W.forecast_temperature(records, "20210101").collect()}
     assert len(forecast) == 5
-    jan = forecast["5451101"]
-    assert (jan.max_temp, jan.avg_temp, jan.min_temp) == (7, -22, -59)
+    feb = forecast["6130702"]
+    assert (feb.max_temp, feb.avg_temp, feb.min_temp) == (6, -23, -68)
     assert W.import_weather(records, None).count() == 6
     stations = sorted(r.row_key for r in W.station_table(records).collect())
-    assert stations == ["Ql-54511-ql", "Ql-54512-ql"]
+    assert stations == ["Ql-61307-ql", "Ql-61308-ql"]
 
 
 def test_dirty_lines_are_classified(spark):
@@ -45,11 +48,11 @@ def test_dirty_lines_are_classified(spark):
     lines = SAMPLE[:1] + [
         "",                                                   # empty
         "   \t ",                                             # blank
-        "54511 1000 100000000100 2017  1  1    -40    -15",   # cut short
-        "54511 1000 100000000100 2017  1  1    N/A    -15    -58 0 0 0",
-        "54511 1000 100000000100 2017  1  1    -40  12345    -58 0 0 0",  # five-digit maximum
-        "54511 1000 100000000100 2017  1  1    -40    -15    -58 0 0 0\r",
-        "# comment line, station 54511, units 0.1C, padded to be long enough ....",
+        "61307 0219 400250000731 2011  2  3    -37    -12",   # cut short
+        "61307 0219 400250000731 2011  2  3    N/A    -12    -66 1 4 7",
+        "61307 0219 400250000731 2011  2  3    -37  12345    -66 1 4 7",  # five-digit maximum
+        "61307 0219 400250000731 2011  2  3    -37    -12    -66 1 4 7\r",
+        "# comment line, station 61307, units 0.1C, padded to be long enough ....",
     ]
     classified = {r.line_id: r.status for r in W.classify_daily_lines(line_frame(spark, lines)).collect()}
     assert classified == {0: "valid", 1: "blank", 2: "blank", 3: "bad", 4: "bad", 5: "valid",
@@ -169,3 +172,56 @@ def test_station_clusters_cover_every_station(spark, sf001):
     assert {r.station for r in clusters} == stations
     assert {r.cluster for r in clusters} <= {0, 1, 2}
     assert all(len(r.profile) == 12 and r.distance >= 0 for r in clusters)
+
+
+def _records(spark, rows):
+    """Typed records made up for the test: station, date, mean, maximum, minimum."""
+    lines = [f"{st} 0219 400250000731 {y:4d}{m:4d}{d:3d} {a:6d} {hi:6d} {lo:6d} 1 4 7" for st, y, m, d, a, hi, lo in rows]
+    records, bad = W.parse_daily_weather(line_frame(spark, lines))
+    assert bad.count() == 0
+    return records
+
+
+def test_heat_waves_cross_months_and_skip_impossible_days(spark):
+    days = [(6, 29, 360), (6, 30, 371), (7, 1, 371), (7, 2, 349), (7, 3, 400), (7, 4, 400), (7, 6, 400),
+            (6, 31, 900), (8, 1, 350), (8, 2, 32766), (8, 3, 350)]
+    rows = [("61307", 2011, m, d, 1, hi, 0) for m, d, hi in days] + [("61307", 2011, 6, 29, 1, 355, 0)]
+    found = [tuple(r) for r in W.heat_waves(_records(spark, rows)).collect()]
+    assert found == [("61307", "20110629", "20110701", 3, 371, "20110630")]
+
+
+def test_late_corrections_by_hand(spark):
+    rows = [("61307", 2011, 2, 3, 1, 2, 0), ("61307", 2011, 2, 3, 1, 2, 0), ("61307", 2011, 2, 3, 1, 9, 0),
+            ("61307", 2011, 2, 4, 1, 2, 0), ("61307", 2011, 2, 4, 1, 2, 0)]
+    assert [tuple(r) for r in W.late_corrections(_records(spark, rows)).collect()] == [("6130720110203", 3, 2, 2, "f.txt")]
+
+
+def test_anomaly_and_extremes_by_hand(spark):
+    records = _records(spark, [("61307", 2011, 2, 3, 10, 50, -5), ("61307", 2012, 2, 3, 20, 50, -9), ("61307", 2012, 2, 3, 30, 60, -9)])
+    anomalies = {r.ymd: (r.normal, r.anomaly) for r in W.temperature_anomaly(records).collect()}
+    assert anomalies == {"20110203": (20.0, -10.0), "20120203": (20.0, 10.0)}
+
+
+def test_monthly_jobs_fill_one_table_and_imports_rerun(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    for job in (jobs.monthly_max_temperature, jobs.monthly_min_temperature, jobs.monthly_avg_temperature):
+        job(spark, sf0001, out=out)
+    got = read_latest_version(spark, f"{out}/month_stats")
+    want = jobs.monthly_report(spark, sf0001)
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    first, again = (sorted(map(str, jobs.import_weather(spark, sf0001, out=out).collect())) for _ in range(2))
+    assert first == again
+    assert jobs.weather_for_day(spark, sf0001, out=out).count() == 1
+    stations = jobs.import_stations(spark, sf0001, out=out)
+    assert jobs.import_stations(spark, sf0001, out=out).count() == stations.count()
+
+
+def test_newer_text_file_wins_whatever_its_size(spark, tmp_path):
+    folder = tmp_path / "weather_lines"
+    folder.mkdir()
+    line = "61307 0219 400250000731 2011  2  3 {:6d}    -12    -66 1 4 7\n"
+    for name, times, value, age in (("b.txt", 1, 11, 1000), ("a.txt", 2000, 22, 0)):
+        (folder / name).write_text(line.format(value) * times)
+        os.utime(folder / name, (1_600_000_000 - age,) * 2)
+    records = jobs.parse_daily_weather(spark, str(tmp_path), out=str(tmp_path / "out"))
+    assert [r.avg_temp for r in W.day_table(records).collect()] == [22]

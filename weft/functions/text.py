@@ -42,7 +42,7 @@ def split_key_value(c: Column | str) -> tuple[Column, Column, Column]:
     pos = F.instr(c, "\t")
     has_tab = pos > 0
     key = F.when(has_tab, c.substr(F.lit(1), pos - 1)).otherwise(c)
-    value = F.when(has_tab, c.substr(pos + 1, F.lit(1 << 30))).otherwise(F.lit(""))
+    value = F.when(has_tab, F.substr(c, pos + 1)).otherwise(F.lit(""))
     return key, value, has_tab
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.upsert import replace_rows, replace_rows_small
 from weft.session import broadcast_limit, materialize, new_output_dir, shared_dir
-from weft.sinks.versions import path_bytes
-from weft.sources.lines import read_line_table
+from weft.sinks.versions import latest_version_path, path_bytes, path_exists
+from weft.sources.lines import read_line_table, read_text_files
 
-__all__ = ["materialize", "merge_rows", "output_dir", "read_keyed", "read_lines", "shared_dir",
-           "stage_parsed", "table_path"]
+__all__ = ["materialize", "merge_rows", "output_dir", "over_stored", "read_keyed", "read_lines",
+           "shared_dir", "stage_parsed", "stored_table", "table_path"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +23,32 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The line table ``name`` of ``data_dir``."""
+    """The lines ``name`` of ``data_dir``: the line table ``<name>.parquet``, or else the raw text
+    files in the folder ``<name>``."""
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, table_path(data_dir, name)) and path_exists(spark, folder):
+        return read_text_files(spark, folder)
     return read_line_table(spark, table_path(data_dir, name))
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str, out: str) -> DataFrame:
+    """The keyed table ``name`` as the last job left it in ``out``; before the first, the one of
+    ``data_dir``. Jobs that get the same ``out`` thus fill one table."""
+    path = latest_version_path(spark, f"{out}/{name}")
+    return spark.read.parquet(path) if path else read_keyed(spark, data_dir, name)
+
+
+def over_stored(spark: SparkSession, root: str, rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, and the rows with other keys in the newest version of the table at ``root``."""
+    path = latest_version_path(spark, root)
+    return replace_rows(spark.read.parquet(path).select(*rows.columns), rows, key) if path else rows
+
+
+def _attempt(out: str, step: str) -> str:
+    """A fresh folder for one run of a step, so that a rerun never meets what a stopped one left."""
+    return f"{out}/{step}/run={uuid.uuid4().hex[:12]}"
+
+
 def read_keyed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The keyed table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -46,7 +69,7 @@ def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",
     ``classified`` carries ``line_id, file_name, line, status`` and typed columns. Lines whose
     status is ``valid`` (typed columns kept, raw text dropped) and lines whose status is in
     ``bad`` (raw text kept, with the status as ``reason``) are written in one pass to
-    ``out/parsed/part=valid`` and ``out/parsed/part=bad``; other lines (blank, headers) are
+    ``part=valid`` and ``part=bad`` of a new folder in ``out/parsed``; other lines (blank, headers) are
     skipped. The records are returned as read back from ``part=valid``, so later steps read
     only the typed columns they use and never parse the lines again.
     """
@@ -59,20 +82,20 @@ def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",
         *typed,
         F.when(status == valid, F.lit("valid")).otherwise(F.lit("bad")).alias("part"),
     )
-    staged.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
-    spark = classified.sparkSession
-    return spark.read.parquet(f"{out}/parsed/part=valid").select("line_id", "file_name", *typed)
+    path = _attempt(out, "parsed")
+    staged.write.mode("errorifexists").partitionBy("part").parquet(path)
+    return classified.sparkSession.read.parquet(f"{path}/part=valid").select("line_id", "file_name", *typed)
 
 
 def merge_rows(stored: DataFrame, updates: DataFrame, key: str, out: str) -> DataFrame:
     """Row-level upsert of ``updates`` (one row per key) into ``stored``.
 
-    The updates are written once to ``out/updates``. When they take at most the session's
+    The updates are written once to a new folder in ``out/updates``. When they take at most the session's
     broadcast limit on disk, their keys are broadcast to an anti join, so the stored table is
     read in place and never shuffled; past the limit, one full outer join on ``key``.
     """
     spark = stored.sparkSession
-    path = f"{out}/updates"
+    path = _attempt(out, "updates")
     updates.select(*stored.columns).write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
     if path_bytes(spark, path) <= broadcast_limit(spark):

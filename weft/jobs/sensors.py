@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.jobs.common import merge_rows, output_dir, read_keyed, read_lines, stage_parsed
+from weft.jobs.common import merge_rows, output_dir, read_lines, stage_parsed, stored_table
 from weft.plans import sensors as P
 from weft.sinks.versions import read_latest_version, write_new_version
 
@@ -33,7 +33,7 @@ def parse_sensor_csv(spark: SparkSession, data_dir: str, out: str | None = None)
 def import_sensor_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the cleaned readings into ``sensor_store`` and write it as a new version."""
     out = out or output_dir(spark, "import_sensor_readings")
-    stored = read_keyed(spark, data_dir, "sensor_store").select(*P.STORE_COLUMNS)
+    stored = stored_table(spark, data_dir, "sensor_store", out).select(*P.STORE_COLUMNS)
     latest = P.one_per_key(_readings(spark, data_dir, out)).select(*P.STORE_COLUMNS)
     merged = merge_rows(stored, latest, "row_key", out)
     write_new_version(merged, f"{out}/sensor_store")

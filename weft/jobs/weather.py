@@ -8,7 +8,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.jobs.common import materialize, merge_rows, output_dir, read_keyed, read_lines, stage_parsed
+from weft.jobs.common import (materialize, merge_rows, output_dir, over_stored, read_keyed, read_lines,
+                              stage_parsed, stored_table)
 from weft.plans import weather as W
 from weft.sinks.versions import read_latest_version, write_new_version
 
@@ -39,20 +40,22 @@ def parse_daily_weather(spark: SparkSession, data_dir: str, on_error: str = "dro
 
 
 def import_weather(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the daily lines into the stored ``weathers`` table and write it as a new version."""
+    """Merge the daily lines into the stored ``weathers`` table and write it as a new version of
+    ``out/weathers``. A rerun into the same folder gives the same table."""
     out = out or output_dir(spark, "import_weather")
     records = _records(spark, data_dir, out)
-    stored = read_keyed(spark, data_dir, "weathers").select(*W.WEATHERS_COLUMNS)
+    stored = stored_table(spark, data_dir, "weathers", out).select(*W.WEATHERS_COLUMNS)
     merged = merge_rows(stored, W.latest_weather_rows(records), "row_key", out)
     write_new_version(merged, f"{out}/weathers")
     return read_latest_version(spark, f"{out}/weathers")
 
 
 def import_stations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the distinct stations of the daily lines as a keyed station table."""
+    """Write the distinct stations of the daily lines into the keyed station table
+    ``out/stations``; stations stored there by an earlier run stay."""
     out = out or output_dir(spark, "import_stations")
     stations = W.station_table(_records(spark, data_dir, out))
-    write_new_version(stations, f"{out}/stations")
+    write_new_version(over_stored(spark, f"{out}/stations", stations, "row_key"), f"{out}/stations")
     return read_latest_version(spark, f"{out}/stations")
 
 
@@ -61,7 +64,7 @@ def _monthly_cell(spark: SparkSession, data_dir: str, stat: str, column: str,
     out = out or output_dir(spark, f"monthly_{stat}_temperature")
     records = _records(spark, data_dir, out)
     computed = materialize(W.monthly_statistics(records, [stat]))
-    merged = W.upsert_columns(read_keyed(spark, data_dir, "month_stats"), [computed], "month")
+    merged = W.upsert_columns(stored_table(spark, data_dir, "month_stats", out), [computed], "month")
     write_new_version(merged, f"{out}/month_stats")
     return computed.select("month", column)
 
@@ -87,7 +90,7 @@ def monthly_report(spark: SparkSession, data_dir: str,
     written as a new version and listed in month order."""
     out = out or output_dir(spark, "monthly_report")
     records = _records(spark, data_dir, out)
-    merged = W.monthly_report(records, read_keyed(spark, data_dir, "month_stats"), stats)
+    merged = W.monthly_report(records, stored_table(spark, data_dir, "month_stats", out), stats)
     write_new_version(merged, f"{out}/month_stats")
     return read_latest_version(spark, f"{out}/month_stats").orderBy("month")
 
@@ -98,15 +101,16 @@ def forecast_temperature(spark: SparkSession, data_dir: str,
     run_date = run_date or datetime.date.today().strftime("%Y%m%d")
     out = out or output_dir(spark, "forecast_temperature")
     forecast = W.forecast_temperature(_records(spark, data_dir, out), run_date)
-    write_new_version(forecast, f"{out}/forecast")
+    write_new_version(over_stored(spark, f"{out}/forecast", forecast, "row_key"), f"{out}/forecast")
     return read_latest_version(spark, f"{out}/forecast")
 
 
 def weather_for_day(spark: SparkSession, data_dir: str, station: str = DEFAULT_LOOKUP_STATION,
-                    ymd: str | None = None) -> DataFrame:
-    """One station's stored weather on one date. Without ``ymd``, the date of the station's
+                    ymd: str | None = None, out: str | None = None) -> DataFrame:
+    """One station's stored weather on one date, from the table that ``import_weather`` wrote to
+    ``out`` if given. Without ``ymd``, the date of the station's
     first stored day is used (found with a pushed-down prefix filter and a min)."""
-    weathers = read_keyed(spark, data_dir, "weathers")
+    weathers = stored_table(spark, data_dir, "weathers", out) if out else read_keyed(spark, data_dir, "weathers")
     if ymd is None:
         first_key = (weathers.where(F.col("row_key").startswith(station))
                              .agg(F.min("row_key")).first()[0])
@@ -149,9 +153,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cutoff_year: int = 202
 
 def weather_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days sent more than once with differing values."""
-    lines = read_lines(spark, data_dir, "weather_lines")
-    records, _ = W.parse_daily_weather(lines, "drop")
-    return W.late_corrections(records, lines)
+    return W.late_corrections(_records(spark, data_dir, None))
+
+
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more consecutive days with a maximum of at least 35 degrees, by station."""
+    return W.heat_waves(_records(spark, data_dir, None))
 
 
 def monthly_stats_by_station(spark: SparkSession, data_dir: str) -> DataFrame:

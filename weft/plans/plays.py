@@ -56,7 +56,7 @@ def by_count(df: DataFrame, name: str = "token") -> DataFrame:
 def split_part(counts: DataFrame, prefix_len: int = 4, bound: int = 5) -> DataFrame:
     """``part, token, n``: part 0 when the text after the first ``prefix_len`` characters is a
     32-bit decimal integer below ``bound``, else part 1."""
-    suffix = F.substring(F.col("token"), prefix_len + 1, 1 << 30)
+    suffix = F.substr("token", F.lit(prefix_len + 1))
     number = int32_or_null(suffix)
     part = F.when(number.isNotNull() & (number < bound), F.lit(0)).otherwise(F.lit(1))
     return counts.select(part.alias("part"), "token", "n")
@@ -144,7 +144,7 @@ def line_quality(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     parsed = read_key_value_lines(lines, extra=["file_name", "line"])
     keywords = F.size(F.filter(tokens(F.col("value")), lambda t: t.contains(needle)))
     per_line = parsed.select(
-        "file_name", "line",
+        "file_name", F.sha2("line", 256).alias("line"),
         (F.col("key") == "").alias("_empty"),
         (~F.col("has_tab") & (F.col("key") != "")).alias("_no_tab"),
         F.col("value").contains("\t").alias("_extra_tab"),

@@ -210,7 +210,8 @@ def quantiles(table: DataFrame, accuracy: int = 10000) -> DataFrame:
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per CSV file: lines, blank, header, bad and valid lines, and valid lines repeating an
     earlier line of the same file. Identical lines of a file are counted together first."""
-    classified = classify_sensor_lines(lines).select("file_name", "line", "status")
+    classified = classify_sensor_lines(lines).select(
+        "file_name", F.sha2("line", 256).alias("line"), "status")
     per_text = classified.groupBy("file_name", "line", "status").agg(F.count(F.lit(1)).alias("n"))
     status, n = F.col("status"), F.col("n")
     return per_text.groupBy("file_name").agg(

@@ -202,9 +202,10 @@ def weather_for_day(weathers: DataFrame, station: str, ymd: str) -> DataFrame:
 
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per source file: all, blank, bad and valid lines, and valid lines repeating an earlier
-    line of the same file. Identical lines are counted together first, so a file made of few
-    distinct lines shuffles little."""
-    classified = classify_daily_lines(lines).select("file_name", "line", "status")
+    line of the same file. Identical lines are counted together first, told apart by a
+    digest, so no line's text is shuffled."""
+    classified = classify_daily_lines(lines).select(
+        "file_name", F.sha2("line", 256).alias("line"), "status")
     per_text = classified.groupBy("file_name", "line", "status").agg(F.count(F.lit(1)).alias("n"))
     status = F.col("status")
     return per_text.groupBy("file_name").agg(
@@ -300,26 +301,22 @@ def forecast_backtest(records: DataFrame, cutoff_year: int) -> DataFrame:
                        actual.alias("actual_avg"), (actual - forecast).alias("error"))
 
 
-def late_corrections(records: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def late_corrections(records: DataFrame) -> DataFrame:
     """Station-days sent with at least two different measure triples: record and version counts
     and the latest line (id and file).
 
-    Both aggregations carry only numbers (hash aggregation); the file of the latest line is then
-    looked up by ``line_id`` in ``lines`` (the raw line table, read for two columns only), joined
-    to the few corrected keys.
+    The file's name travels with the highest line id, so the lines are read once.
     """
     keyed = with_keys(records)
     per_version = keyed.groupBy("row_key", *MEASURES).agg(
-        F.count(F.lit(1)).alias("n"), F.max("line_id").alias("last"))
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("line_id", "file_name")).alias("last"))
     per_key = per_version.groupBy("row_key").agg(
         F.sum("n").alias("n_records"),
         F.count(F.lit(1)).alias("n_versions"),
-        F.max("last").alias("last_line_id"),
+        F.max("last").alias("last"),
     ).where(F.col("n_versions") >= 2)
-    files = (lines if lines is not None else records).select(
-        F.col("line_id").alias("last_line_id"), F.col("file_name").alias("last_file_name"))
-    return per_key.join(files, on="last_line_id", how="inner").select(
-        "row_key", "n_records", "n_versions", "last_line_id", "last_file_name")
+    return per_key.select("row_key", "n_records", "n_versions", F.col("last.line_id").alias("last_line_id"),
+                          F.col("last.file_name").alias("last_file_name"))
 
 
 def monthly_statistics_by_station(records: DataFrame) -> DataFrame:
@@ -423,11 +420,30 @@ def monthly_statistics_dedup(records: DataFrame) -> DataFrame:
 def upsert_sequence(records: DataFrame, month_stats: DataFrame) -> DataFrame:
     """``month_stats`` after three partial updates in order: monthly highest max_temp, monthly
     lowest min_temp, then monthly highest max_temp among lines with an even line_id."""
-    first = records.groupBy("month").agg(F.max("max_temp").alias("max_temp"))
-    second = records.groupBy("month").agg(F.min("min_temp").alias("min_temp"))
-    third = (records.where(F.col("line_id") % 2 == 0)
-                    .groupBy("month").agg(F.max("max_temp").alias("max_temp")))
-    return upsert_columns(month_stats, [first, second, third], "month")
+    computed = materialize(records.groupBy("month").agg(
+        F.max("max_temp").alias("highest"), F.min("min_temp").alias("lowest"),
+        F.max(F.when(F.col("line_id") % 2 == 0, F.col("max_temp"))).alias("highest_even")))
+    updates = [computed.select("month", F.col(c).alias(name)) for c, name in (
+        ("highest", "max_temp"), ("lowest", "min_temp"), ("highest_even", "max_temp"))]
+    return upsert_columns(month_stats, updates, "month")
+
+
+def heat_waves(records: DataFrame, threshold: int = 350, min_days: int = 3) -> DataFrame:
+    """Per station, every run of at least ``min_days`` consecutive calendar days whose maximum is
+    at least ``threshold`` tenths of a degree: first and last day, length, and the highest maximum
+    with its earliest day. Days without a real date or with a missing maximum do not count.
+
+    Consecutive days differ from their rank by the same number, which tells the runs apart.
+    """
+    days = day_table(records).withColumn("date", calendar_date("year", "month", "day"))
+    hot = days.where(F.col("date").isNotNull() & (F.col("max_temp") != MISSING_TEMPERATURE_CODES[0])
+                     & (F.col("max_temp") >= threshold))
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    runs = hot.withColumn("run", F.date_sub("date", rank)).groupBy("station", "run").agg(
+        F.min("ymd").alias("start_ymd"), F.max("ymd").alias("end_ymd"), F.count("*").alias("n_days"),
+        F.max("max_temp").alias("peak_temp"),
+        F.min_by("ymd", F.struct(-F.col("max_temp"), "ymd")).alias("peak_ymd"))
+    return runs.where(F.col("n_days") >= min_days).drop("run")
 
 
 # Temperatures that stand for "no measurement" in the daily files; climate profiles skip them.

@@ -32,7 +32,7 @@ def read_tsv_counts(spark: SparkSession, path: str, key: str, count: str) -> Dat
     pos = F.length("value") - F.instr(F.reverse("value"), "\t") + 1
     return raw.select(
         F.col("value").substr(F.lit(1), pos - 1).alias(key),
-        F.col("value").substr(pos + 1, F.lit(1 << 30)).cast("bigint").alias(count),
+        F.substr("value", pos + 1).cast("bigint").alias(count),
     )
 
 
@@ -50,7 +50,7 @@ def write_routed_text(df: DataFrame, path: str, bucket: str, text: str) -> None:
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
                         order_by: Sequence[Column | str] | None = None) -> None:
-    """Write ``(key, value)`` pairs as a Hadoop SequenceFile of (Text, IntWritable).
+    """Write ``(key, value)`` pairs as a binary SequenceFile of text keys and 32-bit values.
 
     A value outside 32 bits fails the job with a clear message instead of a writer error.
     Ordered output uses a range-partitioned sort, as in :func:`write_tsv`.
@@ -65,9 +65,8 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """Read a (Text, IntWritable) SequenceFile back as ``key string, value bigint``."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text",
-                                          "org.apache.hadoop.io.IntWritable")
+    """Read such a SequenceFile back as ``key string, value bigint``."""
+    rdd = spark.sparkContext.sequenceFile(path)
     return spark.createDataFrame(rdd, f"{key} string, {value} bigint")
 
 

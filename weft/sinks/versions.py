@@ -59,6 +59,11 @@ def write_new_version(df: DataFrame, root: str, version: int | None = None) -> s
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Bytes on disk under ``path`` (0 when it does not exist)."""
     fs, p = _fs(spark, path)

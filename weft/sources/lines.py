@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,46 +24,35 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def read_line_table(spark: SparkSession, paths: str | Sequence[str], spread: bool = True) -> DataFrame:
-    """Read one or more line tables (Parquet files or folders) as one bag of lines.
-
-    With ``spread``, lines from a source that yields fewer splits than the session has cores
-    (one large file or row group) are spread over the cores by ``line_id``, so per-line parsing
-    is not confined to one task. Sources that already split finely are read as they are.
-    """
+def read_line_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read one or more line tables (Parquet files or folders) as one bag of lines."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.parquet(*paths).select(*LINE_SCHEMA.fieldNames())
-    return spread_lines(lines) if spread else lines
-
-
-def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``lines`` over ``min_partitions`` tasks (default: the session's parallelism) when
-    the source arrived in fewer splits; otherwise return it unchanged (no shuffle).
-
-    Lines are hash-partitioned by their unique ``line_id``: even, and deterministic when a lost
-    task is recomputed, without the local sort a round-robin split needs for that.
-    """
-    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target, "line_id")
-    return lines
+    return spark.read.parquet(*paths).select(*LINE_SCHEMA.fieldNames())
 
 
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read raw text files or folders as lines in the common line layout.
 
-    ``line_id`` follows the order of lines inside each file split and of the splits, so it can
-    decide "latest line wins" rules; ``arrived`` is the file's modification time. A missing path
-    fails the read.
+    ``line_id`` follows the files' modification time, then their path, then the place of the line
+    in its file, so "latest line wins" rules prefer newer files however Spark splits them;
+    ``arrived`` is the modification time. A missing path fails the read.
+
+    Spark numbers lines by task, and tasks take file blocks in order of size. The blocks are
+    therefore ranked first, in a pass that returns one row per block; within a block, the task's
+    numbering is in file order.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived"),
-        F.monotonically_increasing_id().alias("line_id"),
-    )
-    return raw.select(*LINE_SCHEMA.fieldNames())
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
+    order = Window.orderBy("arrived", "file_name", "block")
+    blocks = raw.select("arrived", "file_name", "block").distinct().select(
+        "file_name", "block", F.row_number().over(order).cast("long").alias("rank"))
+    ranked = raw.join(blocks, ["file_name", "block"])
+    return ranked.withColumn("line_id", F.shiftleft("rank", 33) + F.col("place")).select(*LINE_SCHEMA.fieldNames())
 
 
 def read_key_value_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

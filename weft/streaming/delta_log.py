@@ -50,6 +50,17 @@ def latest_compaction(spark: SparkSession, root: str, upto: int | None = None) -
     return max(found) if found else None
 
 
+def complete_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the micro-batches whose delta was written to the end, ascending."""
+    fs, p = _fs(spark, f"{root.rstrip('/')}/deltas")
+    if not fs.exists(p):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(p)]
+    return sorted(int(path.getName()[6:]) for path in paths
+                  if path.getName().startswith("batch=") and path.getName()[6:].isdigit()
+                  and fs.exists(path.suffix("/_SUCCESS")))
+
+
 def delta_bytes(spark: SparkSession, root: str, after: int | None = None,
                 upto: int | None = None) -> int:
     """Bytes on disk of the delta folders after batch ``after`` and up to ``upto``."""
@@ -68,17 +79,14 @@ def delta_bytes(spark: SparkSession, root: str, after: int | None = None,
 
 def read_deltas(spark: SparkSession, root: str, after: int | None = None,
                 upto: int | None = None) -> DataFrame | None:
-    """Delta rows with their ``batch`` number (only batches after ``after`` and up to
-    ``upto``), or None before the first batch."""
-    fs, p = _fs(spark, f"{root.rstrip('/')}/deltas")
-    if not fs.exists(p) or len(fs.listStatus(p)) == 0:
+    """Delta rows with their ``batch`` number (only complete batches after ``after``
+    and up to ``upto``), or None where there are none."""
+    batches = [b for b in complete_batches(spark, root)
+               if (after is None or b > after) and (upto is None or b <= upto)]
+    if not batches:
         return None
-    deltas = spark.read.parquet(f"{root.rstrip('/')}/deltas")
-    if after is not None:
-        deltas = deltas.where(F.col("batch") > after)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch") <= upto)
-    return deltas
+    return (spark.read.option("basePath", f"{root.rstrip('/')}/deltas")
+                 .parquet(*[delta_path(root, b) for b in batches]))
 
 
 def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | None,
@@ -116,6 +124,19 @@ def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None, ba
     return path
 
 
+def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None) -> int | None:
+    """Fold all complete batches into a new base version and return the last one's number.
+
+    Meant for a scheduled job beside the stream: readers see the same table before and after, a
+    second run finds nothing to do, and a stopped one leaves no visible version. The stream keeps
+    its winners in its own state, so later batches have the effect they would have had.
+    """
+    batches = complete_batches(spark, root)
+    if batches and latest_compaction(spark, root) != batches[-1]:
+        compact(spark, root, key, base, batches[-1])
+    return batches[-1] if batches else None
+
+
 def batch_writer(root: str, key: str, base: DataFrame | None = None,
                  compact_every: int | None = None, prepare=None):
     """A ``foreachBatch`` function: writes each micro-batch as a delta of the log at ``root``

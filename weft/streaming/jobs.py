@@ -30,16 +30,20 @@ from weft.plans import weather as weather_plan
 from weft.sources.lines import LINE_SCHEMA
 from weft.streaming.delta_log import batch_writer, current_table, flatten_winner
 
+# Spark's file source ignores files older than the newest one by more than this.
+NO_AGE_LIMIT = "100000d"
+
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64,
-                max_file_age: str = "365d") -> DataFrame:
-    """Line files of ``landing_dir`` as a stream, oldest file first. Files whose modification
-    time is more than ``max_file_age`` older than the newest file seen are ignored, which bounds
-    the list of seen files the source keeps."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .option("maxFileAge", max_file_age)
-                 .parquet(landing_dir))
+                archive_dir: str | None = None) -> DataFrame:
+    """Line files of ``landing_dir`` as a stream, oldest file first. No file is too old to count.
+    With ``archive_dir``, files are moved there once processed, which keeps listings short."""
+    reader = (spark.readStream.schema(LINE_SCHEMA)
+                   .option("maxFilesPerTrigger", max_files_per_trigger)
+                   .option("maxFileAge", NO_AGE_LIMIT))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    return reader.parquet(landing_dir)
 
 
 def _start(df: DataFrame, checkpoint: str, foreach, available_now: bool) -> StreamingQuery:
@@ -59,7 +63,7 @@ def _start_quarantine(bad: DataFrame, path: str, checkpoint: str, available_now:
 def start_running_counts(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                          counts: Callable[[DataFrame], DataFrame], available_now: bool = True,
                          max_files_per_trigger: int = 64,
-                         compact_every: int | None = 16) -> list[StreamingQuery]:
+                         compact_every: int | None = None) -> list[StreamingQuery]:
     """Start a running count: ``counts`` maps the line stream to ``(token, n)`` totals."""
     totals = counts(line_stream(spark, landing_dir, max_files_per_trigger))
     writer = batch_writer(state_root, "token", None, compact_every)
@@ -68,7 +72,7 @@ def start_running_counts(spark: SparkSession, landing_dir: str, state_root: str,
 
 def start_word_count_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                             available_now: bool = True, max_files_per_trigger: int = 64,
-                            compact_every: int | None = 16) -> list[StreamingQuery]:
+                            compact_every: int | None = None) -> list[StreamingQuery]:
     """Running token counts of arriving text files."""
     return start_running_counts(spark, landing_dir, state_root, checkpoint, text_plan.word_count,
                                 available_now, max_files_per_trigger, compact_every)
@@ -77,7 +81,7 @@ def start_word_count_stream(spark: SparkSession, landing_dir: str, state_root: s
 def start_keyword_stream_count(spark: SparkSession, landing_dir: str, state_root: str,
                                checkpoint: str, available_now: bool = True,
                                max_files_per_trigger: int = 64,
-                               compact_every: int | None = 16) -> list[StreamingQuery]:
+                               compact_every: int | None = None) -> list[StreamingQuery]:
     """Running keyword play counts of arriving play-log files."""
     return start_running_counts(spark, landing_dir, state_root, checkpoint, plays_plan.keyword_counts,
                                 available_now, max_files_per_trigger, compact_every)
@@ -91,7 +95,7 @@ def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
 def start_weather_import(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                          quarantine: str, available_now: bool = True,
                          max_files_per_trigger: int = 64, stored: DataFrame | None = None,
-                         compact_every: int | None = 16) -> list[StreamingQuery]:
+                         compact_every: int | None = None) -> list[StreamingQuery]:
     """Keep the weathers table current from arriving daily-weather files; ``stored`` is the
     table the stream starts from (used when compacting)."""
     records, bad = weather_plan.parse_daily_weather(line_stream(spark, landing_dir, max_files_per_trigger))
@@ -115,7 +119,7 @@ def current_weathers(spark: SparkSession, state_root: str, stored: DataFrame | N
 def start_sensor_import(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
                         quarantine: str, available_now: bool = True,
                         max_files_per_trigger: int = 64, stored: DataFrame | None = None,
-                        compact_every: int | None = 16) -> list[StreamingQuery]:
+                        compact_every: int | None = None) -> list[StreamingQuery]:
     """Keep the sensor store current from arriving CSV exports; ``stored`` is the table the
     stream starts from (used when compacting)."""
     readings, bad = sensors_plan.parse_sensor_csv(line_stream(spark, landing_dir, max_files_per_trigger))
