@@ -22,6 +22,10 @@ from weft.session import broadcast_limit
 from weft.sinks.versions import _fs
 
 
+# Delta folders that this process has written; only these does it ever remove.
+_written: set[tuple[str, int]] = set()
+
+
 def delta_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/deltas/batch={batch_id}"
 
@@ -33,6 +37,7 @@ def compaction_path(root: str, batch_id: int) -> str:
 def write_delta(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows; a replay of the same batch overwrites them."""
     df.write.mode("overwrite").parquet(delta_path(root, batch_id))
+    _written.add((root, batch_id))
 
 
 def latest_compaction(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
@@ -124,17 +129,28 @@ def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None, ba
     return path
 
 
-def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None) -> int | None:
+def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None,
+                remove_folded: bool = False) -> int | None:
     """Fold all complete batches into a new base version and return the last one's number.
 
     Meant for a scheduled job beside the stream: readers see the same table before and after, a
     second run finds nothing to do, and a stopped one leaves no visible version. The stream keeps
     its winners in its own state, so later batches have the effect they would have had.
+
+    With ``remove_folded``, delta folders that this process wrote and that are now part of the
+    base are removed; use it where no reader still holds a table read before.
     """
-    batches = complete_batches(spark, root)
-    if batches and latest_compaction(spark, root) != batches[-1]:
+    folded, batches = latest_compaction(spark, root), complete_batches(spark, root)
+    if batches and (folded is None or folded < batches[-1]):
         compact(spark, root, key, base, batches[-1])
-    return batches[-1] if batches else None
+        folded = batches[-1]
+    if remove_folded and folded is not None:
+        for log, batch in sorted(_written):
+            if log == root and batch <= folded:
+                fs, path = _fs(spark, delta_path(log, batch))
+                fs.delete(path, True)
+                _written.discard((log, batch))
+    return folded
 
 
 def batch_writer(root: str, key: str, base: DataFrame | None = None,
