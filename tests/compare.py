@@ -54,3 +54,13 @@ def line_frame(spark, lines: list[str], file_name: str = "f.txt"):
     """A line table with ids 0..n-1 for small hand-written inputs."""
     rows = [(i, file_name, datetime.datetime(2020, 1, 1), line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "line_id bigint, file_name string, arrived timestamp_ntz, line string")
+
+
+def weather_records(spark, rows: list[tuple]):
+    """Typed daily records for made-up tuples of station, year, month, day, mean, maximum, minimum."""
+    from weft.plans.weather import parse_daily_weather
+
+    lines = [f"{st} 0219 400250000731 {y:4d}{m:4d}{d:3d} {a:6d} {hi:6d} {lo:6d} 1 4 7" for st, y, m, d, a, hi, lo in rows]
+    records, bad = parse_daily_weather(line_frame(spark, lines))
+    assert bad.count() == 0
+    return records

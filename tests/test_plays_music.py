@@ -69,6 +69,8 @@ CASES = [
     (jobs.user_keyword_stats, S.USER_KEYWORD_STATS_SQL, False),
     (jobs.keyword_weekly_trend, S.KEYWORD_WEEKLY_TREND_SQL, False),
     (jobs.play_line_quality, S.PLAY_LINE_QUALITY_SQL, False),
+    (jobs.keyword_pairs, S.KEYWORD_PAIRS_SQL, False),
+    (jobs.listener_retention, S.LISTENER_RETENTION_SQL, False),
     (jobs.song_play_count, MS.SONG_PLAY_COUNT_SQL, True),
     (jobs.song_plays_by_gender, MS.SONG_PLAYS_BY_GENDER_SQL, False),
 ]

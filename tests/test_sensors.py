@@ -64,6 +64,7 @@ CASES = [
     (jobs.sensor_flatline_runs, S.SENSOR_FLATLINE_RUNS_SQL),
     (jobs.sensor_outliers, S.SENSOR_OUTLIERS_SQL),
     (jobs.sensor_line_quality, S.SENSOR_LINE_QUALITY_SQL),
+    (jobs.sensor_point_coverage, S.SENSOR_POINT_COVERAGE_SQL),
 ]
 
 

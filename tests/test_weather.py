@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, line_frame
+from tests.compare import assert_same_rows, line_frame, weather_records
 from weft.jobs import weather as jobs
 from weft.plans import weather as W
 from weft.plans import weather_sql as S
@@ -98,6 +99,7 @@ CASES = [
     (jobs.station_coverage_gaps, S.COVERAGE_GAPS_SQL),
     (jobs.forecast_linear_trend, S.LINEAR_TREND_SQL),
     (jobs.station_yearly_coverage, S.STATION_YEARLY_COVERAGE_SQL),
+    (jobs.weather_import_history, S.IMPORT_HISTORY_SQL),
 ]
 
 
@@ -117,19 +119,22 @@ def test_monthly_report_is_ordered(spark, sf001):
 def test_exponential_smoothing_matches_recurrence(spark, sf0001):
     records, _ = W.parse_daily_weather(spark.read.parquet(f"{sf0001}/weather_lines.parquet"))
     got = {r.station: r for r in W.exponential_smoothing(records, 0.3).collect()}
-    days = (W.day_table(records).where(F.col("month").between(1, 12) & F.col("day").between(1, 28))
-            .select("station", "ymd", "avg_temp").collect())
     by_station: dict[str, list] = {}
-    for r in days:
-        by_station.setdefault(r.station, []).append((r.ymd, r.avg_temp))
+    for r in W.day_table(records).collect():
+        try:
+            date = datetime.date(r.year, r.month, r.day)
+        except ValueError:
+            continue
+        by_station.setdefault(r.station, []).append((date, r.avg_temp))
+    assert set(got) == set(by_station)
     for station, rows in by_station.items():
         rows.sort()
         level = None
         for _, x in rows:
             level = x if level is None else 0.3 * x + 0.7 * level
-        if got[station].n_days == len(rows):
-            assert got[station].level == pytest.approx(level, rel=1e-9)
-            assert got[station].last_ymd == rows[-1][0]
+        assert got[station].n_days == len(rows)
+        assert got[station].level == pytest.approx(level, rel=1e-9)
+        assert got[station].last_ymd == f"{rows[-1][0]:%Y%m%d}"
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -174,30 +179,22 @@ def test_station_clusters_cover_every_station(spark, sf001):
     assert all(len(r.profile) == 12 and r.distance >= 0 for r in clusters)
 
 
-def _records(spark, rows):
-    """Typed records made up for the test: station, date, mean, maximum, minimum."""
-    lines = [f"{st} 0219 400250000731 {y:4d}{m:4d}{d:3d} {a:6d} {hi:6d} {lo:6d} 1 4 7" for st, y, m, d, a, hi, lo in rows]
-    records, bad = W.parse_daily_weather(line_frame(spark, lines))
-    assert bad.count() == 0
-    return records
-
-
 def test_heat_waves_cross_months_and_skip_impossible_days(spark):
     days = [(6, 29, 360), (6, 30, 371), (7, 1, 371), (7, 2, 349), (7, 3, 400), (7, 4, 400), (7, 6, 400),
             (6, 31, 900), (8, 1, 350), (8, 2, 32766), (8, 3, 350)]
     rows = [("61307", 2011, m, d, 1, hi, 0) for m, d, hi in days] + [("61307", 2011, 6, 29, 1, 355, 0)]
-    found = [tuple(r) for r in W.heat_waves(_records(spark, rows)).collect()]
+    found = [tuple(r) for r in W.heat_waves(weather_records(spark, rows)).collect()]
     assert found == [("61307", "20110629", "20110701", 3, 371, "20110630")]
 
 
 def test_late_corrections_by_hand(spark):
     rows = [("61307", 2011, 2, 3, 1, 2, 0), ("61307", 2011, 2, 3, 1, 2, 0), ("61307", 2011, 2, 3, 1, 9, 0),
             ("61307", 2011, 2, 4, 1, 2, 0), ("61307", 2011, 2, 4, 1, 2, 0)]
-    assert [tuple(r) for r in W.late_corrections(_records(spark, rows)).collect()] == [("6130720110203", 3, 2, 2, "f.txt")]
+    assert [tuple(r) for r in W.late_corrections(weather_records(spark, rows)).collect()] == [("6130720110203", 3, 2, 2, "f.txt")]
 
 
-def test_anomaly_and_extremes_by_hand(spark):
-    records = _records(spark, [("61307", 2011, 2, 3, 10, 50, -5), ("61307", 2012, 2, 3, 20, 50, -9), ("61307", 2012, 2, 3, 30, 60, -9)])
+def test_anomaly_by_hand(spark):
+    records = weather_records(spark, [("61307", 2011, 2, 3, 10, 50, -5), ("61307", 2012, 2, 3, 20, 50, -9), ("61307", 2012, 2, 3, 30, 60, -9)])
     anomalies = {r.ymd: (r.normal, r.anomaly) for r in W.temperature_anomaly(records).collect()}
     assert anomalies == {"20110203": (20.0, -10.0), "20120203": (20.0, 10.0)}
 
@@ -225,3 +222,28 @@ def test_newer_text_file_wins_whatever_its_size(spark, tmp_path):
         os.utime(folder / name, (1_600_000_000 - age,) * 2)
     records = jobs.parse_daily_weather(spark, str(tmp_path), out=str(tmp_path / "out"))
     assert [r.avg_temp for r in W.day_table(records).collect()] == [22]
+
+
+def test_a_delivery_fills_all_tables_and_can_be_rerun(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+
+    def tables():
+        return [sorted(map(str, read_latest_version(spark, f"{out}/{name}").collect()))
+                for name in ("weathers", "stations", "month_stats", "forecast")]
+
+    jobs.update_weather_tables(spark, sf0001, out)
+    first = tables()
+    jobs.update_weather_tables(spark, sf0001, out)
+    assert tables() == first and all(first)
+    overview = jobs.stored_forecasts(spark, out)
+    assert overview.count() == len(first[3])
+    assert overview.agg(F.min("n_days")).first()[0] > 0
+
+
+def test_next_day_forecast_beats_repeating_the_last_value(spark, sf001, tmp_path):
+    rows = jobs.next_day_forecast(spark, sf001, out=str(tmp_path)).collect()
+    errors = spark.read.parquet(f"{tmp_path}/errors").first()
+    assert errors.n_days == sum(r.avg_temp is not None for r in rows) > 3000
+    assert errors.mean_absolute_error < errors.last_value_error
+    assert all(abs(r.predicted) < 2000 for r in rows)
+    assert sum(r.avg_temp is None for r in rows) == len({r.station for r in rows})

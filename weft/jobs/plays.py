@@ -96,3 +96,14 @@ def keyword_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per play-log file: empty, tab-less, double-tab, keyword-play and repeated line counts."""
     return P.line_quality(_plays(spark, data_dir))
+
+
+def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that are played together, and how much more often than by chance."""
+    sets = materialize(P.keyword_sets(_plays(spark, data_dir)))
+    return P.keyword_pairs(sets, sets.agg(F.sum("n")).first()[0] or 0)
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by month of their first keyword play, and the share still playing in later months."""
+    return P.listener_retention(_plays(spark, data_dir))

@@ -94,3 +94,8 @@ def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file: blank, header, bad, valid and repeated line counts."""
     return P.line_quality(read_lines(spark, data_dir, "sensor_lines"))
+
+
+def sensor_point_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per point and day against what its usual interval leads one to expect."""
+    return P.point_coverage(_table(spark, data_dir))

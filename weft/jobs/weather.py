@@ -4,6 +4,7 @@ outputs to a fresh folder under the session's shared folder and returns its resu
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,49 +40,55 @@ def parse_daily_weather(spark: SparkSession, data_dir: str, on_error: str = "dro
     return _records(spark, data_dir, out or output_dir(spark, "parse_daily_weather"))
 
 
-def import_weather(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def import_weather(spark: SparkSession, data_dir: str, out: str | None = None,
+                   records: DataFrame | None = None) -> DataFrame:
     """Merge the daily lines into the stored ``weathers`` table and write it as a new version of
-    ``out/weathers``. A rerun into the same folder gives the same table."""
+    ``out/weathers``. A rerun into the same folder gives the same table. Like the other jobs that
+    fill stored tables, it takes ``records`` that are parsed already."""
     out = out or output_dir(spark, "import_weather")
-    records = _records(spark, data_dir, out)
+    records = _records(spark, data_dir, out) if records is None else records
     stored = stored_table(spark, data_dir, "weathers", out).select(*W.WEATHERS_COLUMNS)
     merged = merge_rows(stored, W.latest_weather_rows(records), "row_key", out)
     write_new_version(merged, f"{out}/weathers")
     return read_latest_version(spark, f"{out}/weathers")
 
 
-def import_stations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def import_stations(spark: SparkSession, data_dir: str, out: str | None = None,
+                    records: DataFrame | None = None) -> DataFrame:
     """Write the distinct stations of the daily lines into the keyed station table
     ``out/stations``; stations stored there by an earlier run stay."""
     out = out or output_dir(spark, "import_stations")
-    stations = W.station_table(_records(spark, data_dir, out))
+    stations = W.station_table(_records(spark, data_dir, out) if records is None else records)
     write_new_version(over_stored(spark, f"{out}/stations", stations, "row_key"), f"{out}/stations")
     return read_latest_version(spark, f"{out}/stations")
 
 
-def _monthly_cell(spark: SparkSession, data_dir: str, stat: str, column: str,
-                  out: str | None = None) -> DataFrame:
+def _monthly_cell(spark: SparkSession, data_dir: str, stat: str, column: str, out: str | None,
+                  records: DataFrame | None) -> DataFrame:
     out = out or output_dir(spark, f"monthly_{stat}_temperature")
-    records = _records(spark, data_dir, out)
+    records = _records(spark, data_dir, out) if records is None else records
     computed = materialize(W.monthly_statistics(records, [stat]))
     merged = W.upsert_columns(stored_table(spark, data_dir, "month_stats", out), [computed], "month")
     write_new_version(merged, f"{out}/month_stats")
     return computed.select("month", column)
 
 
-def monthly_max_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def monthly_max_temperature(spark: SparkSession, data_dir: str, out: str | None = None,
+                            records: DataFrame | None = None) -> DataFrame:
     """Highest daily maximum per month over all raw records; upserted into ``month_stats``."""
-    return _monthly_cell(spark, data_dir, "max", "max_temp", out)
+    return _monthly_cell(spark, data_dir, "max", "max_temp", out, records)
 
 
-def monthly_min_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def monthly_min_temperature(spark: SparkSession, data_dir: str, out: str | None = None,
+                            records: DataFrame | None = None) -> DataFrame:
     """Lowest daily minimum per month over all raw records; upserted into ``month_stats``."""
-    return _monthly_cell(spark, data_dir, "min", "min_temp", out)
+    return _monthly_cell(spark, data_dir, "min", "min_temp", out, records)
 
 
-def monthly_avg_temperature(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def monthly_avg_temperature(spark: SparkSession, data_dir: str, out: str | None = None,
+                            records: DataFrame | None = None) -> DataFrame:
     """Truncated mean of the daily means per month; upserted into ``month_stats``."""
-    return _monthly_cell(spark, data_dir, "avg", "avg_temp", out)
+    return _monthly_cell(spark, data_dir, "avg", "avg_temp", out, records)
 
 
 def monthly_report(spark: SparkSession, data_dir: str,
@@ -96,11 +103,12 @@ def monthly_report(spark: SparkSession, data_dir: str,
 
 
 def forecast_temperature(spark: SparkSession, data_dir: str,
-                         run_date: str | None = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
+                         run_date: str | None = DEFAULT_RUN_DATE, out: str | None = None,
+                         records: DataFrame | None = None) -> DataFrame:
     """Per station-month truncated historical means, written as the keyed forecast table."""
     run_date = run_date or datetime.date.today().strftime("%Y%m%d")
     out = out or output_dir(spark, "forecast_temperature")
-    forecast = W.forecast_temperature(_records(spark, data_dir, out), run_date)
+    forecast = W.forecast_temperature(_records(spark, data_dir, out) if records is None else records, run_date)
     write_new_version(over_stored(spark, f"{out}/forecast", forecast, "row_key"), f"{out}/forecast")
     return read_latest_version(spark, f"{out}/forecast")
 
@@ -218,3 +226,40 @@ def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
 def station_yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported days against calendar days per station and year."""
     return W.yearly_coverage(_records(spark, data_dir, None))
+
+
+def weather_import_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that a station-day's temperatures took, from the stored table to the last line."""
+    return W.import_history(read_lines(spark, data_dir, "weather_lines"), read_keyed(spark, data_dir, "weathers"))
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Predict each station's mean temperature of tomorrow and of the latest fifth of its days,
+    which the model has not seen. The errors over those days are logged and written to
+    ``out/errors``."""
+    out = out or output_dir(spark, "next_day_forecast")
+    rows = materialize(W.next_day_rows(_records(spark, data_dir, None)))
+    forecast = materialize(W.next_day_forecast(rows))
+    errors = W.forecast_errors(forecast).first()
+    spark.createDataFrame([errors], "n_days bigint, mean_absolute_error double, last_value_error double").write.mode(
+        "overwrite").parquet(f"{out}/errors")
+    logging.getLogger("weft").info("next-day forecast: %s", errors)
+    return forecast.drop("last")
+
+
+def update_weather_tables(spark: SparkSession, data_dir: str, out: str,
+                          run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Take one delivery of daily lines through all stored tables of ``out``: the imported days,
+    the stations, the monthly statistics and the forecast, which is returned. The lines are parsed
+    once. A rerun after a stop gives the same tables."""
+    records = _records(spark, data_dir, out)
+    for job in (import_weather, import_stations, monthly_max_temperature, monthly_min_temperature,
+                monthly_avg_temperature):
+        job(spark, data_dir, out=out, records=records)
+    return forecast_temperature(spark, data_dir, run_date, out=out, records=records)
+
+
+def stored_forecasts(spark: SparkSession, out: str) -> DataFrame:
+    """The forecasts stored in ``out`` beside the monthly statistics and imported days there."""
+    return W.forecast_overview(*[read_latest_version(spark, f"{out}/{name}")
+                                 for name in ("forecast", "month_stats", "weathers")])

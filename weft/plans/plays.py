@@ -8,7 +8,7 @@ never counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.dates import calendar_date
@@ -68,14 +68,18 @@ def top_keywords(counts: DataFrame, k: int) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "token", "n")
 
 
+def day_of_file() -> Column:
+    """The date in the file path segment after ``plays/``; NULL without a real date there."""
+    text = F.regexp_extract(F.col("file_name"), DAY_IN_PATH, 1)
+    return F.when(text != "", calendar_date(text.substr(1, 4).cast("int"), text.substr(6, 2).cast("int"),
+                                            text.substr(9, 2).cast("int")))
+
+
 def daily_counts(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
-    """``day, token, n``: keyword occurrences per day, the day taken from the file path
-    segment after ``plays/``. The day is read once per line, before the keywords are exploded."""
+    """``day, token, n``: keyword occurrences per day, the day taken from the file path. The day
+    is read once per line, before the keywords are exploded."""
     arrays = keyword_arrays(lines, needle)
-    text = F.regexp_extract(F.col("file_name"), DAY_IN_PATH, 1)
-    day = F.when(text != "", calendar_date(text.substr(1, 4).cast("int"), text.substr(6, 2).cast("int"),
-                                           text.substr(9, 2).cast("int")))
-    per_line = arrays.where(F.size("keywords") > 0).select(day.alias("day"), "keywords")
+    per_line = arrays.where(F.size("keywords") > 0).select(day_of_file().alias("day"), "keywords")
     occ = per_line.select("day", F.explode("keywords").alias("token"))
     return occ.groupBy("day", "token").agg(F.count(F.lit(1)).alias("n"))
 
@@ -161,3 +165,46 @@ def line_quality(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
         F.sum(n * F.col("_plays")).cast("bigint").alias("n_plays"),
         F.sum(n - 1).alias("n_repeated"),
     )
+
+
+def keyword_sets(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """``keywords, n``: every set of distinct keywords that lines hold, in code-point order, and
+    the number of those lines. Lines without keywords are left out."""
+    sets = keyword_arrays(lines, needle).select(F.sort_array(F.array_distinct("keywords")).alias("keywords"))
+    return sets.where(F.size("keywords") > 0).groupBy("keywords").agg(F.count(F.lit(1)).alias("n"))
+
+
+def keyword_pairs(sets: DataFrame, n_lines: int) -> DataFrame:
+    """Keywords played together: ``token_a, token_b, n_lines, lift`` for every two keywords that
+    share a line. A lift above 1 means that they meet more often than by chance.
+
+    ``sets`` comes from :func:`keyword_sets` and is read three times; ``n_lines`` is the number of
+    lines it stands for. Pairs are formed per set, not per line, and counted before any join.
+    """
+    lines_with = sets.select("n", F.explode("keywords").alias("token")).groupBy("token").agg(F.sum("n").alias("lines"))
+    first = sets.select("n", "keywords", F.posexplode("keywords").alias("pos", "token_a"))
+    later = F.slice("keywords", F.col("pos") + 2, F.size("keywords"))
+    pairs = (first.select("n", "token_a", F.explode(later).alias("token_b"))
+             .groupBy("token_a", "token_b").agg(F.sum("n").alias("n_lines")))
+    a = lines_with.select(F.col("token").alias("token_a"), F.col("lines").alias("lines_a"))
+    b = lines_with.select(F.col("token").alias("token_b"), F.col("lines").alias("lines_b"))
+    lift = F.col("n_lines").cast("double") * n_lines / (F.col("lines_a").cast("double") * F.col("lines_b"))
+    return pairs.join(a, "token_a").join(b, "token_b").select("token_a", "token_b", "n_lines", lift.alias("lift"))
+
+
+def listener_retention(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Users grouped by the month of their first keyword play, and how many of them play in each
+    later month: ``cohort_month, months_since, n_users, cohort_size, share``.
+
+    Lines are reduced to one row per user and month first, so a busy user weighs no more than the
+    months of the calendar.
+    """
+    played = keyword_arrays(lines, needle).where(F.col("has_tab") & (F.size("keywords") > 0))
+    active = (played.select("key", F.trunc(day_of_file(), "month").alias("month"))
+              .where(F.col("month").isNotNull()).distinct())
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("key")))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    counts = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_users"))
+    # Every user of a cohort is active in its first month, and nobody was before.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_users"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("*", size.alias("cohort_size")).select("*", (F.col("n_users") / F.col("cohort_size")).alias("share"))

@@ -85,3 +85,31 @@ SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (WHERE occurrence > 1) AS n_repeated
 FROM numbered GROUP BY file_name
 """
+
+KEYWORD_PAIRS_SQL = PLAY_KEYWORDS_CTE + """
+, held AS (SELECT DISTINCT line_id, token FROM keywords),
+per_token AS (SELECT token, count(*) AS lines FROM held GROUP BY token),
+pairs AS (
+  SELECT a.token AS token_a, b.token AS token_b, count(*) AS n_lines
+  FROM held a JOIN held b ON a.line_id = b.line_id AND a.token < b.token GROUP BY ALL
+)
+SELECT token_a, token_b, n_lines,
+       CAST(n_lines AS DOUBLE) * (SELECT count(DISTINCT line_id) FROM held) / (CAST(a.lines AS DOUBLE) * b.lines) AS lift
+FROM pairs JOIN per_token a ON a.token = token_a JOIN per_token b ON b.token = token_b
+"""
+
+LISTENER_RETENTION_SQL = PLAY_KEYWORDS_CTE + """
+, active AS (
+  SELECT DISTINCT key, CAST(date_trunc('month', TRY_CAST(
+           regexp_extract(file_name, 'plays/([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 1) AS DATE)) AS DATE) AS month
+  FROM keywords WHERE has_tab
+), joined AS (
+  SELECT key, min(month) AS cohort_month FROM active WHERE month IS NOT NULL GROUP BY key
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM joined GROUP BY cohort_month
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS n_users, cohort_size, count(*) / cohort_size AS share
+FROM active JOIN joined USING (key) JOIN sizes USING (cohort_month)
+WHERE month IS NOT NULL GROUP BY cohort_month, month, cohort_size
+"""

@@ -15,7 +15,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.dates import parse_date_time
@@ -25,6 +25,7 @@ from weft.operators.once import select_once
 from weft.operators.ranking import keep_one_per_key
 from weft.operators.series import flag_runs, with_previous
 from weft.operators.upsert import replace_rows
+from weft.session import materialize
 
 STORE_COLUMNS = ["row_key", "point_id", "date_time", "value"]
 MIN_FIELDS = 6
@@ -222,3 +223,28 @@ def line_quality(lines: DataFrame) -> DataFrame:
         F.sum(F.when(status == "valid", n).otherwise(0)).alias("n_valid"),
         F.sum(F.when(status == "valid", n - 1).otherwise(0)).alias("n_repeated"),
     )
+
+
+def point_coverage(table: DataFrame) -> DataFrame:
+    """Per point and day with readings: the number of readings, the point's usual interval (the
+    median time between its readings, NULL with a single one), how many readings that interval
+    leads one to expect in a day, their ratio, and the days without a reading that follow.
+
+    After a point's last day, quiet days run up to the latest day on which any point reported, so
+    a point that stopped for good shows. Readings are counted per point, day and time since the
+    reading before; the medians and the days both come from these counts.
+    """
+    previous = with_previous(table, "point_id", "ts", [], _by_day(table))
+    gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
+    steps = materialize(previous.groupBy("point_id", F.to_date("ts").alias("day"), gap.alias("gap"))
+                        .agg(F.count(F.lit(1)).alias("n")))
+    latest = steps.agg(F.max("day")).first()[0]
+    usual = steps.where(F.col("gap").isNotNull()).groupBy("point_id").agg(
+        F.percentile("gap", 0.5, F.col("n")).alias("interval_seconds"))
+    days = steps.groupBy("point_id", "day").agg(F.sum("n").alias("n_readings"))
+    following = F.lead("day").over(Window.partitionBy("point_id").orderBy("day"))
+    quiet = F.coalesce(F.date_diff(following, "day") - 1, F.date_diff(F.lit(latest).cast("date"), "day"))
+    expected = F.lit(86400.0) / F.col("interval_seconds")
+    return (days.withColumn("quiet_days", quiet.cast("bigint")).join(usual, "point_id", "left")
+            .select("point_id", "day", "n_readings", "interval_seconds", expected.alias("n_expected"),
+                    (F.col("n_readings") / expected).alias("coverage"), "quiet_days"))

@@ -127,3 +127,18 @@ SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (WHERE status = 'valid' AND occurrence > 1) AS n_repeated
 FROM numbered GROUP BY file_name
 """
+
+SENSOR_POINT_COVERAGE_SQL = SENSOR_READINGS_CTE + """
+, gaps AS (
+  SELECT point_id, date_diff('second', lag(ts) OVER (PARTITION BY point_id ORDER BY ts), ts) AS gap FROM reading_table
+), usual AS (
+  SELECT point_id, CAST(median(gap) AS DOUBLE) AS interval_seconds FROM gaps GROUP BY point_id
+), days AS (
+  SELECT point_id, CAST(ts AS DATE) AS day, count(*) AS n_readings FROM reading_table GROUP BY ALL
+)
+SELECT point_id, day, n_readings, interval_seconds, 86400 / interval_seconds AS n_expected,
+       n_readings / (86400 / interval_seconds) AS coverage,
+       coalesce(date_diff('day', day, lead(day) OVER (PARTITION BY point_id ORDER BY day)) - 1,
+                date_diff('day', day, (SELECT max(day) FROM days))) AS quiet_days
+FROM days JOIN usual USING (point_id)
+"""

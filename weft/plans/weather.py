@@ -13,6 +13,7 @@ included; the "day table" keeps one record per station-day, the one from the lat
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,22 +48,23 @@ def _slice(line: Column, start: int, end: int) -> Column:
     return trim_control(F.substring(line, start + 1, end - start))
 
 
-def classify_daily_lines(lines: DataFrame) -> DataFrame:
+def classify_daily_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Every line with its ``status`` ('blank', 'bad' or 'valid') and, for valid lines, the typed
-    fields: ``line_id, file_name, line, status, station, year, month, day, avg_temp, max_temp,
-    min_temp``. Every slice is cut and parsed once per line, even under later filters; no
-    shuffle."""
+    fields: ``line_id, file_name, line``, the ``extra`` columns of ``lines``, ``status, station,
+    year, month, day, avg_temp, max_temp, min_temp``. Every slice is cut and parsed once per
+    line, even under later filters; no shuffle."""
     line = F.col("line")
+    given = ["line_id", "file_name", "line", *extra]
     names = [n for n, _, _ in NUMBER_SLICES]
     sliced = lines.select(
-        "line_id", "file_name", "line",
+        *given,
         is_blank(line).alias("_blank"),
         (F.length(line) >= MIN_RECORD_LENGTH).alias("_long"),
         _slice(line, STATION_SLICE[1], STATION_SLICE[2]).alias("_station"),
         *[_slice(line, a, b).alias(f"_{n}") for n, a, b in NUMBER_SLICES],
     )
     parsed = sliced.select(
-        "line_id", "file_name", "line", "_blank", "_long", "_station",
+        *given, "_blank", "_long", "_station",
         int32_or_null("_station").isNotNull().alias("_station_ok"),
         *[int32_or_null(f"_{n}").alias(n) for n in names],
     )
@@ -75,11 +77,11 @@ def classify_daily_lines(lines: DataFrame) -> DataFrame:
     with_status = parsed.withColumn("status", status)
     valid = F.col("status") == "valid"
     typed = with_status.select(
-        "line_id", "file_name", "line", "status",
+        *given, "status",
         F.when(valid, F.col("_station")).alias("station"),
         *[F.when(valid, F.col(n)).alias(n) for n in names],
     )
-    return select_once(typed, ["line_id", "file_name", "line"], ["status", "station", *names])
+    return select_once(typed, given, ["status", "station", *names])
 
 
 def parse_daily_weather(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
@@ -509,3 +511,107 @@ def yearly_coverage(records: DataFrame) -> DataFrame:
         F.date_format("_first", "yyyyMMdd").alias("first_ymd"),
         F.date_format("_last", "yyyyMMdd").alias("last_ymd"),
     )
+
+
+def import_history(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every version that a station-day's temperatures took: first its row in ``stored``, then its
+    records in line order. Entries equal to the one just before are no version of their own.
+
+    ``row_key, version, line_id, file_name, arrived, avg_temp, max_temp, min_temp, is_current``;
+    the line columns are NULL for the stored row. One shuffle, by station-day.
+    """
+    records = with_keys(classify_daily_lines(lines, ["arrived"]).where(F.col("status") == "valid"))
+    source = ["line_id", "file_name", "arrived"]
+    types = {f.name: f.dataType for f in records.schema.fields}
+    earlier = stored.select("row_key", *[F.lit(None).cast(types[c]).alias(c) for c in source], *MEASURES)
+    entries = earlier.unionByName(records.select("row_key", *source, *MEASURES))
+    in_order = Window.partitionBy("row_key").orderBy(F.col("line_id").asc_nulls_first())
+    temperatures = F.struct(*MEASURES)
+    is_new = (F.row_number().over(in_order) == 1) | ~temperatures.eqNullSafe(F.lag(temperatures).over(in_order))
+    versions = entries.withColumn("_new", is_new).where("_new")
+    return versions.select("row_key", F.row_number().over(in_order).alias("version"), *source, *MEASURES,
+                           F.lead("row_key").over(in_order).isNull().alias("is_current"))
+
+
+FORECAST_FEATURES = ["last", "week", "month_so_far", "fortnight_so_far", "so_far", "sine", "cosine"]
+
+
+def next_day_rows(records: DataFrame) -> DataFrame:
+    """The rows that a next-day forecast learns from and answers: one per station-day with a real
+    date and a measured mean, and one per station for the day after its latest, without
+    ``avg_temp``. ``held_back`` marks the latest fifth of a station's days.
+
+    Every feature uses earlier dates only: the last value, the means of the last seven values, of
+    earlier days in the same month and the same fortnight of any year, and of the whole past, and
+    the place in the year. A station's rows are bounded by the calendar, which bounds the windows.
+    """
+    days = materialize(day_table(records).withColumn("date", calendar_date("year", "month", "day"))
+                       .where(F.col("date").isNotNull() & ~F.col("avg_temp").isin(*MISSING_TEMPERATURE_CODES))
+                       .select("station", "date", "avg_temp"))
+    tomorrow = days.groupBy("station").agg(F.date_add(F.max("date"), 1).alias("date")).withColumn(
+        "avg_temp", F.lit(None).cast("int"))
+    station = Window.partitionBy("station")
+    by_date = station.orderBy("date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    angle = F.dayofyear("date") * (2 * math.pi / 365.25)
+    fortnight = F.floor(F.dayofyear("date") / 14)
+    same_month = Window.partitionBy("station", F.month("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    same_fortnight = Window.partitionBy("station", fortnight).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    later_days = F.count("avg_temp").over(by_date.rowsBetween(1, Window.unboundedFollowing))
+    so_far = F.avg("avg_temp").over(before)
+    return days.unionByName(tomorrow).select(
+        "station", "date", "avg_temp",
+        (F.col("avg_temp").isNotNull() & (later_days < F.floor(F.count("avg_temp").over(station) / 5))).alias("held_back"),
+        F.lag("avg_temp").over(by_date).cast("double").alias("last"),
+        F.avg("avg_temp").over(by_date.rowsBetween(-7, -1)).alias("week"),
+        F.coalesce(F.avg("avg_temp").over(same_month), so_far).alias("month_so_far"),
+        F.coalesce(F.avg("avg_temp").over(same_fortnight), F.avg("avg_temp").over(same_month), so_far).alias("fortnight_so_far"),
+        so_far.alias("so_far"), F.sin(angle).alias("sine"), F.cos(angle).alias("cosine"))
+
+
+def next_day_forecast(rows: DataFrame) -> DataFrame:
+    """``station, ymd, avg_temp, predicted, last`` for the held-back days and tomorrow.
+
+    A linear regression (Spark ML, distributed; only its few weights reach the driver) learns from
+    the days that are not held back. ``rows`` comes from :func:`next_day_rows` and is read several
+    times. Where there is nothing to learn from, the last value is the forecast.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    known = rows.where(F.col("last").isNotNull())
+    asked = known.where(F.col("held_back") | F.col("avg_temp").isNull())
+    training = known.where(~F.col("held_back") & F.col("avg_temp").isNotNull())
+    if training.isEmpty():
+        predicted = asked.withColumn("predicted", F.col("last"))
+    else:
+        features = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
+        model = LinearRegression(featuresCol="features", labelCol="avg_temp", predictionCol="predicted", regParam=0.01)
+        predicted = model.fit(features.transform(training)).transform(features.transform(asked))
+    return predicted.select("station", F.date_format("date", "yyyyMMdd").alias("ymd"), "avg_temp", "predicted", "last")
+
+
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """One row: the number of held-back days, the mean absolute error of the forecast over them,
+    and that of repeating each station's last value."""
+    return forecast.where(F.col("avg_temp").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg(F.abs(F.col("predicted") - F.col("avg_temp"))).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("last") - F.col("avg_temp"))).alias("last_value_error"))
+
+
+def forecast_overview(forecast: DataFrame, month_stats: DataFrame, weathers: DataFrame) -> DataFrame:
+    """The stored forecast with its month's statistics and the number and mean of the stored days
+    of its station and month, which are read from the row keys (station, then yyyyMMdd)."""
+    key = F.col("row_key")
+    days = weathers.groupBy(
+        F.substr(key, F.lit(1), F.length(key) - 8).alias("station"),
+        F.substr(key, F.length(key) - 3, F.lit(2)).alias("_month")).agg(
+        F.count(F.lit(1)).alias("_days"), F.avg("avg_temp").alias("day_avg"))
+    months = month_stats.select("month", F.col("max_temp").alias("month_max"), F.col("min_temp").alias("month_min"),
+                                F.col("avg_temp").alias("month_avg"))
+    return (forecast.withColumn("_month", F.format_string("%02d", "month"))
+            .join(months, "month", "left").join(days, ["station", "_month"], "left")
+            .select("station", "month", "run_date", *[F.col(c) for c in ("max_temp", "avg_temp", "min_temp")],
+                    "month_max", "month_min", "month_avg", F.coalesce("_days", F.lit(0)).cast("bigint").alias("n_days"),
+                    "day_avg"))

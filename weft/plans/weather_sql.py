@@ -240,3 +240,23 @@ SELECT station, year, count(*) AS n_days,
        strftime(min(d), '%Y%m%d') AS first_ymd, strftime(max(d), '%Y%m%d') AS last_ymd
 FROM dated GROUP BY station, year
 """
+
+IMPORT_HISTORY_SQL = WEATHER_RECORDS_CTE + """
+, entries AS (
+  SELECT row_key, NULL AS line_id, NULL AS file_name, NULL AS arrived, avg_temp, max_temp, min_temp FROM weathers
+  UNION ALL
+  SELECT r.row_key, r.line_id, r.file_name, l.arrived, r.avg_temp, r.max_temp, r.min_temp
+  FROM records r JOIN weather_lines l USING (line_id)
+), compared AS (
+  SELECT *, row_number() OVER w AS place,
+         lag(avg_temp) OVER w AS p_avg, lag(max_temp) OVER w AS p_max, lag(min_temp) OVER w AS p_min
+  FROM entries WINDOW w AS (PARTITION BY row_key ORDER BY line_id NULLS FIRST)
+), versions AS (
+  SELECT * FROM compared WHERE place = 1 OR avg_temp IS DISTINCT FROM p_avg
+     OR max_temp IS DISTINCT FROM p_max OR min_temp IS DISTINCT FROM p_min
+)
+SELECT row_key, CAST(row_number() OVER (PARTITION BY row_key ORDER BY place) AS INTEGER) AS version,
+       line_id, file_name, arrived, avg_temp, max_temp, min_temp,
+       place = max(place) OVER (PARTITION BY row_key) AS is_current
+FROM versions
+"""

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     found = []
@@ -60,11 +60,11 @@ def write_new_version(df: DataFrame, root: str, version: int | None = None) -> s
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Bytes on disk under ``path`` (0 when it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.getContentSummary(p).getLength() if fs.exists(p) else 0

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from weft.operators.ranking import keep_one_per_key
 from weft.operators.upsert import replace_rows, replace_rows_small
 from weft.session import broadcast_limit
-from weft.sinks.versions import _fs
-
+from weft.sinks.versions import file_system
 
 # Delta folders that this process has written; only these does it ever remove.
 _written: set[tuple[str, int]] = set()
@@ -42,7 +41,7 @@ def write_delta(df: DataFrame, root: str, batch_id: int) -> None:
 
 def latest_compaction(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
     """Batch number of the newest complete compaction (at most ``upto``), or None."""
-    fs, p = _fs(spark, f"{root.rstrip('/')}/compacted")
+    fs, p = file_system(spark, f"{root.rstrip('/')}/compacted")
     if not fs.exists(p):
         return None
     found = []
@@ -57,7 +56,7 @@ def latest_compaction(spark: SparkSession, root: str, upto: int | None = None) -
 
 def complete_batches(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the micro-batches whose delta was written to the end, ascending."""
-    fs, p = _fs(spark, f"{root.rstrip('/')}/deltas")
+    fs, p = file_system(spark, f"{root.rstrip('/')}/deltas")
     if not fs.exists(p):
         return []
     paths = [status.getPath() for status in fs.listStatus(p)]
@@ -69,7 +68,7 @@ def complete_batches(spark: SparkSession, root: str) -> list[int]:
 def delta_bytes(spark: SparkSession, root: str, after: int | None = None,
                 upto: int | None = None) -> int:
     """Bytes on disk of the delta folders after batch ``after`` and up to ``upto``."""
-    fs, p = _fs(spark, f"{root.rstrip('/')}/deltas")
+    fs, p = file_system(spark, f"{root.rstrip('/')}/deltas")
     if not fs.exists(p):
         return 0
     total = 0
@@ -147,7 +146,7 @@ def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None
     if remove_folded and folded is not None:
         for log, batch in sorted(_written):
             if log == root and batch <= folded:
-                fs, path = _fs(spark, delta_path(log, batch))
+                fs, path = file_system(spark, delta_path(log, batch))
                 fs.delete(path, True)
                 _written.discard((log, batch))
     return folded
