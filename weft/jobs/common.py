@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.upsert import replace_rows, replace_rows_small
-from weft.session import broadcast_limit, materialize, new_output_dir, shared_dir
-from weft.sinks.versions import latest_version_path, path_bytes, path_exists
+from weft.operators.upsert import replace_rows, replace_stored_rows
+from weft.session import materialize, new_output_dir, shared_dir
+from weft.sinks.versions import latest_version_path, path_exists
 from weft.sources.lines import read_line_table, read_text_files
 
 __all__ = ["materialize", "merge_rows", "output_dir", "over_stored", "read_keyed", "read_lines",
@@ -90,14 +90,11 @@ def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",
 def merge_rows(stored: DataFrame, updates: DataFrame, key: str, out: str) -> DataFrame:
     """Row-level upsert of ``updates`` (one row per key) into ``stored``.
 
-    The updates are written once to a new folder in ``out/updates``. When they take at most the session's
-    broadcast limit on disk, their keys are broadcast to an anti join, so the stored table is
-    read in place and never shuffled; past the limit, one full outer join on ``key``.
+    The updates are written once to a new folder in ``out/updates``, so their size is known when
+    Spark chooses how to join their keys with the stored table.
     """
     spark = stored.sparkSession
     path = _attempt(out, "updates")
     updates.select(*stored.columns).write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
-    if path_bytes(spark, path) <= broadcast_limit(spark):
-        return replace_rows_small(stored, staged, key)
-    return replace_rows(stored, staged, key)
+    return replace_stored_rows(stored, staged, key)

@@ -61,10 +61,9 @@ def replace_rows(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         F.when(taken, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in columns])
 
 
-def replace_rows_small(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """:func:`replace_rows` for ``updates`` known to be small: the update keys are broadcast to
-    an anti join, so the stored table is neither shuffled nor sorted. Call it only after
-    checking the size of ``updates`` (it is read twice: for its keys and for its rows)."""
-    updates = updates.select(*base.columns)
-    kept = base.join(F.broadcast(updates.select(key)), on=key, how="left_anti")
-    return kept.unionByName(updates)
+def replace_stored_rows(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """:func:`replace_rows` for ``updates`` that lie in files, so that reading them twice (for their
+    keys and for their rows) is cheap. Only keys are joined: where Spark finds them small enough
+    to broadcast, the stored table is neither shuffled nor sorted."""
+    kept = base.join(updates.select(key), on=key, how="left_anti")
+    return kept.unionByName(updates.select(*base.columns))

@@ -65,15 +65,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast size limit in bytes (``spark.sql.autoBroadcastJoinThreshold``);
-    -1 turns broadcasting off."""
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(value)
-    except ValueError:
-        units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
-        text = value.strip().lower().rstrip("b")
-        return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else 10 << 20

@@ -62,9 +62,3 @@ def write_new_version(df: DataFrame, root: str, version: int | None = None) -> s
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = file_system(spark, path)
     return fs.exists(p)
-
-
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes on disk under ``path`` (0 when it does not exist)."""
-    fs, p = file_system(spark, path)
-    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0

@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.ranking import keep_one_per_key
-from weft.operators.upsert import replace_rows, replace_rows_small
-from weft.session import broadcast_limit
 from weft.sinks.versions import file_system
 
 # Delta folders that this process has written; only these does it ever remove.
@@ -65,22 +63,6 @@ def complete_batches(spark: SparkSession, root: str) -> list[int]:
                   and fs.exists(path.suffix("/_SUCCESS")))
 
 
-def delta_bytes(spark: SparkSession, root: str, after: int | None = None,
-                upto: int | None = None) -> int:
-    """Bytes on disk of the delta folders after batch ``after`` and up to ``upto``."""
-    fs, p = file_system(spark, f"{root.rstrip('/')}/deltas")
-    if not fs.exists(p):
-        return 0
-    total = 0
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and name[6:].isdigit():
-            batch = int(name[6:])
-            if (after is None or batch > after) and (upto is None or batch <= upto):
-                total += fs.getContentSummary(status.getPath()).getLength()
-    return total
-
-
 def read_deltas(spark: SparkSession, root: str, after: int | None = None,
                 upto: int | None = None) -> DataFrame | None:
     """Delta rows with their ``batch`` number (only complete batches after ``after``
@@ -111,11 +93,10 @@ def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | No
     latest = keep_one_per_key(deltas, [key], ["batch"], keep="max").select(*columns)
     if base is None:
         return latest
-    # Deltas since the last compaction are usually small: then their keys are broadcast and the
-    # stored table is not shuffled. Past the broadcast limit, one full outer join.
-    if delta_bytes(spark, root, after=compacted, upto=upto) <= broadcast_limit(spark):
-        return replace_rows_small(base, latest, key)
-    return replace_rows(base, latest.select(*base.columns), key)
+    # Only the changed keys are joined. Since the last compaction they are usually few enough for
+    # Spark to broadcast, and the stored table is then not shuffled.
+    kept = base.join(deltas.select(key), on=key, how="left_anti")
+    return kept.unionByName(latest.select(*base.columns))
 
 
 def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None, batch_id: int) -> str:
