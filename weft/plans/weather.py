@@ -557,11 +557,11 @@ def next_day_rows(records: DataFrame) -> DataFrame:
     fortnight = F.floor(F.dayofyear("date") / 14)
     same_month = Window.partitionBy("station", F.month("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     same_fortnight = Window.partitionBy("station", fortnight).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    later_days = F.count("avg_temp").over(by_date.rowsBetween(1, Window.unboundedFollowing))
+    n_days = F.count("avg_temp").over(station)
     so_far = F.avg("avg_temp").over(before)
     return days.unionByName(tomorrow).select(
         "station", "date", "avg_temp",
-        (F.col("avg_temp").isNotNull() & (later_days < F.floor(F.count("avg_temp").over(station) / 5))).alias("held_back"),
+        (F.col("avg_temp").isNotNull() & (n_days - F.row_number().over(by_date) < F.floor(n_days / 5))).alias("held_back"),
         F.lag("avg_temp").over(by_date).cast("double").alias("last"),
         F.avg("avg_temp").over(by_date.rowsBetween(-7, -1)).alias("week"),
         F.coalesce(F.avg("avg_temp").over(same_month), so_far).alias("month_so_far"),
