@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html import escape
+
 from pyspark.sql import functions as F
 
 from weft.llm.chat_examples import conversation_digests, read_turns, reply_examples, with_full_context
@@ -31,3 +33,11 @@ def test_every_turn_is_stored_once(spark):
     assert {k: r["n_turns"] for k, r in rows.items()} == {1: 6, 2: 1, 3: 3}
     assert {k: r["loss_chars"] for k, r in rows.items()} == {1: 9, 2: 0, 3: 10}
     assert reply_examples(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_digests_cover_examples_with_their_full_context(spark):
+    turns = [(1, i, "assistant" if i % 3 == 2 else "user", f"{i} <é>") for i in range(10)]  # made up; the last has no reply
+    row = conversation_digests(reply_examples(spark.createDataFrame([(*t, "e") for t in turns], SCHEMA))).first()
+    written = [f"<turn {role}>\n{escape(text)}</turn>\n" for _, _, role, text in turns]
+    assert row["formatted_chars"] == sum(len("".join(written[:end])) for end in (3, 6, 9, 10))
+    assert row["n_turns"] == 10 and row["loss_chars"] == 3 * len("2 <é>")

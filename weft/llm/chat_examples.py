@@ -66,11 +66,18 @@ def reply_examples(conversations: DataFrame, reply_role: str = "assistant") -> D
 def with_full_context(examples: DataFrame) -> DataFrame:
     """The examples of ``reply_examples`` written out: ``text`` begins with the conversation's
     first turn, and the loss span is moved accordingly. Rows without a reply are left out."""
-    before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
+    return _written_out(examples).where("loss_start is not null").drop("last")
+
+
+def _written_out(examples: DataFrame) -> DataFrame:
+    """All rows with their full context; ``last`` marks the one that holds the whole conversation."""
+    order = Window.partitionBy("conv_id").orderBy("example")
+    before = order.rowsBetween(Window.unboundedPreceding, 0)
     return examples.select(
         "conv_id", "example", F.array_join(F.collect_list("text").over(before), "").alias("text"),
         (F.col("loss_start") + F.col("context_chars")).alias("loss_start"),
-        (F.col("loss_end") + F.col("context_chars")).alias("loss_end")).where("loss_start is not null")
+        (F.col("loss_end") + F.col("context_chars")).alias("loss_end"),
+        F.lead("example").over(order).isNull().alias("last"))
 
 
 def read_turns(text: Column) -> Column:
@@ -82,19 +89,22 @@ def read_turns(text: Column) -> Column:
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """Per conversation, what reading the examples back gives: the number of turns, digests of all
-    turns and of all text under the loss, and the characters stored.
+    """Per conversation, what reading its examples back gives once each is written out with its
+    full context: the number of turns, digests of all turns and of all text under the loss, and
+    the characters of all examples. Turns that no reply follows are written out as one more.
 
-    A digest covers a whole conversation, so this check gathers one conversation's text per row.
+    A digest covers a whole conversation, so this check gathers one conversation's text per row,
+    but never its written examples together.
     """
     loss = F.coalesce(unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))),
                       F.lit(""))
-    ordered = examples.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("example", "text", loss.alias("loss")))).alias("all"))
-    turns = read_turns(F.array_join(F.col("all")["text"], ""))
-    lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return (ordered.select("conv_id", lines.alias("lines"), F.array_join(F.col("all")["loss"], "").alias("loss"),
-                           F.length(F.array_join(F.col("all")["text"], "")).alias("chars"))
+    read = _written_out(examples).select("conv_id", "example", loss.alias("loss"), F.length("text").alias("chars"),
+                                         F.when(F.col("last"), F.col("text")).alias("whole"))
+    gathered = read.groupBy("conv_id").agg(
+        F.max("whole").alias("whole"), F.sum("chars").alias("chars"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("example", "loss")))["loss"], "").alias("loss"))
+    lines = F.transform(read_turns(F.col("whole")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (gathered.select("conv_id", lines.alias("lines"), "loss", "chars")
             .select("conv_id", F.size("lines").cast("long").alias("n_turns"),
                     F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
                     F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
