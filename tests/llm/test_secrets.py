@@ -42,6 +42,13 @@ def test_weak_parts_count_only_together(spark):
     assert found[1][1] == "[SECRET] [SECRET]" and found[3][1] == "see https://host.example/a"
 
 
+def test_key_assigned_without_a_space(spark):
+    found = _spans(spark, [f"AWS_ACCESS_KEY_ID={ACCESS}\nexport AWS_SECRET_ACCESS_KEY={BARE_KEY}\n", f"AWS_SECRET_ACCESS_KEY={BARE_KEY}",
+                           f"{ACCESS} {BARE_KEY}="])
+    assert found[0][1] == "AWS_ACCESS_KEY_ID=[SECRET]\nexport AWS_SECRET_ACCESS_KEY=[SECRET]\n"
+    assert found[1][0] == "" and found[2][1] == f"[SECRET] {BARE_KEY}="
+
+
 def test_odd_documents(spark):
     assert find_secrets(documents(spark)).count() == 0
     assert find_secrets(no_documents(spark)).count() == 0

@@ -40,7 +40,7 @@ KINDS = (
          "secret", value_group=2, min_value=6),
     Kind("access", r"AKIA[A-Z0-9]{16,}", "identifier"),
     Kind("hex", r"[0-9a-f]{24,}", "secret"),
-    Kind("bare_key", r"(?<![A-Za-z0-9+/=])(?![0-9a-f]{40})[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    Kind("bare_key", r"(?<![A-Za-z0-9+/])(?![0-9a-f]{40})[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
          "secret", ("identifier",)),
     Kind("account", r"""(?i:user_?name|user_?id|login|account_?id|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
          "identifier", ("secret",)),
