@@ -32,13 +32,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; of rows that repeat
-    this id, one."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped")).distinct()
-    kept = docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Ids may be missing or reused: rows are told apart by id and text, missing ids come last, and of
+    rows that repeat both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
+    keyed = docs.withColumn("__row", row)
+    groups = near_duplicate_groups(keyed, id_column="__row")
+    dropped = groups.where("__row <> component_id").select(F.col("__row").alias("__dropped")).distinct()
+    kept = keyed.join(dropped, F.col("__row") == F.col("__dropped"), "left_anti")
+    repeated = groups.groupBy("__row").count().where("count > 1").limit(1).count()
+    return _as_before(docs, kept.dropDuplicates(["__row"]) if repeated else kept)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
