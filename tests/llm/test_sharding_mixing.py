@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import documents, no_documents
+from weft.llm import mixing
 from weft.llm.common import staged
 from weft.llm.mixing import mix_sources, mixture_plan, sampling_rows, source_targets
 from weft.llm.sharding import assign_shards, shard_ends
@@ -77,3 +80,26 @@ def test_taken_words_meet_the_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, mixed))
     empty = sampling_rows(no_documents(spark), "doc_id")
     assert mix_sources(empty, mixture_plan(empty)).count() == 0
+
+
+def test_few_rows_are_sorted_where_weights_are_low(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SORTED_ROWS", 20)
+    sorted_rows = []
+    narrowed = mixing._narrowed
+    monkeypatch.setattr(mixing, "_narrowed", lambda rows, cut: sorted_rows.append(narrowed(rows, cut)) or sorted_rows[-1])
+    # Made-up documents of digits; those of the last source have no id, so their keys are equal.
+    docs = spark.range(3000).select(F.when(F.col("id") % 3 < 2, F.col("id")).alias("doc_id"), F.concat_ws(" ", "id", F.lit("12 34")).alias("text"),
+                                    F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
+    rows = staged(sampling_rows(docs, "doc_id"), "mix-test")
+    plan = {r["plan_source"]: r for r in mixture_plan(rows, weights=(5, 3, 2)).collect()}
+    assert sorted_rows[0].count() == 3 and sorted_rows[0].agg(F.max("n_rows")).first()[0] <= 20
+    drawn = defaultdict(list)
+    for r in rows.collect():
+        drawn[r["__source"]].append((r["__key"], r["__tie"], r["__size"]))
+    for source, p in plan.items():
+        left = round(p["target"]) - p["epochs"] * p["source_size"]
+        for key, tie, size in sorted(drawn[source]):
+            if size >= left:
+                break
+            left -= size
+        assert (p["cut_key"], p["cut_tie"], p["cut_words"]) == (key, tie, left)

@@ -7,7 +7,8 @@ gets an exponential key divided by its quality weight, and documents are taken i
 their words fill the remaining budget. The last document is taken in part, so targets are met.
 
 Only the cut matters, not the whole order. Word counts are summed per source and key range, which
-finds the range holding the cut; only the rows of that range are sorted. A source with a third of
+finds the range holding the cut. Low weights crowd the last range, so a range with many rows is split
+again between the keys found in it; only the few rows left at the end are sorted. A source with a third of
 all rows therefore never meets in one task, and the plan of a mix is one row per source.
 """
 
@@ -21,6 +22,7 @@ from weft.llm.common import staged, unit_hash
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_RANGES = 1024
+SORTED_ROWS = 1000
 _UP_TO_HERE = (Window.unboundedPreceding, 0)
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -68,25 +70,56 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], most_repeats:
     return levels.select("__source", "source_size", target.alias("target"))
 
 
+def _sums(rows: DataFrame, span: Column) -> DataFrame:
+    """Per source and ``span``: words, rows, and the lowest and highest key and tie."""
+    tie = F.col("__tie").cast("double")
+    return rows.groupBy("__source", span.alias("span")).agg(
+        F.sum("__size").alias("words"), F.count("*").alias("n_rows"), F.min("__key").alias("low_key"),
+        F.max("__key").alias("high_key"), F.min(tie).alias("low_tie"), F.max(tie).alias("high_tie"))
+
+
+def _holding_cut(ranges: DataFrame, budgets: DataFrame) -> DataFrame:
+    """For each source ``s`` of ``budgets``, the range in which its words reach ``left``; ``left``
+    becomes what this range must supply."""
+    in_order = Window.partitionBy("__source").orderBy("span").rowsBetween(*_UP_TO_HERE)
+    found = (ranges.withColumn("end", F.sum("words").over(in_order))
+             .join(budgets, F.col("__source").eqNullSafe(F.col("s")))
+             .where("end >= left and end - words < left"))
+    return staged(found.select("s", (F.col("left") - F.col("end") + F.col("words")).alias("left"), "n_rows",
+                               "low_key", "high_key", "low_tie", "high_tie"), "mix-cut")
+
+
+def _inside(rows: DataFrame, cut_range: DataFrame) -> DataFrame:
+    return rows.join(cut_range, F.col("__source").eqNullSafe(F.col("s")) & F.col("__key").between(F.col("low_key"), F.col("high_key"))
+                     & F.col("__tie").cast("double").between(F.col("low_tie"), F.col("high_tie")))
+
+
+def _narrowed(rows: DataFrame, cut_range: DataFrame) -> DataFrame:
+    """``cut_range`` split until no source has more than ``SORTED_ROWS`` rows in it, other than
+    repeated ones. Rows with one key are split by their ties."""
+    place = lambda column, low, high: F.try_divide(column - F.col(low), F.col(high) - F.col(low))
+    part = F.coalesce(place(F.col("__key"), "low_key", "high_key"),
+                      place(F.col("__tie").cast("double"), "low_tie", "high_tie"), F.lit(0.0))
+    large = (F.col("n_rows") > SORTED_ROWS) & ((F.col("low_key") < F.col("high_key")) | (F.col("low_tie") < F.col("high_tie")))
+    while cut_range.where(large).limit(1).count():
+        inside = _inside(rows, cut_range).select(*rows.columns, F.floor(part * KEY_RANGES).alias("part"))
+        cut_range = _holding_cut(_sums(inside, F.col("part")), cut_range.select("s", "left"))
+    return cut_range
+
+
 def mixture_plan(rows: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
     """One row per source: its size and target in words, how many complete ``epochs`` it gives,
     and the document (``cut_key``, ``cut_tie``) at which the partial epoch ends with ``cut_words``
     of that document. ``rows`` comes from ``sampling_rows`` and is read several times."""
     span = F.floor((1 - F.exp(-F.col("__key"))) * KEY_RANGES)
-    ranges = staged(rows.groupBy("__source", span.alias("span")).agg(F.sum("__size").alias("words")), "mix-ranges")
+    ranges = staged(_sums(rows, span), "mix-ranges")
     targets = source_targets(ranges.groupBy("__source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
     whole = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(whole / F.greatest("source_size", F.lit(1)))).otherwise(0)
     targets = staged(targets.withColumn("epochs", epochs.cast("long"))
                      .withColumn("budget", whole - F.col("epochs") * F.col("source_size")), "mix-targets")
-    in_order = Window.partitionBy("__source").orderBy("span").rowsBetween(*_UP_TO_HERE)
-    cut_range = (ranges.withColumn("end", F.sum("words").over(in_order))
-                 .join(targets.where("budget > 0").select(F.col("__source").alias("s"), "budget"),
-                       F.col("__source").eqNullSafe(F.col("s")))
-                 .where("end >= budget and end - words < budget")
-                 .select("s", F.col("span").alias("cut_span"), (F.col("budget") - F.col("end") + F.col("words")).alias("left")))
-    near = (rows.join(cut_range, F.col("__source").eqNullSafe(F.col("s")) & (span == F.col("cut_span")))
-            .groupBy("s", "left", "__key", "__tie").agg(F.sum("__size").alias("words"), F.count("*").alias("copies")))
+    cut_range = _narrowed(rows, _holding_cut(ranges, targets.where("budget > 0").select(F.col("__source").alias("s"), F.col("budget").alias("left"))))
+    near = _inside(rows, cut_range).groupBy("s", "left", "__key", "__tie").agg(F.sum("__size").alias("words"), F.count("*").alias("copies"))
     by_key = Window.partitionBy("s").orderBy("__key", "__tie").rowsBetween(*_UP_TO_HERE)
     cut = (near.withColumn("end", F.sum("words").over(by_key))
            .where("end >= left and end - words < left")
