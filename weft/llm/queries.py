@@ -12,6 +12,7 @@ from weft.jobs.common import read_keyed
 from weft.llm.common import fold_of, staged
 from weft.llm.embedding_dedup import near_duplicate_vectors
 from weft.llm.exact_topk import exact_top_k, quantised
+from weft.llm.hamming_search import nearest_neighbours
 from weft.llm.language_id import identify_language, train_language_model
 from weft.llm.mixing import mix_sources, mixture_plan, sampling_rows
 from weft.llm.packing import pack_documents
@@ -91,3 +92,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector at a cosine of at least 0.95."""
     return near_duplicate_vectors(read_keyed(spark, data_dir, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product that a search by
+    binary codes finds."""
+    return nearest_neighbours(read_keyed(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
