@@ -7,9 +7,8 @@ node to its ancestor ``LEVELS`` levels up, with the siblings met on the way. To
 recursive query climbs from every leaf to the root: each round joins one stored link, appends its
 siblings to the proof and folds them into the hash of the row as it is now.
 
-All leaves of a group end in the same few nodes. Links near the top are therefore stored once for
-every block of leaves below them, so that no more than ``RUN ** (2 * LEVELS)`` leaves ever meet at
-one join key.
+All leaves of a group end in the same few nodes. Links above the first are therefore stored once for
+every block of ``NODES`` leaves below them, so that no more leaves than that ever meet at one join key.
 """
 
 from __future__ import annotations
@@ -23,9 +22,8 @@ from pyspark.sql.window import Window
 from weft.llm.common import staged
 
 RUN = 3
-LEVELS = 3
+LEVELS = 4
 NODES = RUN ** LEVELS
-BLOCK = NODES ** 2
 
 
 def row_hash(*columns: Column | str) -> Column:
@@ -63,9 +61,9 @@ def _siblings(hashes: Column, node: Column) -> Column:
 
 
 def _stored_links(nodes: DataFrame, height: int) -> tuple[DataFrame, DataFrame]:
-    """From ``group, place, places, hash``: the links ``LEVELS`` levels up with their siblings, and
-    the nodes that they lead to. Groups stop at the level where one node is left."""
-    gathered = nodes.groupBy("group", F.floor(F.col("place") / NODES).alias("parent"), "places").agg(
+    """From ``group, leaves, place, places, hash``: the links ``LEVELS`` levels up with their siblings,
+    and the nodes that they lead to. Groups stop at the level where one node is left."""
+    gathered = nodes.groupBy("group", "leaves", "places", F.floor(F.col("place") / NODES).alias("parent")).agg(
         F.sort_array(F.collect_list(F.struct("place", "hash")))["hash"].alias("level0"))
     for level in range(LEVELS):
         below = F.col(f"level{level}")
@@ -75,101 +73,112 @@ def _stored_links(nodes: DataFrame, height: int) -> tuple[DataFrame, DataFrame]:
     steps = F.array(*[F.when(F.col("places") > RUN ** level, _siblings(F.col(f"level{level}"), F.floor(node / RUN ** level).cast("int")))
                       for level in range(LEVELS)])
     links = gathered.select("*", F.posexplode("level0").alias("node", "hash")).select(
-        "group", F.lit(height).alias("height"), (F.col("parent") * NODES + node).alias("place"),
-        F.filter(steps, lambda s: s.isNotNull()).alias("steps"))
+        "group", "leaves", F.lit(height).alias("height"), (F.col("parent") * NODES + node).alias("place"),
+        F.filter(steps, lambda s: s.isNotNull()).alias("steps"), (F.col("places") <= NODES).alias("last"))
     top = F.coalesce(*[F.col(f"level{level}")[0] for level in range(LEVELS, -1, -1)])
-    return links, gathered.select("group", F.col("parent").alias("place"),
+    return links, gathered.select("group", "leaves", F.col("parent").alias("place"),
                                   F.ceil(F.col("places") / NODES).alias("places"), top.alias("hash"))
 
 
 def tree(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The links of every height, and the top of every group: ``group, hash, height``."""
-    links, tops, height = [], [], 0
+    """The links of every height, and the top of every group: ``group, leaves, hash``."""
+    links, tops = [], []
     while True:
-        tops.append(nodes.where("places = 1").select("group", "hash", F.lit(height).alias("height")))
+        tops.append(nodes.where("places = 1").select("group", "leaves", "hash"))
         nodes = nodes.where("places > 1")
         if not nodes.limit(1).count():
-            return links, reduce(DataFrame.unionByName, tops)
-        found, nodes = _stored_links(nodes, height)
+            return links, staged(reduce(DataFrame.unionByName, tops), "tree-tops")
+        found, nodes = _stored_links(nodes, len(links))
         links.append(found)
-        height += 1
 
 
-def build_manifest(rows: DataFrame, group: Column, *order: str, leaf: str = "leaf") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The manifest of ``rows``, which carry their hash as ``leaf``: the rows with their ``group`` key
-    and ``place`` in it, the links to climb by, and each group's ``subroot`` and the ``root``.
+def _ways(subroots: DataFrame) -> tuple[DataFrame, str | None]:
+    """Each group's steps from its subroot to the root, as ``name, way``, and the root."""
+    over = staged(numbered(subroots.select(F.lit("").alias("group"), F.col("group").alias("name"), "hash"), "group", "name"),
+                  "subroot-places")
+    links, top = tree(over.select("group", "place", "places", "hash", F.col("places").alias("leaves")))
+    ways = over.select("name", "place", F.array().cast("array<struct<before:binary,after:binary>>").alias("way"))
+    for height, link in enumerate(links):
+        ways = ways.join(link.select(F.col("place").alias("node"), "steps"),
+                         F.floor(F.col("place") / NODES ** height) == F.col("node")).select(
+            "name", "place", F.concat("way", "steps").alias("way"))
+    root = top.select("hash").first()
+    return staged(ways.select("name", "way"), "ways-to-root"), root["hash"] if root else None
+
+
+def build_manifest(rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The manifest of ``rows``, which carry the name of their ``group`` and their ``leaf`` hash: the rows with their
+    ``place`` in the group, the links to climb by, and each group's ``subroot`` and the ``root``.
 
     Rows of a group stand in the given order, missing values first; rows with equal values there are
     ordered by leaf. Groups are ordered by name, a missing name first. An empty table has no root.
     """
-    key = F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit("-"))
-    leaves = staged(numbered(rows.withColumn("group", key), "group", *order, leaf), "leaves")
-    links, tops = tree(leaves.select("group", "place", "places", F.col(leaf).alias("hash")))
-    sizes = leaves.where("place = 0").select("group", F.ceil(F.col("places") / BLOCK).alias("blocks"))
-    tops = staged(tops.join(sizes, "group"), "subroots")
-
-    # The same for the subroots, and each group's whole way from its subroot to the root.
-    over = staged(numbered(tops.select(F.lit("").alias("all"), F.col("group").alias("name"), F.col("hash")), "all", "name")
-                  .withColumnRenamed("all", "group"), "subroot-places")
-    upper, root = tree(over.select("group", "place", "places", "hash"))
-    ways = over.select("name", "place", F.array().cast("array<struct<before:binary,after:binary>>").alias("way"))
-    for height, step in enumerate(upper):
-        at = F.floor(F.col("place") / NODES ** height)
-        ways = ways.join(step.select(F.col("place").alias("node"), "steps"), at == F.col("node")).select(
-            "name", "place", F.concat("way", "steps").alias("way"))
-    whole = root.select("hash").first()
-    subroots = staged(tops.join(ways.withColumnRenamed("name", "group"), "group")
-                      .withColumn("root", F.lit(whole["hash"] if whole else None).cast("string")), "subroots-with-ways")
-
-    each_block = lambda first, end: F.explode(F.sequence(first, end - 1))
-    spread = []
-    for height, step in enumerate(links):
-        if height >= 2:
-            below = NODES ** (height - 2)
-            blocks = each_block(F.col("place") * below, F.least((F.col("place") + 1) * below, F.col("blocks")))
-            step = step.join(sizes, "group").select("group", "height", blocks.alias("place"), "steps")
-        spread.append(step.withColumn("last", F.lit(False)))
-    spread.append(subroots.select("group", "height", each_block(F.lit(0).cast("long"), F.col("blocks")).alias("place"),
-                                  F.col("way").alias("steps"), F.lit(True).alias("last")))
-    stored = staged(reduce(DataFrame.unionByName, spread), "links")
-    return leaves, stored, subroots.select("group", F.col("hash").alias("subroot"), "root")
-
-
-CLIMB = """
+    named = rows.withColumn("group", F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit("-")))
+    leaves = staged(numbered(named, "group", *order, "leaf"), "leaves")
+    steps, subroots = tree(leaves.select("group", "place", "places", F.col("leaf").alias("hash"), F.col("places").alias("leaves")))
+    ways, root = _ways(subroots)
+
+    alone = subroots.where("leaves = 1").select(
+        "group", "leaves", F.lit(0).alias("height"), F.lit(0).cast("long").alias("place"),
+        F.array().cast("array<struct<before:binary,after:binary>>").alias("steps"), F.lit(True).alias("last"))
+    links = [alone]
+    for height, link in enumerate(steps):
+        if height:
+            below = NODES ** (height - 1)
+            end = F.least((F.col("place") + 1) * below, F.ceil(F.col("leaves") / NODES))
+            link = link.withColumn("place", F.explode(F.sequence(F.col("place") * below, end - 1)))
+        links.append(link)
+    stored = reduce(DataFrame.unionByName, links).drop("leaves")
+    # The last link of a group goes on to the root.
+    whole = stored.where("last").join(ways, F.col("group") == F.col("name")).select(
+        "group", "height", "place", F.concat("steps", "way").alias("steps"), "last")
+    return leaves, staged(stored.where("not last").unionByName(whole), "links"), subroots.select(
+        "group", F.col("hash").alias("subroot"), F.lit(root).cast("string").alias("root"))
+
+
+FOLDED = """
+  aggregate(l.steps, {hash}, (h, s) -> unhex(sha2(concat(lower(hex(s.before)), lower(hex(h)), lower(hex(s.after))), 256))) AS folded,
+  concat({proof}, aggregate(l.steps, X'', (p, s) -> concat(p, s.before, s.after))) AS proof, l.last
+"""
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT id, `group`, place, 0 AS height, hash AS folded, X'' AS proof, false AS arrived FROM {leaves}
+  SELECT c.id, c.`group`, c.place DIV {NODES} AS block, 1 AS height, {FOLDED.format(hash="c.hash", proof="X''")}
+  FROM {{leaves}} c JOIN {{links}} l ON l.`group` = c.`group` AND l.place = c.place
+  WHERE l.height = 0
   UNION ALL
-  SELECT c.id, c.`group`, c.place, c.height + 1,
-         aggregate(l.steps, c.folded, (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256)),
-         concat(c.proof, aggregate(l.steps, X'', (p, s) -> concat(p, s.before, s.after))),
-         l.last
-  FROM climb c JOIN {links} l
-    ON l.`group` = c.`group` AND l.height = c.height
-   AND l.place = c.place DIV CASE c.height WHEN 0 THEN 1 WHEN 1 THEN {nodes} ELSE {block} END
+  SELECT c.id, c.`group`, c.block, c.height + 1, {FOLDED.format(hash="c.folded", proof="c.proof")}
+  FROM climb c JOIN {{links}} l ON l.`group` = c.`group` AND l.place = c.block AND l.height = c.height
+  WHERE l.height > 0 AND NOT c.last
 )
-SELECT id, `group`, folded, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE arrived
+SELECT id, `group`, lower(hex(folded)) AS folded, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE last
 """
 
 
 def climb_to_root(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """For each of ``leaves`` (``id, group, place`` and the ``hash`` of the row as it is now):
+    """For each of ``leaves`` (``id, group, place`` and the binary ``hash`` of the row as it is now):
     ``folded``, the root that this hash leads to with the stored siblings, and ``proof_sha256``, a
     digest of those siblings from the leaf up."""
     session = leaves.sparkSession
     before = session.conf.get("spark.sql.cteRecursionRowLimit")
-    session.conf.set("spark.sql.cteRecursionRowLimit", "-1")  # as many rows as there are leaves, each round
+    session.conf.set("spark.sql.cteRecursionRowLimit", "-1")  # every round has a row for each leaf
     try:
-        return staged(session.sql(CLIMB, leaves=leaves, links=links, nodes=NODES, block=BLOCK), "climbed")
+        return staged(session.sql(CLIMB, leaves=leaves, links=links), "climbed")
     finally:
         session.conf.set("spark.sql.cteRecursionRowLimit", before)
 
 
-def verify_rows(rows: DataFrame, group: Column, *order: str, leaf: str = "leaf", now: str = "now") -> DataFrame:
-    """Make the manifest of ``rows`` from their ``leaf`` hashes and check the hashes in ``now`` against it:
-    the ``rows`` with ``subroot, root, proof_sha256, folded_root`` and ``verified``."""
-    leaves, links, subroots = build_manifest(rows.select(F.struct("*").alias("id"), *order, leaf, now, group.alias("own_group")),
-                                             F.col("own_group"), *order, leaf=leaf)
-    climbed = climb_to_root(leaves.select("id", "group", "place", F.col(now).alias("hash")), links)
+def verify_rows(rows: DataFrame, group: Column | str, id_column: str, leaf: Column, now: Column) -> DataFrame:
+    """Make the manifest of ``rows`` from their ``leaf`` hashes and check the hashes ``now`` against it:
+    ``id, leaf, subroot, root, proof_sha256, folded_root, verified`` for every row.
+
+    Rows stand in the order of their ids within their ``group``. Ids, groups and other values may be missing
+    or repeat, an empty table gives an empty result, and further columns are not read.
+    """
+    hashed = staged(rows.select(F.col(id_column).alias("own_id"), (F.col(group) if isinstance(group, str) else group).alias("group"),
+                                leaf.alias("leaf"), F.unhex(now).alias("now")), "row-hashes")
+    leaves, links, subroots = build_manifest(hashed, "own_id")
+    climbed = climb_to_root(leaves.select(F.struct("own_id", F.unhex("leaf").alias("leaf")).alias("id"), "group", "place",
+                                          F.col("now").alias("hash")), links)
     return climbed.join(subroots, "group").select(
-        "id.*", "subroot", "root", "proof_sha256", F.col("folded").alias("folded_root"),
-        (F.col("folded") == F.col("root")).alias("verified"))
+        F.col("id.own_id").alias(id_column), F.lower(F.hex("id.leaf")).alias("leaf"), "subroot", "root", "proof_sha256",
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
