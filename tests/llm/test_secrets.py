@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from tests.llm.rows import SCHEMA, documents, no_documents
@@ -14,9 +15,9 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 
 
 def _spans(spark, texts):
-    docs = spark.createDataFrame([(i, t, None, None, 0, None, None, None) for i, t in enumerate(texts)], SCHEMA).drop("spans")
-    found = join_secrets(docs.withColumn("__text_digest", text_digest()), find_secrets(docs))
-    rows = found.select("doc_id", span_list("spans").alias("s"), redacted(found["text"], found["spans"]).alias("t")).collect()
+    docs = spark.createDataFrame([(i, t, None, None, 0, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = join_secrets(docs.withColumn("__text_digest", text_digest()), find_secrets(docs), spans_column="__found")
+    rows = found.select("doc_id", span_list("__found").alias("s"), redacted(found["text"], found["__found"]).alias("t")).collect()
     return {r["doc_id"]: (r["s"] or "", r["t"]) for r in rows}
 
 
@@ -49,6 +50,19 @@ def test_key_assigned_without_a_space(spark):
     assert found[1][0] == "" and found[2][1] == f"[SECRET] {BARE_KEY}="
 
 
+def test_masks_in_a_long_text(spark):
+    rng = random.Random(6)
+    words = ["é" * rng.randint(0, 300), "token=abcdef", "🙂", "x" * 256, "password: token: abcdefgh", ACCESS]
+    texts = [" ".join(rng.choice(words) for _ in range(n)) for n in (1, 5, 60, 60_000)]
+    for i, (spans, masked) in _spans(spark, texts).items():
+        want, at = [], 0
+        for start, end in sorted(tuple(map(int, s.split(":")[1:])) for s in spans.split(",") if s):
+            if start >= at:
+                want += [texts[i][at:start], "[SECRET]"]
+            at = max(at, end)
+        assert masked == "".join(want) + texts[i][at:]
+
+
 def test_odd_documents(spark):
     assert find_secrets(documents(spark)).count() == 0
     assert find_secrets(no_documents(spark)).count() == 0

@@ -42,7 +42,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_keyed(spark, data_dir, "documents").select("doc_id", "text")
     names = [k.name for k in KINDS]
     base = [names.index(name) for name in BASE_KINDS]
-    spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint,reached:bigint>>"))
     keys = docs.select("doc_id", text_digest().alias("__text_digest"))
     found = join_secrets(keys, find_secrets(docs)).select("doc_id", spans.alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")

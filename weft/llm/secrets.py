@@ -47,6 +47,7 @@ KINDS = (
     Kind("endpoint", r"[a-z]{2,12}://[A-Za-z0-9_.:@-]{4,}(?:/[A-Za-z0-9_./-]*)?", "endpoint",
          ("identifier", "secret")),
 )
+PIECE = 256
 BASE_KINDS = tuple(k.name for k in KINDS if not k.needs)
 
 
@@ -104,16 +105,18 @@ def _linked(candidates: DataFrame, scope: int) -> DataFrame:
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  scope: int = 300) -> DataFrame:
     """Secrets of the documents that have any: ``__id, __digest`` (the document's id and a hash
-    of its text) and ``spans``, an array of ``(start, kind, end)`` ordered by start, then kind
-    (an index into ``KINDS``).
+    of its text) and ``spans``, an array of ``(start, kind, end, reached)`` ordered by start, then kind
+    (an index into ``KINDS``). ``reached`` is the greatest end of the spans before, 0 for the first.
 
     Null and empty texts have no secrets. Rows repeated with the same id and text share one
     result row; an empty table gives an empty result. Other columns are not read.
     """
     candidates = staged(_candidates(docs, id_column, text_column), "secret-candidates")
     strong = candidates.where(F.col("kind").isin([i for i, k in enumerate(KINDS) if not k.needs]))
-    return (strong.unionByName(_linked(candidates, scope)).groupBy("__id", "__digest")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
+    earlier = Window.partitionBy("__id", "__digest").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(earlier), F.lit(0).cast("long"))
+    return (strong.unionByName(_linked(candidates, scope)).withColumn("reached", reached).groupBy("__id", "__digest")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "reached"))).alias("spans")))
 
 
 def text_digest(text_column: str = "text") -> Column:
@@ -122,11 +125,11 @@ def text_digest(text_column: str = "text") -> Column:
 
 
 def join_secrets(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id",
-                 digest_column: str = "__text_digest") -> DataFrame:
-    """``docs``, which carry ``text_digest`` as ``digest_column``, with the column ``spans`` of
-    ``find_secrets`` in its place; null where there are none. Texts need not be among the columns,
+                 digest_column: str = "__text_digest", spans_column: str = "spans") -> DataFrame:
+    """``docs``, which carry ``text_digest`` as ``digest_column``, with the spans of ``find_secrets``
+    as ``spans_column`` in its place; null where there are none. Texts need not be among the columns,
     and stay out of the join where they are not."""
-    return docs.join(secrets, F.col(id_column).eqNullSafe(F.col("__id")) & (F.col(digest_column) == F.col("__digest")),
+    return docs.join(secrets.withColumnRenamed("spans", spans_column), F.col(id_column).eqNullSafe(F.col("__id")) & (F.col(digest_column) == F.col("__digest")),
                      "left").drop("__id", "__digest", digest_column)
 
 
@@ -137,18 +140,27 @@ def span_list(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with every span (overlapping ones as one) replaced by ``mask``."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in ``pieces`` of ``PIECE`` characters."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+    piece = lambda at: F.coalesce(F.get(pieces, at), F.lit(""))
+    skip, rest = (start % PIECE + 1).cast("int"), (end % PIECE).cast("int")
+    return F.when(first == last, F.substring(piece(first), skip, (end - start).cast("int"))).otherwise(F.concat(
+        F.substring(piece(first), skip, F.lit(PIECE)), F.array_join(F.slice(pieces, first + 2, last - first - 1), ""),
+        F.substring(piece(last), F.lit(1), rest)))
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.struct(
-            F.when(span["start"] < state["at"], state["done"])
-            .otherwise(F.concat(state["done"], between, F.lit(mask))).alias("done"),
-            F.greatest(state["at"], span["end"]).alias("at"))
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
+    """``text`` with every span of ``find_secrets`` (overlapping ones as one) replaced by ``mask``.
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    Counting characters from the start of a long text for every span would take quadratic time, so
+    the text is first cut into short pieces, and what lies between the spans is put together from those.
+    """
+    whole = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+    apart = F.filter(spans, lambda s: s["start"] >= s["reached"])
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    # A one-element array hands the pieces to the inner function ready made.
+    clear = F.transform(whole, lambda pieces: F.array_join(F.concat(
+        F.transform(apart, lambda s: _cut(pieces, s["reached"], s["start"])),
+        F.array(_cut(pieces, end, F.length(text).cast("long")))), mask))[0]
+    return F.when(F.size(spans) > 0, clear).otherwise(text)
