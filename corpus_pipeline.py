@@ -25,7 +25,11 @@ def _as_before(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the quality classifier rejects."""
+    """Remove the documents that the quality classifier rejects.
+
+    Null and empty texts are scored like any other. Rows stay or go by their text alone, so repeated
+    rows share their fate.
+    """
     rules = train_quality_rules(docs, read_keyed(spark, sf_dir, "labels"), fold_of("doc_id", 5) != 0)
     kept = score_quality(docs, rules, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc"))
     return kept.where("predicted = 1").select("__doc.*")
@@ -47,14 +51,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask."""
-    found = join_secrets(docs.withColumn("__text_digest", text_digest()), find_secrets(docs))
-    text = redacted(F.col("text"), F.col("spans"))
-    return _as_before(docs, _with_text(found, F.col("spans").isNotNull(), text))
+    """Replace secrets in the texts by a mask.
+
+    Every row stays. Null and empty texts, and texts without a secret, are left as they are.
+    """
+    found = join_secrets(docs.withColumn("__text_digest", text_digest()), find_secrets(docs), spans_column="__spans")
+    text = redacted(F.col("text"), F.col("__spans"))
+    return _as_before(docs, _with_text(found, F.col("__spans").isNotNull(), text))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that sources have the shares of the mix."""
+    """Repeat, keep or leave out documents so that sources have the shares of the mix.
+
+    A missing source is a source of its own. Texts without words, null ones included, are kept once per
+    complete epoch of their source, and repeated rows are taken alike.
+    """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc")
     plan = mixture_plan(staged(sampling_rows(docs), "mix-rows"))
     mixed = mix_sources(sampling_rows(docs, whole), plan)
@@ -65,7 +76,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into token sequences."""
+    """Pack the documents into token sequences; a null or empty text is one end mark."""
     return pack_documents(docs, vocabulary_path())
 
 
