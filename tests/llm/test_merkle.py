@@ -51,11 +51,10 @@ def expected(rows: list[tuple], changed) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("levels", [1, 4])
+@pytest.mark.parametrize("levels", [1, 6])
 def test_manifest_equals_a_plain_tree(spark, monkeypatch, levels):
     monkeypatch.setattr(merkle, "LEVELS", levels)
     monkeypatch.setattr(merkle, "NODES", 3 ** levels)
-    monkeypatch.setattr(merkle, "CLIMB", merkle.CLIMB.replace("DIV 81", f"DIV {3 ** levels}"))
     rows = [(i, "big", f"text {i}\n") for i in range(100)] + [(i, f"s{i % 12}", "é" * (i % 5)) for i in range(100, 130)]
     rows += [(200, None, None), (201, "", ""), (None, "s1", "x"), (None, "s1", "y"), (7, "s2", "same"), (7, "s2", "same")]
     frame = spark.createDataFrame([(*r, "clash", "clash") for r in rows], SCHEMA)

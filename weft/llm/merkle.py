@@ -7,8 +7,10 @@ node to its ancestor ``LEVELS`` levels up, with the siblings met on the way. To
 recursive query climbs from every leaf to the root: each round joins one stored link, appends its
 siblings to the proof and folds them into the hash of the row as it is now.
 
-All leaves of a group end in the same few nodes. Links above the first are therefore stored once for
-every block of ``NODES`` leaves below them, so that no more leaves than that ever meet at one join key.
+A leaf's first link is kept beside it. The others are few, one for ``NODES`` leaves, so that Spark
+can send them to the leaves, which then stay where they are. Where they are too many for that, no
+join key meets more than ``NODES`` leaves, though all leaves of a group end in the same few nodes:
+links high up are stored once for every block of leaves below them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.window import Window
 from weft.llm.common import staged
 
 RUN = 3
-LEVELS = 4
+LEVELS = 6
 NODES = RUN ** LEVELS
 
 
@@ -60,35 +62,40 @@ def _siblings(hashes: Column, node: Column) -> Column:
     return F.struct(text(first, node - first).alias("before"), text(node + 1, first + RUN - node - 1).alias("after"))
 
 
-def _stored_links(nodes: DataFrame, height: int) -> tuple[DataFrame, DataFrame]:
+def _stored_links(nodes: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
     """From ``group, leaves, place, places, hash``: the links ``LEVELS`` levels up with their siblings,
     and the nodes that they lead to. Groups stop at the level where one node is left."""
     gathered = nodes.groupBy("group", "leaves", "places", F.floor(F.col("place") / NODES).alias("parent")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "hash")))["hash"].alias("level0"))
+        F.sort_array(F.collect_list(F.struct("place", "hash", *carried))).alias("nodes"))
+    gathered = gathered.withColumn("level0", F.col("nodes.hash"))
     for level in range(LEVELS):
         below = F.col(f"level{level}")
         gathered = gathered.withColumn(f"level{level + 1}", F.when(F.col("places") > RUN ** level, _parents(below)))
     gathered = staged(gathered, "tree-levels")
-    node = F.col("node")
-    steps = F.array(*[F.when(F.col("places") > RUN ** level, _siblings(F.col(f"level{level}"), F.floor(node / RUN ** level).cast("int")))
-                      for level in range(LEVELS)])
-    links = gathered.select("*", F.posexplode("level0").alias("node", "hash")).select(
-        "group", "leaves", F.lit(height).alias("height"), (F.col("parent") * NODES + node).alias("place"),
-        F.filter(steps, lambda s: s.isNotNull()).alias("steps"), (F.col("places") <= NODES).alias("last"))
+
+    def link(node: Column, number: Column) -> Column:
+        steps = [F.when(F.col("places") > RUN ** level, _siblings(F.col(f"level{level}"), F.floor(number / RUN ** level).cast("int")))
+                 for level in range(LEVELS)]
+        return F.struct(*[node[c].alias(c) for c in ("place", *carried)],
+                        F.filter(F.array(*steps), lambda s: s.isNotNull()).alias("steps"))
+
+    links = gathered.select("group", "leaves", (F.col("places") <= NODES).alias("last"), F.inline(F.transform("nodes", link)))
     top = F.coalesce(*[F.col(f"level{level}")[0] for level in range(LEVELS, -1, -1)])
     return links, gathered.select("group", "leaves", F.col("parent").alias("place"),
                                   F.ceil(F.col("places") / NODES).alias("places"), top.alias("hash"))
 
 
-def tree(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The links of every height, and the top of every group: ``group, leaves, hash``."""
-    links, tops = [], []
+def tree(nodes: DataFrame, *carried: str) -> tuple[list[DataFrame], DataFrame]:
+    """The links of every height, those of the leaves with their ``carried`` columns, and the top of
+    every group: ``group, leaves, hash``."""
+    first, nodes = _stored_links(nodes, *carried)
+    links, tops = [first], []
     while True:
         tops.append(nodes.where("places = 1").select("group", "leaves", "hash"))
         nodes = nodes.where("places > 1")
         if not nodes.limit(1).count():
             return links, staged(reduce(DataFrame.unionByName, tops), "tree-tops")
-        found, nodes = _stored_links(nodes, len(links))
+        found, nodes = _stored_links(nodes)
         links.append(found)
 
 
@@ -96,73 +103,70 @@ def _ways(subroots: DataFrame) -> tuple[DataFrame, str | None]:
     """Each group's steps from its subroot to the root, as ``name, way``, and the root."""
     over = staged(numbered(subroots.select(F.lit("").alias("group"), F.col("group").alias("name"), "hash"), "group", "name"),
                   "subroot-places")
-    links, top = tree(over.select("group", "place", "places", "hash", F.col("places").alias("leaves")))
-    ways = over.select("name", "place", F.array().cast("array<struct<before:binary,after:binary>>").alias("way"))
-    for height, link in enumerate(links):
-        ways = ways.join(link.select(F.col("place").alias("node"), "steps"),
+    (ways, *links), top = tree(over.select("group", "place", "places", "hash", "name", F.col("places").alias("leaves")), "name")
+    for height, link in enumerate(links, 1):
+        ways = ways.join(link.select(F.col("place").alias("node"), F.col("steps").alias("more")),
                          F.floor(F.col("place") / NODES ** height) == F.col("node")).select(
-            "name", "place", F.concat("way", "steps").alias("way"))
+            "name", "place", F.concat("steps", "more").alias("steps"))
     root = top.select("hash").first()
-    return staged(ways.select("name", "way"), "ways-to-root"), root["hash"] if root else None
+    return staged(ways.select("name", F.col("steps").alias("way")), "ways-to-root"), root["hash"] if root else None
+
 
+def _to_root(links: DataFrame, ways: DataFrame) -> DataFrame:
+    """``links``, of which the last ones of their groups go on to the root."""
+    whole = links.where("last").join(ways, F.col("group") == F.col("name")).withColumn("steps", F.concat("steps", "way"))
+    return links.where("not last").unionByName(whole.select(*links.columns))
 
-def build_manifest(rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The manifest of ``rows``, which carry the name of their ``group`` and their ``leaf`` hash: the rows with their
-    ``place`` in the group, the links to climb by, and each group's ``subroot`` and the ``root``.
+
+def build_manifest(rows: DataFrame, *order: str, carried: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The manifest of ``rows``, which carry the name of their ``group`` and their ``leaf`` hash: their ``place`` in
+    the group and first link beside the ``carried`` columns, all further links, and each group's ``subroot``
+    with the ``root``.
 
     Rows of a group stand in the given order, missing values first; rows with equal values there are
     ordered by leaf. Groups are ordered by name, a missing name first. An empty table has no root.
     """
     named = rows.withColumn("group", F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit("-")))
-    leaves = staged(numbered(named, "group", *order, "leaf"), "leaves")
-    steps, subroots = tree(leaves.select("group", "place", "places", F.col("leaf").alias("hash"), F.col("places").alias("leaves")))
+    placed = numbered(named, "group", *order, "leaf").withColumn("hash", F.col("leaf")).withColumn("leaves", F.col("places"))
+    (first, *steps), subroots = tree(placed, *carried)
     ways, root = _ways(subroots)
-
-    alone = subroots.where("leaves = 1").select(
-        "group", "leaves", F.lit(0).alias("height"), F.lit(0).cast("long").alias("place"),
-        F.array().cast("array<struct<before:binary,after:binary>>").alias("steps"), F.lit(True).alias("last"))
-    links = [alone]
-    for height, link in enumerate(steps):
-        if height:
-            below = NODES ** (height - 1)
-            end = F.least((F.col("place") + 1) * below, F.ceil(F.col("leaves") / NODES))
-            link = link.withColumn("place", F.explode(F.sequence(F.col("place") * below, end - 1)))
-        links.append(link)
-    stored = reduce(DataFrame.unionByName, links).drop("leaves")
-    # The last link of a group goes on to the root.
-    whole = stored.where("last").join(ways, F.col("group") == F.col("name")).select(
-        "group", "height", "place", F.concat("steps", "way").alias("steps"), "last")
-    return leaves, staged(stored.where("not last").unionByName(whole), "links"), subroots.select(
-        "group", F.col("hash").alias("subroot"), F.lit(root).cast("string").alias("root"))
+    links = [first.limit(0).select("group", F.lit(0).alias("height"), "place", "steps", "last")]
+    for height, link in enumerate(steps, 1):
+        below = NODES ** (height - 1)
+        end = F.least((F.col("place") + 1) * below, F.ceil(F.col("leaves") / NODES))
+        blocks = F.explode(F.sequence(F.col("place") * below, end - 1))
+        links.append(link.select("group", F.lit(height).alias("height"), blocks.alias("place"), "steps", "last"))
+    return (staged(_to_root(first.drop("leaves"), ways), "leaf-links"),
+            staged(_to_root(reduce(DataFrame.unionByName, links), ways), "links"),
+            subroots.select("group", F.col("hash").alias("subroot"), F.lit(root).cast("string").alias("root")))
 
 
 FOLDED = """
-  aggregate(l.steps, {hash}, (h, s) -> unhex(sha2(concat(lower(hex(s.before)), lower(hex(h)), lower(hex(s.after))), 256))) AS folded,
-  concat({proof}, aggregate(l.steps, X'', (p, s) -> concat(p, s.before, s.after))) AS proof, l.last
+  aggregate({steps}, {hash}, (h, s) -> unhex(sha2(concat(lower(hex(s.before)), lower(hex(h)), lower(hex(s.after))), 256))) AS folded,
+  concat({proof}, aggregate({steps}, X'', (p, s) -> concat(p, s.before, s.after))) AS proof
 """
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT c.id, c.`group`, c.place DIV {NODES} AS block, 1 AS height, {FOLDED.format(hash="c.hash", proof="X''")}
-  FROM {{leaves}} c JOIN {{links}} l ON l.`group` = c.`group` AND l.place = c.place
-  WHERE l.height = 0
+  SELECT id, `group`, place DIV {{nodes}} AS block, 1 AS height, last, {FOLDED.format(steps="steps", hash="now", proof="X''")}
+  FROM {{leaves}}
   UNION ALL
-  SELECT c.id, c.`group`, c.block, c.height + 1, {FOLDED.format(hash="c.folded", proof="c.proof")}
+  SELECT c.id, c.`group`, c.block, c.height + 1, l.last, {FOLDED.format(steps="l.steps", hash="c.folded", proof="c.proof")}
   FROM climb c JOIN {{links}} l ON l.`group` = c.`group` AND l.place = c.block AND l.height = c.height
-  WHERE l.height > 0 AND NOT c.last
+  WHERE NOT c.last
 )
 SELECT id, `group`, lower(hex(folded)) AS folded, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE last
 """
 
 
 def climb_to_root(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """For each of ``leaves`` (``id, group, place`` and the binary ``hash`` of the row as it is now):
+    """For each of ``leaves`` (with their first link, an ``id`` and ``now``, the binary hash of the row as it is now):
     ``folded``, the root that this hash leads to with the stored siblings, and ``proof_sha256``, a
     digest of those siblings from the leaf up."""
     session = leaves.sparkSession
     before = session.conf.get("spark.sql.cteRecursionRowLimit")
     session.conf.set("spark.sql.cteRecursionRowLimit", "-1")  # every round has a row for each leaf
     try:
-        return staged(session.sql(CLIMB, leaves=leaves, links=links), "climbed")
+        return staged(session.sql(CLIMB, leaves=leaves, links=links, nodes=NODES), "climbed")
     finally:
         session.conf.set("spark.sql.cteRecursionRowLimit", before)
 
@@ -174,11 +178,11 @@ def verify_rows(rows: DataFrame, group: Column | str, id_column: str, leaf: Colu
     Rows stand in the order of their ids within their ``group``. Ids, groups and other values may be missing
     or repeat, an empty table gives an empty result, and further columns are not read.
     """
+    leaf = leaf.alias("leaf")
     hashed = staged(rows.select(F.col(id_column).alias("own_id"), (F.col(group) if isinstance(group, str) else group).alias("group"),
-                                leaf.alias("leaf"), F.unhex(now).alias("now")), "row-hashes")
-    leaves, links, subroots = build_manifest(hashed, "own_id")
-    climbed = climb_to_root(leaves.select(F.struct("own_id", F.unhex("leaf").alias("leaf")).alias("id"), "group", "place",
-                                          F.col("now").alias("hash")), links)
-    return climbed.join(subroots, "group").select(
+                                leaf, F.unhex(now).alias("now")), "row-hashes")
+    hashed = hashed.withColumn("id", F.struct("own_id", F.unhex("leaf").alias("leaf")))
+    leaves, links, subroots = build_manifest(hashed, "own_id", carried=("id", "now"))
+    return climb_to_root(leaves, links).join(subroots, "group").select(
         F.col("id.own_id").alias(id_column), F.lower(F.hex("id.leaf")).alias("leaf"), "subroot", "root", "proof_sha256",
         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
