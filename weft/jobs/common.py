@@ -84,7 +84,9 @@ def stage_parsed(classified: DataFrame, out: str, valid: str = "valid",
     )
     path = _attempt(out, "parsed")
     staged.write.mode("errorifexists").partitionBy("part").parquet(path)
-    return classified.sparkSession.read.parquet(f"{path}/part=valid").select("line_id", "file_name", *typed)
+    # Given the schema, input without a single valid line reads as no records.
+    written = classified.sparkSession.read.schema(staged.schema).parquet(path)
+    return written.where("part = 'valid'").select("line_id", "file_name", *typed)
 
 
 def merge_rows(stored: DataFrame, updates: DataFrame, key: str, out: str) -> DataFrame:

@@ -134,8 +134,9 @@ def import_weather(records: DataFrame, stored: DataFrame | None) -> DataFrame:
     return replace_rows(stored.select(*WEATHERS_COLUMNS), latest, "row_key")
 
 
-def latest_weather_rows(records: DataFrame) -> DataFrame:
-    """One ``weathers`` row per row_key: the record of the key's latest line.
+def latest_weather_rows(records: DataFrame, *kept: str) -> DataFrame:
+    """One ``weathers`` row per row_key: the record of the key's latest line, with the ``kept``
+    numbers (such as ``line_id``).
 
     A hash aggregation of fixed-width columns; the station text is the row key without the
     record's own yyyyMMdd suffix, so no string travels in the aggregation buffer.
@@ -145,7 +146,7 @@ def latest_weather_rows(records: DataFrame) -> DataFrame:
     ymd = ymd_text("year", "month", "day")
     station = F.expr("substring(row_key, 1, length(row_key) - length(format_string('%04d%02d%02d', year, month, day)))")
     return latest.select("row_key", station.alias("station"), "year", "month", "day",
-                         ymd.alias("ymd"), *MEASURES)
+                         ymd.alias("ymd"), *MEASURES, *kept)
 
 
 def station_table(records: DataFrame) -> DataFrame:
@@ -181,6 +182,20 @@ def monthly_report(records: DataFrame, month_stats: DataFrame,
     return merged.orderBy("month")
 
 
+def monthly_sums_by_file(records: DataFrame) -> DataFrame:
+    """Per file and month, what the monthly statistics of any set of files can be made from."""
+    return records.groupBy("file_name", "month").agg(
+        F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
+        F.sum(F.col("avg_temp").cast("long")).alias("avg_sum"), F.count("*").alias("n_records"))
+
+
+def monthly_report_of_sums(sums: DataFrame) -> DataFrame:
+    """``month, max_temp, min_temp, avg_temp, n_records`` from the result of ``monthly_sums_by_file``."""
+    merged = sums.groupBy("month").agg(F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
+                                       F.sum("avg_sum").alias("avg_sum"), F.sum("n_records").alias("n_records"))
+    return merged.select("month", "max_temp", "min_temp", F.expr("int(avg_sum div n_records)").alias("avg_temp"), "n_records")
+
+
 def forecast_temperature(records: DataFrame, run_date: str) -> DataFrame:
     """Per station and calendar month over all years: truncated means of the three measures,
     keyed station + two-digit month and stamped with ``run_date``."""
