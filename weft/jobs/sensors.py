@@ -99,3 +99,8 @@ def sensor_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_point_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per point and day against what its usual interval leads one to expect."""
     return P.point_coverage(_table(spark, data_dir))
+
+
+def sensor_reference_check(spark: SparkSession, data_dir: str, reference: str = "77001") -> DataFrame:
+    """Every reading beside what the reference sensor showed at that moment."""
+    return P.against_reference(_table(spark, data_dir), reference)

@@ -15,7 +15,9 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.dates import parse_date_time
@@ -31,13 +33,14 @@ STORE_COLUMNS = ["row_key", "point_id", "date_time", "value"]
 MIN_FIELDS = 6
 
 
-def classify_sensor_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``status`` ('blank', 'header', 'too_few_fields', 'bad_value', 'valid')
+def classify_sensor_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Every line with its ``extra`` columns, ``status`` ('blank', 'header', 'too_few_fields', 'bad_value', 'valid')
     and, for readings, ``id, value, date_time, point_id``. Each line is cleaned and split once,
     even under later filters; no shuffle."""
     cleaned = F.regexp_replace(trim_control("line"), '"', "")
     fields = F.split(F.regexp_replace(cleaned, ",+\\z", ""), ",", -1)
-    with_fields = lines.select("line_id", "file_name", "line", cleaned.alias("_clean"),
+    given = ["line_id", "file_name", "line", *extra]
+    with_fields = lines.select(*given, cleaned.alias("_clean"),
                                fields.alias("_f"))
     n_fields = F.when(F.col("_clean") == "", F.lit(0)).otherwise(F.size("_f"))
     field0 = F.get(F.col("_f"), 0)
@@ -47,16 +50,16 @@ def classify_sensor_lines(lines: DataFrame) -> DataFrame:
                .when(n_fields < MIN_FIELDS, F.lit("too_few_fields"))
                .when(value.isNull(), F.lit("bad_value"))
                .otherwise(F.lit("valid")))
-    classified = with_fields.select("line_id", "file_name", "line", "_f", status.alias("status"))
+    classified = with_fields.select(*given, "_f", status.alias("status"))
     valid = F.col("status") == "valid"
     typed = classified.select(
-        "line_id", "file_name", "line", "status",
+        *given, "status",
         F.when(valid, int64_or_null(F.get(F.col("_f"), 0))).alias("id"),
         F.when(valid, decimal_or_null(F.get(F.col("_f"), 1))).alias("value"),
         F.when(valid, F.get(F.col("_f"), 2)).alias("date_time"),
         F.when(valid, F.get(F.col("_f"), 5)).alias("point_id"),
     )
-    return select_once(typed, ["line_id", "file_name", "line"],
+    return select_once(typed, given,
                        ["status", "id", "value", "date_time", "point_id"])
 
 
@@ -136,13 +139,14 @@ def latest_value(table: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("n_readings"))
 
 
+def clock_hour(ts: Column) -> Column:
+    """The start of the hour, built from the parts of the local timestamp, so no time zone is involved."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_stats(table: DataFrame) -> DataFrame:
     """Per point and clock hour: count, minimum, maximum and mean."""
-    ts = F.col("ts")
-    # Built from the parts of the local timestamp, so no time zone is involved.
-    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-                                F.lit(0), F.lit(0))
-    return table.groupBy("point_id", hour.alias("hour")).agg(
+    return table.groupBy("point_id", clock_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"), F.avg("value").alias("mean_value"))
 
@@ -248,3 +252,22 @@ def point_coverage(table: DataFrame) -> DataFrame:
     return (days.withColumn("quiet_days", quiet.cast("bigint")).join(usual, "point_id", "left")
             .select("point_id", "day", "n_readings", "interval_seconds", expected.alias("n_expected"),
                     (F.col("n_readings") / expected).alias("coverage"), "quiet_days"))
+
+
+def against_reference(table: DataFrame, reference: str) -> DataFrame:
+    """Every reading of the other points beside the latest one of point ``reference`` at or before it.
+
+    Readings are compared within their clock hour. What the reference showed before an hour comes
+    from a summary with one row per hour, so no task holds more than one hour of readings.
+    """
+    shown = F.when(F.col("point_id") == reference, F.struct(F.col("ts").alias("ref_ts"), F.col("value").alias("ref_value")))
+    rows = table.select("*", clock_hour(F.col("ts")).alias("hour"), shown.alias("shown"))
+    hours = rows.groupBy("hour").agg(F.max("shown").alias("last_shown"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("hour", F.last("last_shown", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("hour").orderBy("ts", F.col("shown").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    beside = rows.withColumn("latest", F.last("shown", ignorenulls=True).over(so_far)).where("shown IS NULL").join(carried, "hour")
+    return beside.withColumn("latest", F.coalesce("latest", "carried")).select(
+        "point_id", "ts", "value", "latest.ref_ts", "latest.ref_value",
+        F.timestamp_diff("SECOND", F.col("latest.ref_ts"), F.col("ts")).alias("age_seconds"),
+        (F.col("value") - F.col("latest.ref_value")).alias("difference"))

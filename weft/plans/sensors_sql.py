@@ -142,3 +142,10 @@ SELECT point_id, day, n_readings, interval_seconds, 86400 / interval_seconds AS
                 date_diff('day', day, (SELECT max(day) FROM days))) AS quiet_days
 FROM days JOIN usual USING (point_id)
 """
+
+SENSOR_REFERENCE_CHECK_SQL = SENSOR_READINGS_CTE + """
+SELECT o.point_id, o.ts, o.value, r.ts AS ref_ts, r.value AS ref_value,
+       date_diff('second', r.ts, o.ts) AS age_seconds, o.value - r.value AS difference
+FROM (FROM reading_table WHERE point_id <> '77001') o
+ASOF LEFT JOIN (FROM reading_table WHERE point_id = '77001') r ON o.ts >= r.ts
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weft.functions.dates import parse_date_time
 from weft.plans import plays as plays_plan
 from weft.plans import sensors as sensors_plan
 from weft.plans import text as text_plan
@@ -53,8 +54,8 @@ def _start(df: DataFrame, checkpoint: str, foreach, available_now: bool) -> Stre
     return writer.start()
 
 
-def _start_quarantine(bad: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = bad.writeStream.format("parquet").option("path", path) \
+def _start_files(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("path", path) \
                 .option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -107,7 +108,7 @@ def start_weather_import(spark: SparkSession, landing_dir: str, state_root: str,
     write = batch_writer(state_root, "row_key", base, compact_every,
                          prepare=lambda b: flatten_winner(b, "row_key", "w").select(*weather_plan.WEATHERS_COLUMNS))
     return [_start(winners, f"{checkpoint}/import", write, available_now),
-            _start_quarantine(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
+            _start_files(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
 
 
 def current_weathers(spark: SparkSession, state_root: str, stored: DataFrame | None) -> DataFrame:
@@ -131,7 +132,7 @@ def start_sensor_import(spark: SparkSession, landing_dir: str, state_root: str,
     write = batch_writer(state_root, "row_key", base, compact_every,
                          prepare=lambda b: flatten_winner(b, "row_key", "w").select(*sensors_plan.STORE_COLUMNS))
     return [_start(winners, f"{checkpoint}/import", write, available_now),
-            _start_quarantine(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
+            _start_files(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
 
 
 def current_sensor_store(spark: SparkSession, state_root: str, stored: DataFrame | None) -> DataFrame:
@@ -140,6 +141,49 @@ def current_sensor_store(spark: SparkSession, state_root: str, stored: DataFrame
     return current_table(spark, state_root, "row_key", base).select(*sensors_plan.STORE_COLUMNS)
 
 
+def start_live_hours(spark: SparkSession, landing_dir: str, hours_dir: str, late_dir: str, checkpoint: str,
+                     available_now: bool = True, max_files_per_trigger: int = 64, wait_hours: int = 24) -> list[StreamingQuery]:
+    """Publish hourly figures per sensor point into ``hours_dir``, each hour once, as soon as it is complete.
+
+    Files must come in the order in which their lines ``arrived``. An hour takes readings that arrive up to
+    ``wait_hours`` after its end; later ones go to ``late_dir`` and change nothing. Whether a reading is
+    late depends on its own times only, never on how the stream was cut into batches.
+
+    An hour ``closes`` when it takes no more readings. Readings in time arrive less than
+    ``wait_hours + 1`` hours before their own hour closes, so once one closing that much later has been
+    seen, nothing more can come: the watermark then publishes the hour and drops it from the state.
+    """
+    classified = sensors_plan.classify_sensor_lines(line_stream(spark, landing_dir, max_files_per_trigger), ["arrived"])
+    timed = classified.where("status = 'valid'").select(
+        "line_id", "arrived", "id", "value", "point_id", "date_time", parse_date_time("date_time").alias("ts")).where("ts IS NOT NULL")
+    hour = sensors_plan.clock_hour(F.col("ts"))
+    closes = hour + F.make_dt_interval(hours=F.lit(wait_hours + 1))
+    placed = timed.select("*", hour.alias("hour"), closes.alias("last_arrival"))
+    # Watermarks need an instant; seconds since 1970 make one without a time zone.
+    instant = F.timestamp_seconds(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_arrival")))
+    in_time = placed.where("arrived <= last_arrival").withColumn("closes", instant).withWatermark(
+        "closes", f"{(wait_hours + 1) * 3600 + 1} seconds")
+    first = F.min(F.struct(F.col("id").isNotNull().alias("has_id"), "id", "value"))
+    per_key = in_time.groupBy("closes", "point_id", "hour", "ts", "date_time").agg(first.alias("first"))
+    per_time = per_key.groupBy("closes", "point_id", "hour", "ts").agg(F.min("first.value").alias("value"))
+    figures = per_time.groupBy("closes", "point_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value")).drop("closes")
+    late = placed.where("arrived > last_arrival").select("line_id", "point_id", "hour", "ts", "value", "arrived")
+    return [_start_files(figures, hours_dir, f"{checkpoint}/hours", available_now),
+            _start_files(late, late_dir, f"{checkpoint}/late", available_now)]
+
+
+def live_hours(spark: SparkSession, hours_dir: str, late_dir: str) -> DataFrame:
+    """The hours published so far, with the number of readings that came too late for them. Hours
+    with late readings only have no figures."""
+    late = spark.read.parquet(late_dir).groupBy("point_id", "hour").agg(F.count(F.lit(1)).alias("n_late"))
+    none = F.lit(0).cast("long")
+    return spark.read.parquet(hours_dir).join(late, ["point_id", "hour"], "full_outer").select(
+        "point_id", "hour", F.coalesce("n", none).alias("n"), "min_value", "max_value", "mean_value",
+        F.coalesce("n_late", none).alias("n_late"))
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to finish, raising the first failure."""
     for q in queries:
