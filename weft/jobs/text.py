@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from weft.jobs.common import materialize, output_dir, read_lines, table_path
 from weft.plans import text as T
+from weft.plans.search import piece_index, search_lines
 from weft.sinks.files import write_routed_text, write_tsv
 from weft.sources.lines import read_line_table
 
+SEARCH_TERMS = ("shizen", "quka", "Ka", "zen zen", "fi", "été", "日光", "π", "🎵")
+
 
 def _text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, "text_lines")
@@ -74,3 +77,26 @@ def bucket_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tokens and exact occurrences."""
     return T.approx_distinct_words(_text(spark, data_dir))
+
+
+def index_text(spark: SparkSession, data_dir: str, out: str, part_lines: int = 100_000) -> None:
+    """Store the text lines in ``out/lines``, in parts of ``part_lines`` line ids, and the index of
+    their pieces in ``out/pieces``. Any number of searches can use them."""
+    part = F.floor(F.col("line_id") / part_lines)
+    lines = read_lines(spark, data_dir, "text_lines").select("line_id", "file_name", "line", part.alias("part"))
+    lines.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/lines")
+    piece_index(lines).write.mode("errorifexists").parquet(f"{out}/pieces")
+
+
+def search_text(spark: SparkSession, out: str, terms: Sequence[str]) -> DataFrame:
+    """The lines stored by ``index_text`` that contain any of ``terms``."""
+    lines = spark.read.schema("line_id bigint, file_name string, line string, part bigint").parquet(f"{out}/lines")
+    pieces = spark.read.schema("piece string, part bigint, line_id bigint").parquet(f"{out}/pieces")
+    return search_lines(lines, pieces, terms)
+
+
+def text_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """Index the text lines and search them for ``terms``."""
+    out = output_dir(spark, "text_search")
+    index_text(spark, data_dir, out)
+    return search_text(spark, out, terms)

@@ -48,3 +48,10 @@ BUCKET_TOKEN_COUNTS_SQL = TEXT_TOKENS_CTE + """
 SELECT bucket, count(*) AS n_occurrences, count(DISTINCT token) AS n_distinct
 FROM routed GROUP BY bucket
 """
+
+TEXT_SEARCH_SQL = """
+SELECT term, line_id, file_name, CAST(instr(line, term) AS INTEGER) AS pos,
+       len(list_filter(range(1, length(line) + 1), lambda i: substring(line, i, length(term)) = term)) AS n_matches
+FROM text_lines, (SELECT unnest(['shizen', 'quka', 'Ka', 'zen zen', 'fi', 'été', '日光', 'π', '🎵']) AS term)
+WHERE contains(line, term)
+"""
