@@ -71,6 +71,7 @@ CASES = [
     (jobs.play_line_quality, S.PLAY_LINE_QUALITY_SQL, False),
     (jobs.keyword_pairs, S.KEYWORD_PAIRS_SQL, False),
     (jobs.listener_retention, S.LISTENER_RETENTION_SQL, False),
+    (jobs.plays_with_weather, S.PLAYS_WITH_WEATHER_SQL, False),
     (jobs.song_play_count, MS.SONG_PLAY_COUNT_SQL, True),
     (jobs.song_plays_by_gender, MS.SONG_PLAYS_BY_GENDER_SQL, False),
 ]

@@ -77,6 +77,7 @@ CASES = [
     (text_jobs.tokenize_lines, XS.TOKENIZED_LINES_SQL, False),
     (text_jobs.top_words, XS.TOP_WORDS_SQL, False),
     (text_jobs.bucket_token_counts, XS.BUCKET_TOKEN_COUNTS_SQL, False),
+    (text_jobs.document_key_terms, XS.KEY_TERMS_SQL, False),
     (table_jobs.unpivot_cells, TS.WEATHER_CELLS_SQL, False),
     (table_jobs.scan_table, TS.PROJECTED_SCAN_SQL, True),
     (table_jobs.filter_by_column, TS.ROWS_BY_COLUMN_SQL, False),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.jobs.common import materialize, output_dir, read_keyed, read_lines
+from weft.jobs.weather import import_weather
 from weft.plans import music as M
 from weft.plans import plays as P
+from weft.plans import recommend as R
 from weft.sinks.files import write_sequence_file, write_tsv
 
 
@@ -107,3 +111,29 @@ def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by month of their first keyword play, and the share still playing in later months."""
     return P.listener_retention(_plays(spark, data_dir))
+
+
+def keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules such as: who plays these keywords together also plays that one."""
+    baskets = materialize(R.keyword_baskets(_plays(spark, data_dir)))
+    return R.keyword_rules(baskets, baskets.count())
+
+
+def song_recommendations(spark: SparkSession, data_dir: str, out: str | None = None,
+                         plays: DataFrame | None = None) -> DataFrame:
+    """Five keywords per user that they may like and have not played, best first. One keyword of each
+    user is held back from training; how many users find theirs is logged and written to
+    ``out/found``, beside the figure for recommending the most played. ``plays`` may be given as
+    ``line_id, user, token`` instead of being read from the play log."""
+    out = out or output_dir(spark, "song_recommendations")
+    split = materialize(R.hold_back_newest(R.user_plays(_plays(spark, data_dir)) if plays is None else plays))
+    recommended = materialize(R.recommend_tokens(split.where("NOT held_back").select("user", "token", "n")))
+    R.held_back_found(recommended, split).write.mode("overwrite").parquet(f"{out}/found")
+    logging.getLogger("weft").info("recommendations: %s", spark.read.parquet(f"{out}/found").first())
+    held = split.where("held_back").select("user", F.col("token").alias("held_back"))
+    return recommended.join(held, "user", "left")
+
+
+def plays_with_weather(spark: SparkSession, data_dir: str, station: str = "07315", out: str | None = None) -> DataFrame:
+    """Keyword plays of each day beside that day's weather at one station, after the weather import."""
+    return P.plays_with_weather(_plays(spark, data_dir), import_weather(spark, data_dir, out=out), station)

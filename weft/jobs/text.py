@@ -79,6 +79,12 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.approx_distinct_words(_text(spark, data_dir))
 
 
+def document_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k tokens that tell most about each text file."""
+    counts = materialize(T.file_token_counts(_text(spark, data_dir)))
+    return T.key_terms(counts, counts.select("file_name").distinct().count(), k)
+
+
 def index_text(spark: SparkSession, data_dir: str, out: str, part_lines: int = 100_000) -> None:
     """Store the text lines in ``out/lines``, in parts of ``part_lines`` line ids, and the index of
     their pieces in ``out/pieces``. Any number of searches can use them."""

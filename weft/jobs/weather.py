@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weft.jobs.common import (materialize, merge_rows, output_dir, over_stored, read_keyed, read_lines,
                               stage_parsed, stored_table)
+from weft.plans import climate
 from weft.plans import weather as W
 from weft.sinks.versions import read_latest_version, write_new_version
 
@@ -247,6 +248,11 @@ def next_day_forecast(spark: SparkSession, data_dir: str, out: str | None = None
     return forecast.drop("last")
 
 
+def climate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station's temperatures shifted for good, and by how much."""
+    return climate.climate_shifts(W.measured_days(_records(spark, data_dir, None)))
+
+
 def update_weather_tables(spark: SparkSession, data_dir: str, out: str,
                           run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Take one delivery of daily lines through all stored tables of ``out``: the imported days,

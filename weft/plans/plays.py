@@ -208,3 +208,13 @@ def listener_retention(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFr
     # Every user of a cohort is active in its first month, and nobody was before.
     size = F.max(F.when(F.col("months_since") == 0, F.col("n_users"))).over(Window.partitionBy("cohort_month"))
     return counts.select("*", size.alias("cohort_size")).select("*", (F.col("n_users") / F.col("cohort_size")).alias("share"))
+
+
+def plays_with_weather(lines: DataFrame, weathers: DataFrame, station: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """``day, n_plays, avg_temp, max_temp, min_temp``: the keyword plays of every day beside the stored weather of one
+    station, NULL where there is none. Only the station's rows of ``weathers`` are read."""
+    played = keyword_arrays(lines, needle).select(day_of_file().alias("day"), F.size("keywords").alias("n"))
+    days = played.where(F.col("day").isNotNull() & (F.col("n") > 0)).groupBy("day").agg(F.sum("n").alias("n_plays"))
+    weather = weathers.where(F.col("row_key").startswith(station)).select("row_key", "avg_temp", "max_temp", "min_temp")
+    key = F.concat(F.lit(station), F.date_format("day", "yyyyMMdd"))
+    return days.withColumn("row_key", key).join(weather, "row_key", "left").drop("row_key")

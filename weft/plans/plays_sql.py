@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the play-log reports, over the input tables registered as
 views under their own names."""
 
+from weft.plans.weather_sql import IMPORTED_WEATHERS_SQL
+
 # Key/value split of every line and the keyword occurrences of the value half.
 PLAY_KEYWORDS_CTE = r"""
 WITH stripped AS (
@@ -113,3 +115,13 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
 FROM active JOIN joined USING (key) JOIN sizes USING (cohort_month)
 WHERE month IS NOT NULL GROUP BY cohort_month, month, cohort_size
 """
+
+PLAYS_WITH_WEATHER_SQL = PLAY_KEYWORDS_CTE + f"""
+, stored AS ({IMPORTED_WEATHERS_SQL}), days AS (
+  SELECT TRY_CAST(regexp_extract(file_name, 'plays/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 1) AS DATE) AS day,
+         count(*) AS n_plays
+  FROM keywords GROUP BY day
+)
+SELECT days.day, n_plays, avg_temp, max_temp, min_temp
+FROM days LEFT JOIN stored ON row_key = '07315' || strftime(days.day, '%Y%m%d') WHERE days.day IS NOT NULL
+"""

@@ -71,3 +71,21 @@ def approx_distinct_words(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     return token_occurrences(lines).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).alias("n_distinct_est"),
         F.count(F.lit(1)).alias("n_occurrences"))
+
+
+def file_token_counts(lines: DataFrame) -> DataFrame:
+    """``file_name, token, n``: occurrences of every token in every file."""
+    tokens_of_file = lines.select("file_name", F.explode(tokens("line")).alias("token"))
+    return tokens_of_file.groupBy("file_name", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def key_terms(counts: DataFrame, n_files: int, k: int = 10) -> DataFrame:
+    """What each file is about: ``file_name, rank, token, n, n_docs, score`` for the ``k`` tokens that are frequent in it
+    but rare in others. The score is ``n`` times the logarithm of ``n_files`` over the files that hold the token; tokens
+    of every file score nothing and are left out. ``counts`` comes from :func:`file_token_counts` and is read twice.
+    """
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") < n_files)
+    score = F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_docs")), 9)
+    ranked = rank_top_k(counts.join(spread, "token").withColumn("score", score).where("score > 0"), ["file_name"],
+                        [F.col("score").desc(), F.col("token").asc()], k)
+    return ranked.select("file_name", F.col("rank").cast("int").alias("rank"), "token", "n", "n_docs", "score")

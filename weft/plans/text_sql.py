@@ -55,3 +55,18 @@ SELECT term, line_id, file_name, CAST(instr(line, term) AS INTEGER) AS pos,
 FROM text_lines, (SELECT unnest(['shizen', 'quka', 'Ka', 'zen zen', 'fi', 'été', '日光', 'π', '🎵']) AS term)
 WHERE contains(line, term)
 """
+
+KEY_TERMS_SQL = r"""
+WITH tokens AS (
+  SELECT file_name, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM text_lines
+), counts AS (
+  SELECT file_name, token, count(*) AS n FROM tokens GROUP BY ALL
+), scored AS (
+  SELECT *, round(n * ln((SELECT count(DISTINCT file_name) FROM counts) / n_docs), 9) AS score
+  FROM counts JOIN (SELECT token, count(*) AS n_docs FROM counts GROUP BY token) USING (token)
+)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, token) AS INTEGER) AS rank,
+       token, n, n_docs, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -551,6 +551,13 @@ def import_history(lines: DataFrame, stored: DataFrame) -> DataFrame:
 FORECAST_FEATURES = ["last", "week", "month_so_far", "fortnight_so_far", "so_far", "sine", "cosine"]
 
 
+def measured_days(records: DataFrame) -> DataFrame:
+    """``station, date, avg_temp`` of every station-day with a real date and a measured mean."""
+    days = day_table(records).withColumn("date", calendar_date("year", "month", "day"))
+    measured = F.col("date").isNotNull() & ~F.col("avg_temp").isin(*MISSING_TEMPERATURE_CODES)
+    return days.where(measured).select("station", "date", "avg_temp")
+
+
 def next_day_rows(records: DataFrame) -> DataFrame:
     """The rows that a next-day forecast learns from and answers: one per station-day with a real
     date and a measured mean, and one per station for the day after its latest, without
@@ -560,9 +567,7 @@ def next_day_rows(records: DataFrame) -> DataFrame:
     earlier days in the same month and the same fortnight of any year, and of the whole past, and
     the place in the year. A station's rows are bounded by the calendar, which bounds the windows.
     """
-    days = materialize(day_table(records).withColumn("date", calendar_date("year", "month", "day"))
-                       .where(F.col("date").isNotNull() & ~F.col("avg_temp").isin(*MISSING_TEMPERATURE_CODES))
-                       .select("station", "date", "avg_temp"))
+    days = materialize(measured_days(records))
     tomorrow = days.groupBy("station").agg(F.date_add(F.max("date"), 1).alias("date")).withColumn(
         "avg_temp", F.lit(None).cast("int"))
     station = Window.partitionBy("station")
