@@ -11,24 +11,29 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import documents, no_documents
-from weft.llm.packing import Encoder, choose_cuts, pack_documents
+from weft.llm.packing import SEQUENCE_COST, Encoder, choose_cuts, pack_documents
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_vocabulary = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder")
 
 
+def _price(window: int, longest: int) -> int:
+    """The padding of a window, none at a power of two, and the price of a sequence."""
+    return SEQUENCE_COST + (0 if window & (window - 1) == 0 else longest - window)
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(1)
     for _ in range(200):
-        gaps = [rng.randint(1, 7) for _ in range(rng.randint(1, 12))]
+        gaps = [rng.randint(1, 7) for _ in range(rng.randint(1, 25))]
         places, prices = np.cumsum(gaps), np.array([rng.choice([0, 1, 5]) for _ in gaps])
         at, best = [0, *places.tolist()], [0.0]
         for i in range(1, len(at)):
-            best.append(min(best[j] + 10 - (at[i] - at[j]) + prices[i - 1] for j in range(i) if at[i] - at[j] <= 10))
-        cuts = choose_cuts(places, prices, 10)
+            best.append(min(best[j] + _price(at[i] - at[j], 30) + prices[i - 1] for j in range(i) if at[i] - at[j] <= 30))
+        cuts = choose_cuts(places, prices, 30)
         price = dict(zip(places.tolist(), prices.tolist()))
-        assert max(np.diff([0, *cuts])) <= 10 and cuts[-1] == places[-1]
-        assert sum(10 - d for d in np.diff([0, *cuts])) + sum(price[c] for c in cuts) == best[-1]
+        assert max(np.diff([0, *cuts])) <= 30 and cuts[-1] == places[-1]
+        assert sum(_price(int(d), 30) for d in np.diff([0, *cuts])) + sum(price[c] for c in cuts) == best[-1]
 
 
 @needs_vocabulary
@@ -64,3 +69,17 @@ def test_pieces_cover_every_document(spark):
         filled[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(filled.values()) <= 64
     assert pack_documents(no_documents(spark), ranks).count() == 0
+
+
+@needs_vocabulary
+def test_padding_does_not_depend_on_the_number_of_tasks(spark):
+    rng = random.Random(3)
+    # Texts made up for the test.
+    texts = [(i, " ".join(rng.choice(["tree", "river", "stone."]) for _ in range(rng.randint(5, 70)))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    padding = []
+    for tasks in (1, 100):
+        pieces = pack_documents(docs.repartition(tasks), os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), length=256)
+        filled = [r["sum(length)"] for r in pieces.groupBy("sequence_id").sum("length").collect()]
+        padding.append(sum(_price(n, 256) - SEQUENCE_COST for n in filled) / sum(filled))
+    assert max(padding) < 0.06
