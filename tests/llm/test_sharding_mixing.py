@@ -103,3 +103,9 @@ def test_few_rows_are_sorted_where_weights_are_low(spark, monkeypatch):
                 break
             left -= size
         assert (p["cut_key"], p["cut_tie"], p["cut_words"]) == (key, tie, left)
+
+
+def test_letters_of_all_scripts_weigh_alike(spark):
+    texts = spark.createDataFrame([("plain",), ("हिन्दी",), ("ที่นี่",), ("1234",), ("",), (None,)], "text string")
+    weights = [r[0] for r in texts.select(mixing.letter_weight(F.col("text"))).collect()]
+    assert weights == [1.0, 1.0, 1.0, 0.1, 1.0, 0.1]

@@ -145,11 +145,11 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_co
     98 % right at a limit of 0.95, 99 % of those up to 0.97, and practically all above.
 
     Null vectors, zero vectors and vectors with null or non-finite components link with nothing,
-    nor do vectors of different lengths. Equal vectors are compared once, whatever their number;
+    nor do vectors of different lengths. Rows without an id link with nothing and are not kept. Equal vectors are compared once, whatever their number;
     repeated rows count as rows. An empty table gives an empty result; other columns are not read.
     """
     vector = F.col(vector_column)
-    usable = (vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = (F.col(id_column).isNotNull() & vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(vector, lambda x: x != 0))
     # Two independent 64-bit hashes identify equal vectors.
     rows = vectors.select(F.col(id_column), vector.alias("vector"), F.coalesce(usable, F.lit(False)).alias("usable"),
@@ -171,4 +171,4 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_co
     return (rows.select(id_column, F.when(F.col("usable"), F.col("h1")).alias("h1"), "h2")
             .join(classes, ["h1", "h2"], "left")
             .select(id_column, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    component.alias("component_id"), (F.col(id_column) == component).alias("kept")))
+                    component.alias("component_id"), (F.col(id_column).eqNullSafe(component) & F.col(id_column).isNotNull()).alias("kept")))

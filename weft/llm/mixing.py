@@ -32,8 +32,9 @@ def word_count(text: Column) -> Column:
 
 
 def letter_weight(text: Column) -> Column:
-    """A simple quality weight between 0.1 and 1: the share of letters among the characters."""
-    share = 1 - F.length(F.regexp_replace(text, r"\p{L}+", "")) / F.greatest(F.length(text), F.lit(1))
+    """A simple quality weight between 0.1 and 1: the share of letters among the characters,
+    with the marks that many scripts write as part of them."""
+    share = 1 - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", "")) / F.greatest(F.length(text), F.lit(1))
     return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.1))
 
 
