@@ -6,7 +6,6 @@ import os
 
 from tests.compare import line_frame
 from weft.streaming import jobs as S
-from weft.streaming.delta_log import compact_log, current_table
 
 
 def _deliver(spark, landing, name: str, line: str, age_days: int) -> None:
@@ -25,9 +24,9 @@ def test_a_file_two_years_older_arrives_late(spark, tmp_path):
         S.await_all(S.start_word_count_stream(spark, str(landing), state, str(tmp_path / "checkpoint")))
     want = {"word": 2, "new": 1, "old": 1}
     assert {r.token: r.n for r in S.current_counts(spark, state).collect()} == want
-    assert compact_log(spark, state, "token", None) == compact_log(spark, state, "token", None) is not None
+    assert S.compact_counts(spark, state) == S.compact_counts(spark, state) is not None
     assert {r.token: r.n for r in S.current_counts(spark, state).collect()} == want
     # An interrupted batch, made up for the test: rows without the marker of a finished write.
     spark.createDataFrame([("word", 99)], "token string, n bigint").write.parquet(f"{state}/deltas/batch=7")
     os.remove(f"{state}/deltas/batch=7/_SUCCESS")
-    assert {r.token: r.n for r in current_table(spark, state, "token", None).collect()} == want
+    assert {r.token: r.n for r in S.current_counts(spark, state).collect()} == want

@@ -1,9 +1,11 @@
 """A keyed table kept as a base table plus one delta folder per streaming micro-batch.
 
-Each micro-batch writes only the rows it changed to ``<root>/deltas/batch=<id>``, overwriting
+Each micro-batch writes what it alone found out to ``<root>/deltas/batch=<id>``, overwriting
 that folder, so a batch replayed after a restart rewrites its own output instead of adding to
-it. Readers take, per key, the row from the newest batch and fall back to the base table for
-keys no batch touched.
+it. Readers fold the rows of a key into one with the log's ``merge``, such as the sum of partial
+counts or the choice of a winning record, and take keys that no batch touched from the base table.
+``merge`` gives the same row whatever the order of the batches and however often some of them were
+folded before, so a stream needs no memory of earlier batches, and late records still count.
 
 Compaction writes the current table after batch ``b`` to ``<root>/compacted/through=<b>``; it
 then serves as the base, and readers skip delta folders up to ``b`` by partition pruning, so
@@ -13,12 +15,15 @@ the work of a read stays bounded however long the stream runs. A compaction coun
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from weft.operators.ranking import keep_one_per_key
 from weft.sinks.versions import file_system
 
+# Folds log rows into one row per key, with the same columns.
+Merge = Callable[[DataFrame], DataFrame]
+
 # Delta folders that this process has written; only these does it ever remove.
 _written: set[tuple[str, int]] = set()
 
@@ -32,7 +37,7 @@ def compaction_path(root: str, batch_id: int) -> str:
 
 
 def write_delta(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay of the same batch overwrites them."""
+    """Write one micro-batch's rows; a replay of the same batch overwrites them."""
     df.write.mode("overwrite").parquet(delta_path(root, batch_id))
     _written.add((root, batch_id))
 
@@ -75,54 +80,54 @@ def read_deltas(spark: SparkSession, root: str, after: int | None = None,
                  .parquet(*[delta_path(root, b) for b in batches]))
 
 
-def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | None,
+def current_table(spark: SparkSession, root: str, key: str, base: DataFrame | None, merge: Merge,
                   upto: int | None = None, base_upto: int | None = None) -> DataFrame:
     """The table after batch ``upto`` (default: the last written batch): the newest compaction
-    up to ``base_upto`` (default ``upto``), or ``base``, with every key touched by a later batch
-    replaced by its newest row."""
+    up to ``base_upto`` (default ``upto``), or ``base``, merged with the rows of later batches.
+    ``base`` has the columns of the log."""
     compacted = latest_compaction(spark, root, upto if base_upto is None else base_upto)
     if compacted is not None:
-        stored = spark.read.parquet(compaction_path(root, compacted))
-        base = stored.select(*base.columns) if base is not None else stored
+        base = spark.read.parquet(compaction_path(root, compacted))
     deltas = read_deltas(spark, root, after=compacted, upto=upto)
     if deltas is None:
         if base is None:
             raise FileNotFoundError(f"no batches under {root} and no base table")
         return base
-    columns = [c for c in deltas.columns if c != "batch"]
-    latest = keep_one_per_key(deltas, [key], ["batch"], keep="max").select(*columns)
+    deltas = deltas.drop("batch")
     if base is None:
-        return latest
-    # Only the changed keys are joined. Since the last compaction they are usually few enough for
-    # Spark to broadcast, and the stored table is then not shuffled.
-    kept = base.join(deltas.select(key), on=key, how="left_anti")
-    return kept.unionByName(latest.select(*base.columns))
+        return merge(deltas)
+    # Only rows with changed keys are merged. Since the last compaction these keys are usually few
+    # enough for Spark to broadcast, and the stored table is then not shuffled.
+    touched = deltas.select(key)
+    kept = base.join(touched, on=key, how="left_anti")
+    changed = base.join(touched, on=key, how="left_semi")
+    return kept.unionByName(merge(deltas.unionByName(changed)).select(*base.columns))
 
 
-def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None, batch_id: int) -> str:
+def compact(spark: SparkSession, root: str, key: str, base: DataFrame | None, merge: Merge, batch_id: int) -> str:
     """Write the table after ``batch_id`` as a compaction and return its path. It builds on an
     earlier compaction only, so rerunning it for the same batch rewrites the same folder from
     the same inputs."""
     path = compaction_path(root, batch_id)
-    table = current_table(spark, root, key, base, upto=batch_id, base_upto=batch_id - 1)
+    table = current_table(spark, root, key, base, merge, upto=batch_id, base_upto=batch_id - 1)
     table.write.mode("overwrite").parquet(path)
     return path
 
 
-def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None,
+def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None, merge: Merge,
                 remove_folded: bool = False) -> int | None:
     """Fold all complete batches into a new base version and return the last one's number.
 
     Meant for a scheduled job beside the stream: readers see the same table before and after, a
-    second run finds nothing to do, and a stopped one leaves no visible version. The stream keeps
-    its winners in its own state, so later batches have the effect they would have had.
+    second run finds nothing to do, and a stopped one leaves no visible version. The new base keeps
+    all that ``merge`` looks at, so later batches have the effect they would have had.
 
     With ``remove_folded``, delta folders that this process wrote and that are now part of the
     base are removed; use it where no reader still holds a table read before.
     """
     folded, batches = latest_compaction(spark, root), complete_batches(spark, root)
     if batches and (folded is None or folded < batches[-1]):
-        compact(spark, root, key, base, batches[-1])
+        compact(spark, root, key, base, merge, batches[-1])
         folded = batches[-1]
     if remove_folded and folded is not None:
         for log, batch in sorted(_written):
@@ -133,18 +138,12 @@ def compact_log(spark: SparkSession, root: str, key: str, base: DataFrame | None
     return folded
 
 
-def batch_writer(root: str, key: str, base: DataFrame | None = None,
-                 compact_every: int | None = None, prepare=None):
-    """A ``foreachBatch`` function: writes each micro-batch as a delta of the log at ``root``
-    (after ``prepare``, if given) and compacts after every ``compact_every`` batches."""
+def batch_writer(root: str, key: str, base: DataFrame | None, merge: Merge, prepare: Merge,
+                 compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: writes the log rows that ``prepare`` makes of a micro-batch as a
+    delta of the log at ``root`` and compacts after every ``compact_every`` batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare is not None else batch
-        write_delta(out, root, batch_id)
+        write_delta(merge(prepare(batch)), root, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, root, key, base, batch_id)
+            compact(batch.sparkSession, root, key, base, merge, batch_id)
     return write
-
-
-def flatten_winner(batch: DataFrame, key: str, winner: str) -> DataFrame:
-    """``key`` plus the fields of the struct column ``winner``."""
-    return batch.select(key, F.col(f"{winner}.*"))

@@ -3,13 +3,14 @@
 Every job reads the folder as a stream of Parquet line files (the common line layout), oldest
 first, and keeps its result current in a keyed delta log:
 
-* running counts (``word_count_stream``, ``keyword_stream_count``) are a streaming grouped
-  count whose totals live in Spark's checkpointed state store; each micro-batch writes the
-  totals it changed;
-* imports (``weather_stream_import``, ``sensor_stream_import``) keep, per row key, the winning
-  record over all batches (highest line id for weather, smallest id then value for sensors) in
-  the state store, so a record that wins still wins when it arrives late; each micro-batch
-  writes the winners it changed, and bad lines go to a quarantine file sink.
+* running counts (``word_count_stream``, ``keyword_stream_count``) write the counts of each
+  micro-batch, which readers add up;
+* imports (``weather_stream_import``, ``sensor_stream_import``) write the winning record per row
+  key of each micro-batch with what it won by (highest line id for weather, smallest id then value
+  for sensors), and readers choose among them in the same way. Bad lines go to a quarantine file sink.
+
+None of these streams keeps state between micro-batches: memory does not grow with the keys seen,
+and a record counts however late it comes. The log is folded by a compaction from time to time.
 
 Progress lives in the checkpoint folder; a restarted job resumes with the next unprocessed file,
 and a micro-batch that was cut short is replayed and overwrites its own delta folder.
@@ -17,19 +18,18 @@ and a micro-batch that was cut short is replayed and overwrites its own delta fo
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weft.functions.dates import parse_date_time
+from weft.operators.ranking import keep_one_per_key
 from weft.plans import plays as plays_plan
 from weft.plans import sensors as sensors_plan
 from weft.plans import text as text_plan
 from weft.plans import weather as weather_plan
 from weft.sources.lines import LINE_SCHEMA
-from weft.streaming.delta_log import batch_writer, current_table, flatten_winner
+from weft.streaming.delta_log import Merge, batch_writer, compact_log, current_table
 
 # Spark's file source ignores files older than the newest one by more than this.
 NO_AGE_LIMIT = "100000d"
@@ -48,7 +48,7 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
 
 
 def _start(df: DataFrame, checkpoint: str, foreach, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").foreachBatch(foreach) \
+    writer = df.writeStream.foreachBatch(foreach) \
                .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -61,14 +61,16 @@ def _start_files(rows: DataFrame, path: str, checkpoint: str, available_now: boo
     return writer.start()
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("token").agg(F.sum("n").alias("n"))
+
+
 def start_running_counts(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
-                         counts: Callable[[DataFrame], DataFrame], available_now: bool = True,
-                         max_files_per_trigger: int = 64,
+                         counts: Merge, available_now: bool = True, max_files_per_trigger: int = 64,
                          compact_every: int | None = None) -> list[StreamingQuery]:
-    """Start a running count: ``counts`` maps the line stream to ``(token, n)`` totals."""
-    totals = counts(line_stream(spark, landing_dir, max_files_per_trigger))
-    writer = batch_writer(state_root, "token", None, compact_every)
-    return [_start(totals, f"{checkpoint}/counts", writer, available_now)]
+    """Start a running count: ``counts`` maps lines to rows of ``token, n``."""
+    writer = batch_writer(state_root, "token", None, _added_up, counts, compact_every)
+    return [_start(line_stream(spark, landing_dir, max_files_per_trigger), f"{checkpoint}/counts", writer, available_now)]
 
 
 def start_word_count_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
@@ -90,7 +92,25 @@ def start_keyword_stream_count(spark: SparkSession, landing_dir: str, state_root
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """``token, n``: the totals after the last completed micro-batch."""
-    return current_table(spark, state_root, "token", None).select("token", "n")
+    return current_table(spark, state_root, "token", None, _added_up).select("token", "n")
+
+
+def compact_counts(spark: SparkSession, state_root: str, remove_folded: bool = False) -> int | None:
+    """Fold the log of a running count into a new base version; see ``compact_log``."""
+    return compact_log(spark, state_root, "token", None, _added_up, remove_folded)
+
+
+def _weather_winners(rows: DataFrame) -> DataFrame:
+    """The record with the highest line id per key; stored rows have none and lose to any record."""
+    return keep_one_per_key(rows, ["row_key"], ["line_id"], keep="max")
+
+
+def _weather_log_rows(records: DataFrame) -> DataFrame:
+    return weather_plan.with_keys(records).select(*weather_plan.WEATHERS_COLUMNS, "line_id")
+
+
+def _weather_base(stored: DataFrame | None) -> DataFrame | None:
+    return None if stored is None else stored.select(*weather_plan.WEATHERS_COLUMNS, F.lit(None).cast("long").alias("line_id"))
 
 
 def start_weather_import(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
@@ -100,21 +120,34 @@ def start_weather_import(spark: SparkSession, landing_dir: str, state_root: str,
     """Keep the weathers table current from arriving daily-weather files; ``stored`` is the
     table the stream starts from (used when compacting)."""
     records, bad = weather_plan.parse_daily_weather(line_stream(spark, landing_dir, max_files_per_trigger))
-    keyed = weather_plan.with_keys(records)
-    cells = weather_plan.WEATHERS_COLUMNS[1:]
-    winners = keyed.groupBy("row_key").agg(F.max(F.struct("line_id", *cells)).alias("w"))
-
-    base = stored.select(*weather_plan.WEATHERS_COLUMNS) if stored is not None else None
-    write = batch_writer(state_root, "row_key", base, compact_every,
-                         prepare=lambda b: flatten_winner(b, "row_key", "w").select(*weather_plan.WEATHERS_COLUMNS))
-    return [_start(winners, f"{checkpoint}/import", write, available_now),
+    write = batch_writer(state_root, "row_key", _weather_base(stored), _weather_winners, _weather_log_rows, compact_every)
+    return [_start(records, f"{checkpoint}/import", write, available_now),
             _start_files(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
 
 
 def current_weathers(spark: SparkSession, state_root: str, stored: DataFrame | None) -> DataFrame:
     """The weathers table after the last completed micro-batch."""
-    base = stored.select(*weather_plan.WEATHERS_COLUMNS) if stored is not None else None
-    return current_table(spark, state_root, "row_key", base).select(*weather_plan.WEATHERS_COLUMNS)
+    table = current_table(spark, state_root, "row_key", _weather_base(stored), _weather_winners)
+    return table.select(*weather_plan.WEATHERS_COLUMNS)
+
+
+def compact_weathers(spark: SparkSession, state_root: str, stored: DataFrame | None, remove_folded: bool = False) -> int | None:
+    """Fold the import's log into a new base version; see ``compact_log``."""
+    return compact_log(spark, state_root, "row_key", _weather_base(stored), _weather_winners, remove_folded)
+
+
+def _sensor_winners(rows: DataFrame) -> DataFrame:
+    return keep_one_per_key(rows, ["row_key"], ["turn", "id", "value"], keep="min")
+
+
+def _sensor_log_rows(readings: DataFrame) -> DataFrame:
+    """Readings without an id have the first ``turn``; stored rows have the last."""
+    return sensors_plan.keyed(readings).select(*sensors_plan.STORE_COLUMNS, "id", F.col("id").isNotNull().cast("int").alias("turn"))
+
+
+def _sensor_base(stored: DataFrame | None) -> DataFrame | None:
+    return None if stored is None else stored.select(
+        *sensors_plan.STORE_COLUMNS, F.lit(None).cast("long").alias("id"), F.lit(2).alias("turn"))
 
 
 def start_sensor_import(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
@@ -124,21 +157,20 @@ def start_sensor_import(spark: SparkSession, landing_dir: str, state_root: str,
     """Keep the sensor store current from arriving CSV exports; ``stored`` is the table the
     stream starts from (used when compacting)."""
     readings, bad = sensors_plan.parse_sensor_csv(line_stream(spark, landing_dir, max_files_per_trigger))
-    keyed = sensors_plan.keyed(readings)
-    winners = keyed.groupBy("row_key").agg(F.min(F.struct(
-        F.col("id").isNotNull().alias("has_id"), "id", "value", "point_id", "date_time")).alias("w"))
-
-    base = stored.select(*sensors_plan.STORE_COLUMNS) if stored is not None else None
-    write = batch_writer(state_root, "row_key", base, compact_every,
-                         prepare=lambda b: flatten_winner(b, "row_key", "w").select(*sensors_plan.STORE_COLUMNS))
-    return [_start(winners, f"{checkpoint}/import", write, available_now),
+    write = batch_writer(state_root, "row_key", _sensor_base(stored), _sensor_winners, _sensor_log_rows, compact_every)
+    return [_start(readings, f"{checkpoint}/import", write, available_now),
             _start_files(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
 
 
 def current_sensor_store(spark: SparkSession, state_root: str, stored: DataFrame | None) -> DataFrame:
     """The sensor store after the last completed micro-batch."""
-    base = stored.select(*sensors_plan.STORE_COLUMNS) if stored is not None else None
-    return current_table(spark, state_root, "row_key", base).select(*sensors_plan.STORE_COLUMNS)
+    table = current_table(spark, state_root, "row_key", _sensor_base(stored), _sensor_winners)
+    return table.select(*sensors_plan.STORE_COLUMNS)
+
+
+def compact_sensor_store(spark: SparkSession, state_root: str, stored: DataFrame | None, remove_folded: bool = False) -> int | None:
+    """Fold the import's log into a new base version; see ``compact_log``."""
+    return compact_log(spark, state_root, "row_key", _sensor_base(stored), _sensor_winners, remove_folded)
 
 
 def start_live_hours(spark: SparkSession, landing_dir: str, hours_dir: str, late_dir: str, checkpoint: str,
