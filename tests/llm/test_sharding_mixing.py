@@ -109,3 +109,15 @@ def test_letters_of_all_scripts_weigh_alike(spark):
     texts = spark.createDataFrame([("plain",), ("हिन्दी",), ("ที่นี่",), ("1234",), ("",), (None,)], "text string")
     weights = [r[0] for r in texts.select(mixing.letter_weight(F.col("text"))).collect()]
     assert weights == [1.0, 1.0, 1.0, 0.1, 1.0, 0.1]
+
+
+def test_good_documents_are_drawn_first(spark):
+    # Made-up documents of one size; every second one is good, and scores below the lowest weight or missing count as that.
+    docs = spark.range(4000).selectExpr("id as doc_id", "'one two' as text", "if(id < 1000, 'small', 'large') as source",
+                                        "case when id % 2 = 0 then 0.9D when id % 4 = 1 then 0.0D end as quality")
+    rows = staged(sampling_rows(docs, "doc_id", weight=F.col("quality")), "mix-test")
+    plan = mixture_plan(rows, weights=(1, 1))
+    drawn = mix_sources(rows, plan).where("__source = 'large' and __copies > 0").select(F.col("doc_id") % 2).collect()
+    good = sum(r[0] == 0 for r in drawn)
+    # 3,000 documents of which the mix takes a third or more: nearly nine times the rate for good ones at first.
+    assert 900 < len(drawn) < 3000 and good > 0.6 * len(drawn)

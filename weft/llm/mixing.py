@@ -23,6 +23,7 @@ from weft.llm.common import staged, unit_hash
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_RANGES = 1024
 SORTED_ROWS = 1000
+LOWEST_WEIGHT = 0.1
 _UP_TO_HERE = (Window.unboundedPreceding, 0)
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -32,20 +33,25 @@ def word_count(text: Column) -> Column:
 
 
 def letter_weight(text: Column) -> Column:
-    """A simple quality weight between 0.1 and 1: the share of letters among the characters,
-    with the marks that many scripts write as part of them."""
+    """A simple quality weight for texts without a quality score: the share of letters among the
+    characters, with the marks that many scripts write as part of them."""
     share = 1 - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", "")) / F.greatest(F.length(text), F.lit(1))
-    return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.1))
+    return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(LOWEST_WEIGHT))
 
 
 def sampling_rows(docs: DataFrame, *kept: Column | str, id_column: str = "doc_id", text_column: str = "text",
-                  source_column: str = "source", seed: int = 1) -> DataFrame:
+                  source_column: str = "source", weight: Column | None = None, seed: int = 1) -> DataFrame:
     """``kept`` columns with each document's ``__source``, ``__size`` in words, sampling key
-    ``__key`` (lower is drawn earlier) and ``__tie``, which orders equal keys."""
+    ``__key`` (lower is drawn earlier) and ``__tie``, which orders equal keys.
+
+    ``weight`` is the document's quality, up to 1; the higher, the earlier it is drawn. Missing weights
+    and those below ``LOWEST_WEIGHT`` count as that. By default it is the text's share of letters.
+    """
     text = F.col(text_column)
+    quality = letter_weight(text) if weight is None else F.greatest(weight, F.lit(LOWEST_WEIGHT))
     return docs.select(
         *kept, F.col(source_column).alias("__source"), word_count(text).alias("__size"),
-        (-F.log(unit_hash(id_column, seed=seed)) / letter_weight(text)).alias("__key"),
+        (-F.log(unit_hash(id_column, seed=seed)) / quality).alias("__key"),
         F.xxhash64(id_column, text_column).alias("__tie"))
 
 

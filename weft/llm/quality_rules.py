@@ -192,3 +192,9 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, *kept: Column, text_c
     names = [c for c in rated.columns if c not in {f"__{s}" for s in STATISTICS}]
     return rated.select(*names, score_column(ensemble).alias("score")).select(
         *names, "score", (F.col("score") >= accept_from).cast("int").alias("predicted"))
+
+
+def with_quality(docs: DataFrame, ensemble: RuleEnsemble, name: str = "__quality", text_column: str = "text") -> DataFrame:
+    """``docs`` with all its columns and the score as column ``name``."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc")
+    return score_quality(docs, ensemble, whole, text_column=text_column).select("__doc.*", F.col("score").alias(name))

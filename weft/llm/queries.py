@@ -16,7 +16,7 @@ from weft.llm.hamming_search import nearest_neighbours
 from weft.llm.language_id import identify_language, train_language_model
 from weft.llm.mixing import mix_sources, mixture_plan, sampling_rows
 from weft.llm.packing import pack_documents
-from weft.llm.quality_rules import score_quality, train_quality_rules
+from weft.llm.quality_rules import score_quality, train_quality_rules, with_quality
 from weft.llm.secrets import BASE_KINDS, KINDS, find_secrets, join_secrets, span_list, text_digest
 from weft.llm.sharding import assign_shards
 from weft.llm.simhash_dedup import near_duplicate_groups
@@ -76,8 +76,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of all sources, weighted 1, 2, 3 in turn, takes of each document."""
-    rows = staged(sampling_rows(read_keyed(spark, data_dir, "documents"), "doc_id"), "mix-rows")
+    """How many words a mix of all sources, weighted 1, 2, 3 in turn, takes of each document. Good
+    documents, as the quality classifier scores them, are drawn before others."""
+    docs = read_keyed(spark, data_dir, "documents")
+    rules = train_quality_rules(docs, read_keyed(spark, data_dir, "labels"), F.lit(True))
+    rows = staged(sampling_rows(with_quality(docs, rules), "doc_id", weight=F.col("__quality")), "mix-rows")
     return mix_sources(rows, mixture_plan(rows)).select(
         "doc_id", F.col("__size").alias("size"), "source_size", "target",
         (F.col("__copies") * F.col("__size") + F.col("__part")).alias("taken"))
