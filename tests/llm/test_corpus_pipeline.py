@@ -22,6 +22,7 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, tmp_path):
     docs = documents(spark)
     labels = docs.where("doc_id < 80").selectExpr("doc_id", "1 as quality").distinct()
     labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     for stage in (drop_low_quality, drop_near_duplicates, mask_secrets, mix_to_weights):
         kept = stage(spark, docs, str(tmp_path))
         assert kept.schema.names == docs.schema.names
