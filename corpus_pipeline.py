@@ -13,7 +13,7 @@ from weft.jobs.common import read_keyed
 from weft.llm.common import fold_of, staged
 from weft.llm.mixing import first_words, mix_sources, mixture_plan, sampling_rows
 from weft.llm.packing import pack_documents
-from weft.llm.quality_rules import score_quality, train_quality_rules
+from weft.llm.quality_rules import RuleEnsemble, score_quality, train_quality_rules, with_quality
 from weft.llm.queries import vocabulary_path
 from weft.llm.secrets import find_secrets, join_secrets, redacted, text_digest
 from weft.llm.simhash_dedup import near_duplicate_groups
@@ -24,13 +24,17 @@ def _as_before(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
+def _quality_rules(spark: SparkSession, sf_dir: str, docs: DataFrame) -> RuleEnsemble:
+    return train_quality_rules(docs, read_keyed(spark, sf_dir, "labels"), fold_of("doc_id", 5) != 0)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the quality classifier rejects.
 
     Null and empty texts are scored like any other. Rows stay or go by their text alone, so repeated
     rows share their fate.
     """
-    rules = train_quality_rules(docs, read_keyed(spark, sf_dir, "labels"), fold_of("doc_id", 5) != 0)
+    rules = _quality_rules(spark, sf_dir, docs)
     kept = score_quality(docs, rules, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc"))
     return kept.where("predicted = 1").select("__doc.*")
 
@@ -61,14 +65,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that sources have the shares of the mix.
+    """Repeat, keep or leave out documents so that sources have the shares of the mix. Documents with a
+    high quality score are drawn before others.
 
     A missing source is a source of its own. Texts without words, null ones included, are kept once per
     complete epoch of their source, and repeated rows are taken alike.
     """
+    # Learned from all labelled documents: those left after the first stage are nearly all good ones.
+    rules = _quality_rules(spark, sf_dir, read_keyed(spark, sf_dir, "documents"))
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc")
-    plan = mixture_plan(staged(sampling_rows(docs), "mix-rows"))
-    mixed = mix_sources(sampling_rows(docs, whole), plan)
+    # Written with the documents, so that they are scored once; the plan reads the narrow columns only.
+    rows = staged(sampling_rows(with_quality(docs, rules), whole, weight=F.col("__quality")), "mix-rows")
+    mixed = mix_sources(rows, mixture_plan(rows))
     copies = F.col("__copies") + (F.col("__part") > 0).cast("long")
     each = mixed.where(copies > 0).select("__doc.*", "__copies", "__part", F.explode(F.sequence(F.lit(1), copies)).alias("__copy"))
     cut = F.col("__copy") > F.col("__copies")
