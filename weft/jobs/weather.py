@@ -13,7 +13,8 @@ from weft.jobs.common import (materialize, merge_rows, output_dir, over_stored,
                               stage_parsed, stored_table)
 from weft.plans import climate
 from weft.plans import weather as W
-from weft.sinks.versions import read_latest_version, write_new_version
+from weft.sinks.sorted_tables import rows_for_keys, write_sorted
+from weft.sinks.versions import path_exists, read_latest_version, write_new_version
 
 DEFAULT_RUN_DATE = "20210101"
 DEFAULT_LOOKUP_STATION = "07315"
@@ -165,6 +166,16 @@ def weather_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.late_corrections(_records(spark, data_dir, None))
 
 
+def stale_weather_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Station-days whose correction has not reached the stored weathers table. The stored rows are
+    looked up by key in a sorted copy of the table, which ``out`` keeps for further lookups."""
+    path = f"{out or output_dir(spark, 'stale_weather_days')}/weathers-by-key"
+    if not path_exists(spark, f"{path}/starts/_SUCCESS"):
+        write_sorted(read_keyed(spark, data_dir, "weathers"), path, "row_key")
+    corrected = materialize(W.corrected_days(_records(spark, data_dir, None)))
+    return W.stale_days(corrected, rows_for_keys(spark, path, corrected, "row_key"))
+
+
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more consecutive days with a maximum of at least 35 degrees, by station."""
     return W.heat_waves(_records(spark, data_dir, None))

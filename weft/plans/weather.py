@@ -336,6 +336,23 @@ def late_corrections(records: DataFrame) -> DataFrame:
                           F.col("last.file_name").alias("last_file_name"))
 
 
+def corrected_days(records: DataFrame) -> DataFrame:
+    """Station-days sent with at least two different measure triples, with the values sent last."""
+    lines = with_keys(records).groupBy("row_key", *MEASURES).agg(F.max("line_id").alias("line_id"))
+    last = F.max(F.struct("line_id", *MEASURES))
+    per_key = lines.groupBy("row_key").agg(F.count(F.lit(1)).alias("n_versions"), last.alias("last"))
+    return per_key.where("n_versions >= 2").select("row_key", *[F.col(f"last.{m}").alias(f"sent_{m}") for m in MEASURES])
+
+
+def stale_days(corrected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``corrected_days`` that ``stored`` lacks or holds with other values; ``is_stored`` tells which."""
+    kept = stored.select("row_key", F.lit(True).alias("is_stored"), *[F.col(m).alias(f"stored_{m}") for m in MEASURES])
+    differs = [~F.col(f"sent_{m}").eqNullSafe(F.col(f"stored_{m}")) for m in MEASURES]
+    return corrected.join(kept, "row_key", "left").where(differs[0] | differs[1] | differs[2]).select(
+        "row_key", F.coalesce("is_stored", F.lit(False)).alias("is_stored"),
+        *[f"sent_{m}" for m in MEASURES], *[f"stored_{m}" for m in MEASURES])
+
+
 def monthly_statistics_by_station(records: DataFrame) -> DataFrame:
     """Per (station, month) over all years: highest max, lowest min, truncated mean, count."""
     return records.groupBy("station", "month").agg(

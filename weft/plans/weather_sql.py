@@ -154,6 +154,17 @@ FROM records GROUP BY row_key
 HAVING count(DISTINCT (avg_temp, max_temp, min_temp)) >= 2
 """
 
+STALE_DAYS_SQL = WEATHER_RECORDS_CTE + """
+, corrected AS (
+  SELECT row_key, arg_max((avg_temp, max_temp, min_temp), line_id) AS sent FROM records GROUP BY row_key
+  HAVING count(DISTINCT (avg_temp, max_temp, min_temp)) >= 2)
+SELECT row_key, w.row_key IS NOT NULL AS is_stored,
+       sent[1] AS sent_avg_temp, sent[2] AS sent_max_temp, sent[3] AS sent_min_temp,
+       w.avg_temp AS stored_avg_temp, w.max_temp AS stored_max_temp, w.min_temp AS stored_min_temp
+FROM corrected LEFT JOIN weathers w USING (row_key)
+WHERE sent[1] IS DISTINCT FROM w.avg_temp OR sent[2] IS DISTINCT FROM w.max_temp OR sent[3] IS DISTINCT FROM w.min_temp
+"""
+
 FORECAST_BACKTEST_SQL = WEATHER_RECORDS_CTE + """
 , f AS (SELECT station, month, sum(CAST(avg_temp AS BIGINT)) // count(*) AS v
         FROM records WHERE year < 2020 GROUP BY station, month),
