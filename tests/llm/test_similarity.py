@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from weft.llm import cells
 from weft.llm.common import staged
 from weft.llm.components import connected_components, lowest, pointed
 from weft.llm.embedding_dedup import near_duplicate_vectors
-from weft.llm.exact_topk import exact_top_k, quantised
+from weft.llm.exact_topk import _Search, exact_top_k, quantised
 from weft.llm.simhash_dedup import byte_triples, fingerprint, fingerprint_links, near_duplicate_groups
 
 VECTORS = "vec_id bigint, embedding array<double>, n_links string"
@@ -142,6 +143,20 @@ def test_top_k_is_exact(spark):
     assert exact_top_k(quantised(frame.limit(0)), F.col("id") == 0).count() == 0
 
 
+def test_cutoff_comes_from_all_candidates():
+    rng = np.random.default_rng(3)
+    values = rng.integers(-99, 100, (1000, 12))
+    lists = pa.array(values.tolist(), pa.list_(pa.int64()))
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.arange(at, at + 250)), lists.slice(at, 250)], names=["id", "vector"])
+               for at in range(0, 1000, 250)]
+    queries = np.arange(0, 1000, 50)
+    # With one list, its best entries are the best scores.
+    (found,) = _Search(queries, values[queries].astype(np.float64), 5, 1).gather(iter(batches))
+    scores = values[queries] @ values.T
+    scores[np.arange(len(queries)), queries] = np.iinfo(np.int64).min
+    assert found.column("score").to_pylist() == np.sort(scores, axis=1)[:, :-6:-1].ravel().tolist()
+
+
 def test_vectors_without_an_id(spark):
     # One direction four times; two of the rows have no id.
     frame = spark.createDataFrame([(1, [1.0, 0.5], "x"), (None, [1.0, 0.5], "x"), (None, [2.0, 1.0], "x"), (2, [2.0, 1.0], "x")], VECTORS)

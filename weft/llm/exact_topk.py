@@ -2,8 +2,8 @@
 
 The components of a vector fall into segments, and each segment scores every candidate on its
 own: a query then has one score list per segment, and a candidate's score is the sum over the
-lists. Phase one gathers the best entries of every list over a small share of the candidates, and their
-full scores; the k-th best of these is a safe cutoff, since at least k candidates reach it. A candidate that reaches the cutoff
+lists. Phase one gathers the best entries of every list over all candidates, and their full scores;
+the k-th best of these is a safe cutoff, since at least k candidates reach it. A candidate that reaches the cutoff
 must score at least ``cutoff / lists`` in some list, so phase two sends that uniform threshold to
 every task, which collects the entries above it and drops those whose lists cannot add up to the
 cutoff. Phase three resolves the rest exactly and keeps the best k.
@@ -26,8 +26,6 @@ from weft.llm.common import staged
 
 QUERY_BLOCK = 4096
 PAIRS_AT_ONCE = 1 << 20
-# One in so many candidates is scored to find the cutoff, which is safe whatever the share.
-CUTOFF_STEP = 8
 
 
 def quantised(vectors: DataFrame, scale: int = 256, id_column: str = "vec_id",
@@ -71,15 +69,9 @@ class _Search:
         return [self.vectors[:, s] @ matrix[:, s].T for s in self.segments]
 
     def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phase one: full scores of the best k entries of every list, the best k per query.
-
-        Blocks that are small give more of their rows, so that k candidates besides the query are seen
-        wherever there are as many.
-        """
+        """Phase one: full scores of the best k entries of every list, the best k per query."""
         best = np.full((len(self.ids), self.k), -np.inf)
         for ids, matrix in _blocks(batches, self.vectors.shape[1], self.rows):
-            step = max(1, min(CUTOFF_STEP, len(ids) // (2 * self.k + 2)))
-            ids, matrix = ids[::step], matrix[::step]
             own = self.ids[:, None] == ids[None, :]
             lists = [np.where(own, -np.inf, scores) for scores in self._lists(matrix)]
             top = min(self.k, len(ids))
