@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import line_frame
 from weft.jobs.plays import song_recommendations
@@ -47,6 +48,22 @@ def test_rules_of_few_lines(spark):
     assert set(_rules(spark, ["u\tsing1 sing2"] * 3)) == {("sing1", "sing2"), ("sing2", "sing1")}
 
 
+def test_baskets_are_dealt_out_to_small_tasks(spark, monkeypatch):
+    from pyspark.ml.fpm import FPGrowth
+
+    sizes, fit = [], FPGrowth.fit
+
+    def watched(self, baskets):
+        sizes.extend(r["count"] for r in baskets.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, baskets)
+
+    monkeypatch.setattr(FPGrowth, "fit", watched)
+    monkeypatch.setattr(R, "KEYWORDS_PER_TASK", 200, raising=False)
+    one_file = spark.range(0, 1000, 1, 1).select(F.array(F.lit("sing1"), F.lit("sing2")).alias("keywords"))
+    assert R.keyword_rules(one_file, 1000).count() == 2
+    assert sum(sizes) == 1000 and max(sizes) <= 150
+
+
 def _made_up_plays(users: int) -> list[tuple[int, str, str]]:
     """Users who like one of four groups of ten keywords, and sometimes play a popular one."""
     rng = random.Random(6)

@@ -13,6 +13,8 @@ from weft.plans.plays import DEFAULT_NEEDLE, keyword_arrays, keyword_occurrences
 from weft.session import materialize
 
 MIN_TOKENS_TO_TEST = 5
+# About 30 MB as the objects that pattern growth keeps in memory.
+KEYWORDS_PER_TASK = 500_000
 
 
 def keyword_baskets(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
@@ -27,14 +29,17 @@ def keyword_rules(baskets: DataFrame, n_lines: int, min_lines: int = 3, one_in:
     A rule counts if at least ``min_lines`` lines and one in ``one_in`` hold all its keywords, and
     ``min_confidence`` of the lines with the antecedent hold the consequent too. Sets of any size are
     found by growing frequent-pattern trees (Spark ML), which Spark splits by keyword. ``baskets``
-    comes from :func:`keyword_baskets` and has ``n_lines`` rows; it is read several times.
+    comes from :func:`keyword_baskets` and has ``n_lines`` rows; it is read several times. The baskets are
+    dealt out anew first, so that a task holds about as many however large the table and its files are.
     """
     from pyspark.ml.fpm import FPGrowth
 
     needed = max(min_lines, math.ceil(n_lines / one_in))
     # Half a line less than needed, as the share times the number of lines is rounded up again.
     share = min(1.0, (needed - 0.5) / max(n_lines, 1))
-    rules = FPGrowth(itemsCol="keywords", minSupport=share, minConfidence=min_confidence).fit(baskets).associationRules
+    n_keywords = baskets.agg(F.sum(F.size("keywords"))).first()[0] or 0
+    dealt = baskets.repartition(1 + n_keywords // KEYWORDS_PER_TASK)
+    rules = FPGrowth(itemsCol="keywords", minSupport=share, minConfidence=min_confidence).fit(dealt).associationRules
     return rules.select(
         F.array_join(F.array_sort("antecedent"), " ").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * n_lines).cast("bigint").alias("n_lines"), "confidence", "lift",
