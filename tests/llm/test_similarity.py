@@ -80,6 +80,12 @@ def test_fingerprint_links_join_all_close_fingerprints(spark, monkeypatch):
         fingerprint_links(frame, max_bits=5)
 
 
+def test_fingerprints_that_differ_in_the_highest_bit_are_linked(spark):
+    prints = [0x799105063924CC8B, 0x799105263924CC8B - 2**63]
+    found = fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")).distinct().collect()
+    assert [set(r) for r in found] == [set(prints)]
+
+
 def test_document_groups_with_odd_rows(spark):
     docs = documents(spark)
     rows = {r["doc_id"]: r for r in near_duplicate_groups(docs).collect()}

@@ -91,8 +91,9 @@ def _link_cells(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
             differ = own[:, None] ^ own[None, :]
             shared = (differ.view(np.uint8).reshape(b - a, b - a, 8) == 0).sum(axis=2, dtype=np.uint8)
             linked = shared >= 8 - max_bits
-            # The distance is measured only where enough bytes are equal.
-            linked[linked] = np.bitwise_count(differ[linked]) <= max_bits
+            # The distance is measured only where enough bytes are equal. Of a signed number numpy
+            # would count the bits of its absolute value.
+            linked[linked] = np.bitwise_count(differ[linked].view(np.uint64)) <= max_bits
             first = lowest_linked(linked)
             moved = first != np.arange(b - a)
             left.append(own[moved])
