@@ -64,6 +64,19 @@ def test_baskets_are_dealt_out_to_small_tasks(spark, monkeypatch):
     assert sum(sizes) == 1000 and max(sizes) <= 150
 
 
+def test_baskets_are_read_once_to_be_counted_and_once_to_find_rules(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def basket(number: int) -> list[str]:
+        read.add(1)
+        return ["sing1", "sing2", f"sing{number % 3}"]
+
+    baskets = spark.range(0, 300, 1, 3).select(F.array_distinct(F.udf(basket, "array<string>")("id")).alias("keywords"))
+    rules = R.keyword_rules(baskets, 300)
+    assert {(r.antecedent, r.consequent) for r in rules.collect()} >= {("sing1", "sing2"), ("sing0 sing1", "sing2")}
+    assert read.value == 2 * 300
+
+
 def _made_up_plays(users: int) -> list[tuple[int, str, str]]:
     """Users who like one of four groups of ten keywords, and sometimes play a popular one."""
     rng = random.Random(6)

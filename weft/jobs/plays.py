@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weft.jobs.common import materialize, output_dir, read_keyed, read_lines
@@ -115,8 +115,10 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules such as: who plays these keywords together also plays that one."""
-    baskets = materialize(R.keyword_baskets(_plays(spark, data_dir)))
-    return R.keyword_rules(baskets, baskets.count())
+    size = Observation()
+    baskets = materialize(R.keyword_baskets(_plays(spark, data_dir)).observe(
+        size, F.count(F.lit(1)).alias("n_lines"), F.sum(F.size("keywords")).alias("n_keywords")))
+    return R.keyword_rules(baskets, size.get["n_lines"], n_keywords=size.get["n_keywords"] or 0)
 
 
 def song_recommendations(spark: SparkSession, data_dir: str, out: str | None = None,

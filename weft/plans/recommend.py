@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weft.operators.ranking import rank_top_k
 from weft.plans.plays import DEFAULT_NEEDLE, keyword_arrays, keyword_occurrences
-from weft.session import materialize
+from weft.session import materialize, new_output_dir
 
 MIN_TOKENS_TO_TEST = 5
 # About 30 MB as the objects that pattern growth keeps in memory.
@@ -23,24 +23,33 @@ def keyword_baskets(lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame
 
 
 def keyword_rules(baskets: DataFrame, n_lines: int, min_lines: int = 3, one_in: int = 1000,
-                  min_confidence: float = 0.2) -> DataFrame:
+                  min_confidence: float = 0.2, n_keywords: int | None = None) -> DataFrame:
     """Who plays these keywords also plays that one: ``antecedent, consequent, n_lines, confidence, lift``.
 
     A rule counts if at least ``min_lines`` lines and one in ``one_in`` hold all its keywords, and
     ``min_confidence`` of the lines with the antecedent hold the consequent too. Sets of any size are
     found by growing frequent-pattern trees (Spark ML), which Spark splits by keyword. ``baskets``
-    comes from :func:`keyword_baskets` and has ``n_lines`` rows; it is read several times. The baskets are
-    dealt out anew first, so that a task holds about as many however large the table and its files are.
+    comes from :func:`keyword_baskets` and has ``n_lines`` rows with ``n_keywords`` keywords in all, which are
+    counted if not given. The baskets are dealt out anew first, so that a task holds about as many however large
+    the table and its files are.
+
+    Spark ML goes through the baskets several times, so they are kept until the frequent sets are found. The sets
+    are stored, as the rules come from joining them with themselves.
     """
-    from pyspark.ml.fpm import FPGrowth
+    from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 
     needed = max(min_lines, math.ceil(n_lines / one_in))
     # Half a line less than needed, as the share times the number of lines is rounded up again.
     share = min(1.0, (needed - 0.5) / max(n_lines, 1))
-    n_keywords = baskets.agg(F.sum(F.size("keywords"))).first()[0] or 0
-    dealt = baskets.repartition(1 + n_keywords // KEYWORDS_PER_TASK)
-    rules = FPGrowth(itemsCol="keywords", minSupport=share, minConfidence=min_confidence).fit(dealt).associationRules
-    return rules.select(
+    if n_keywords is None:
+        n_keywords = baskets.agg(F.sum(F.size("keywords"))).first()[0] or 0
+    dealt = baskets.repartition(1 + n_keywords // KEYWORDS_PER_TASK).persist()
+    found = new_output_dir(baskets.sparkSession, "frequent_keyword_sets")
+    try:
+        FPGrowth(itemsCol="keywords", minSupport=share, minConfidence=min_confidence).fit(dealt).save(found)
+    finally:
+        dealt.unpersist()
+    return FPGrowthModel.load(found).associationRules.select(
         F.array_join(F.array_sort("antecedent"), " ").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * n_lines).cast("bigint").alias("n_lines"), "confidence", "lift",
     ).where(F.col("n_lines") >= needed)
