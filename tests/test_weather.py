@@ -240,6 +240,36 @@ def test_a_delivery_fills_all_tables_and_can_be_rerun(spark, sf0001, tmp_path):
     assert overview.agg(F.min("n_days")).first()[0] > 0
 
 
+def test_a_delivery_is_read_once_for_the_import_and_once_for_all_else(spark, sf0001, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(month):
+        read.add(1)
+        return month
+
+    records = weather_records(spark, [("61307", 2011, 1 + i % 12, 3, i, i + 9, i - 9) for i in range(60)])
+    monkeypatch.setattr(jobs, "_records", lambda *_: records.withColumn("month", F.udf(seen, "int")("month")))
+    assert jobs.update_weather_tables(spark, sf0001, str(tmp_path)).count() == 12
+    assert read.value == 2 * 60
+
+
+def test_station_months_stand_for_their_records(spark):
+    records = weather_records(spark, [
+        ("61307", 2011, 2, 3, -9, 5, -30), ("61307", 2011, 2, 3, -9, 5, -30), ("61307", 2012, 2, 4, -17, 32766, -9999),
+        ("61308", 2011, 2, 3, 4, 8, 1), ("61308", 2011, 13, 3, 7, 7, 7)])
+    without = records.select("station", "month", *[F.lit(None).cast("int").alias(m) for m in W.MEASURES]).limit(1)
+    records = records.unionByName(without.withColumn("month", F.lit(5)), allowMissingColumns=True).unionByName(
+        without.withColumn("station", F.lit(None).cast("string")), allowMissingColumns=True)
+    months = W.station_months(records)
+    for report in (W.station_table, W.monthly_statistics, lambda r: W.monthly_statistics(r, ["avg"]),
+                   lambda r: W.forecast_temperature(r, "20210101")):
+        want, got = report(records), report(months)
+        assert got.schema == want.schema
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert months.count() == 5
+    assert W.forecast_temperature(W.station_months(records.limit(0)), "20210101").count() == 0
+
+
 def test_next_day_forecast_beats_repeating_the_last_value(spark, sf001, tmp_path):
     rows = jobs.next_day_forecast(spark, sf001, out=str(tmp_path)).collect()
     errors = spark.read.parquet(f"{tmp_path}/errors").first()

@@ -34,10 +34,13 @@ def decimal_or_null(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
-def truncated_mean(name: str) -> Column:
+def truncated_mean(name: str, summed: bool = False) -> Column:
     """Aggregate over column ``name``: the 64-bit sum divided by the count, truncated toward zero.
+    With ``summed``, sums and counts of the column lie in ``<name>_sum`` and ``<name>_count``.
 
     ``div`` is Spark's integral division, which drops the fraction toward zero (-35 div 3 = -11),
     unlike ``floor(avg(x))`` (-12) or rounding.
     """
+    if summed:
+        return F.expr(f"CAST(sum(`{name}_sum`) div sum(`{name}_count`) AS INT)")
     return F.expr(f"CAST(sum(CAST(`{name}` AS BIGINT)) div count(`{name}`) AS INT)")

@@ -268,12 +268,14 @@ def update_weather_tables(spark: SparkSession, data_dir: str, out: str,
                           run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Take one delivery of daily lines through all stored tables of ``out``: the imported days,
     the stations, the monthly statistics and the forecast, which is returned. The lines are parsed
-    once. A rerun after a stop gives the same tables."""
+    once; all jobs after the import work on the records summed up by station and month. A rerun
+    after a stop gives the same tables."""
     records = _records(spark, data_dir, out)
-    for job in (import_weather, import_stations, monthly_max_temperature, monthly_min_temperature,
-                monthly_avg_temperature):
-        job(spark, data_dir, out=out, records=records)
-    return forecast_temperature(spark, data_dir, run_date, out=out, records=records)
+    import_weather(spark, data_dir, out=out, records=records)
+    months = materialize(W.station_months(records))
+    for job in (import_stations, monthly_max_temperature, monthly_min_temperature, monthly_avg_temperature):
+        job(spark, data_dir, out=out, records=months)
+    return forecast_temperature(spark, data_dir, run_date, out=out, records=months)
 
 
 def stored_forecasts(spark: SparkSession, out: str) -> DataFrame:

@@ -156,10 +156,25 @@ def station_table(records: DataFrame) -> DataFrame:
                            "station")
 
 
+def station_months(records: DataFrame) -> DataFrame:
+    """The records in short, one row per station and calendar month. :func:`station_table`,
+    :func:`monthly_statistics` and :func:`forecast_temperature` take it in place of the records and
+    give the same results."""
+    return records.groupBy("station", "month").agg(
+        F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
+        *[F.sum(F.col(m).cast("bigint")).alias(f"{m}_sum") for m in MEASURES],
+        *[F.count(m).alias(f"{m}_count") for m in MEASURES])
+
+
+def _mean(records: DataFrame, measure: str) -> Column:
+    """Truncated mean of ``measure`` over records or their :func:`station_months`."""
+    return truncated_mean(measure, summed=f"{measure}_sum" in records.columns).alias(measure)
+
+
 _STAT_EXPRESSIONS = {
-    "max": lambda: F.max("max_temp").alias("max_temp"),
-    "min": lambda: F.min("min_temp").alias("min_temp"),
-    "avg": lambda: truncated_mean("avg_temp").alias("avg_temp"),
+    "max": lambda records: F.max("max_temp").alias("max_temp"),
+    "min": lambda records: F.min("min_temp").alias("min_temp"),
+    "avg": lambda records: _mean(records, "avg_temp"),
 }
 
 
@@ -170,7 +185,7 @@ def monthly_statistics(records: DataFrame, stats: Sequence[str] = ("max", "min",
     if unknown or not stats:
         raise ValueError(f"stats must be a non-empty subset of {sorted(_STAT_EXPRESSIONS)}")
     ordered = [s for s in ("max", "min", "avg") if s in stats]
-    return records.groupBy("month").agg(*[_STAT_EXPRESSIONS[s]() for s in ordered])
+    return records.groupBy("month").agg(*[_STAT_EXPRESSIONS[s](records) for s in ordered])
 
 
 def monthly_report(records: DataFrame, month_stats: DataFrame,
@@ -199,11 +214,7 @@ def monthly_report_of_sums(sums: DataFrame) -> DataFrame:
 def forecast_temperature(records: DataFrame, run_date: str) -> DataFrame:
     """Per station and calendar month over all years: truncated means of the three measures,
     keyed station + two-digit month and stamped with ``run_date``."""
-    means = records.groupBy("station", "month").agg(
-        truncated_mean("max_temp").alias("max_temp"),
-        truncated_mean("avg_temp").alias("avg_temp"),
-        truncated_mean("min_temp").alias("min_temp"),
-    )
+    means = records.groupBy("station", "month").agg(*[_mean(records, m) for m in MEASURES])
     return means.select(
         F.concat(F.col("station"), F.format_string("%02d", F.col("month"))).alias("row_key"),
         "station", "month", "max_temp", "avg_temp", "min_temp",
