@@ -54,6 +54,14 @@ def test_with_previous_matches_brute_force(spark, seed, parts):
     assert got == want
 
 
+def test_with_previous_leaves_out_rows_without_key_or_time(spark):
+    times = [datetime.datetime(2018, 4, day) for day in (2, 3)]
+    rows = [("a", times[0], 1.0), ("a", times[1], 2.0), ("a", None, 9.0), (None, times[0], 5.0)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    got = sorted(map(tuple, with_previous(df, "k", "ts", ["v"], F.to_date("ts")).collect()))
+    assert got == [("a", times[0], 1.0, None, None), ("a", times[1], 2.0, times[0], 1.0)]
+
+
 @pytest.mark.parametrize("seed", [4, 5, 6])
 @pytest.mark.parametrize("parts", [1, 7])
 def test_flag_runs_matches_brute_force(spark, seed, parts):

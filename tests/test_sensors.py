@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -97,6 +98,28 @@ def test_series_do_not_depend_on_partitioning(spark, sf001):
     assert a == b
 
 
+def test_value_changes_of_tables_dealt_out_by_day(spark):
+    # Readings made up for the test: repeated keys, one time written in two ways, and missing ids, values and points.
+    rows = [(1, 5.0, "2018-04-02 08:00:00", "7"), (1, 5.0, "2018-04-02 08:00:00", "7"), (None, 6.0, "2018-04-02 08:00:00", "7"),
+            (2, 9.0, "2018-04-02 23:00:00", "7"), (3, None, "2018-04-02T23:00:00", "7"), (4, 9.0, "2018-04-04 00:00:00", "7"),
+            (5, 8.0, "2018-04-04T00:00:01", "7"), (6, 8.5, "2018-04-04 00:00:01", "7"), (7, None, "2018-04-05 00:00:00", "7"),
+            (8, 1.0, "2018-02-30 00:00:00", "7"), (9, 1.0, None, "7"), (9, 1.0, "2018-04-02 08:00:00", None), (1, 3.0, "2018-04-02 08:00:00", "8")]
+    readings = spark.createDataFrame(rows, "id bigint, value double, date_time string, point_id string")
+    got, plain = (sorted(map(tuple, P.value_changes(P.reading_table(readings, by_day)).collect())) for by_day in (True, False))
+    day = datetime.datetime(2018, 4, 2, 8)
+    assert got == plain == [("7", day, 6.0, None), ("7", day.replace(hour=23), 9.0, 6.0), ("7", datetime.datetime(2018, 4, 4, 0, 0, 1), 8.0, 9.0),
+                            ("8", day, 3.0, None)]
+
+
+def test_value_changes_shuffle_the_readings_twice(spark, sf001):
+    changes = jobs.sensor_value_changes(spark, sf001)
+    changes.collect()
+    plan = changes._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Exchange")]
+    # By key, then by point and day; the others, of which a broadcast may replace one, carry a row per point and day.
+    assert len(shuffles) in (3, 4)
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     from weft.jobs import plays as play_jobs
     from weft.plans import plays_sql

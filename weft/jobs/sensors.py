Sensor value changes: shuffle the readings once for their order and once by key

Symptom: sensor_value_changes shuffled 105 MB for 14 MB of sensor lines.
Evidence: In the event log the kept readings were shuffled by point and time, twice, as Spark did not see that both sides of a join start from the same rows. They were shuffled again by point and day for the step that finds the previous value, and a further time for the last value of each day.
Fix: The readings are dealt out by point and day before repeated times are resolved, and all later steps work on that layout. Rows without point or time now leave before the join instead of in it, so both of its sides use one shuffle. The result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 412 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 1872 -> 1442 s, shuffle 6.98 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 509 -> 440 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -20,8 +20,8 @@ def _readings(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
     return staged.select("line_id", "id", "value", "date_time", "point_id")
 
 
-def _table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.reading_table(_readings(spark, data_dir, None))
+def _table(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
+    return P.reading_table(_readings(spark, data_dir, None), by_day)
 
 
 def parse_sensor_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def sensor_gaps(spark: SparkSession, data_dir: str, limit_seconds: int = 3600) -
 
 def sensor_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change log of every point."""
-    return P.value_changes(_table(spark, data_dir))
+    return P.value_changes(_table(spark, data_dir, by_day=True))
 
 
 def sensor_flatline_runs(spark: SparkSession, data_dir: str, min_run: int = 5) -> DataFrame:

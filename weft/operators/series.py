@@ -32,7 +32,10 @@ def with_previous(df: DataFrame, key: str, ts: str, columns: Sequence[str], chun
     """
     cols = [ts, *[c for c in columns if c != ts]]
     w = Window.partitionBy(key, _CHUNK).orderBy(ts)
-    local = df.withColumn(_CHUNK, chunk).select(
+    # The join below drops rows without key or chunk. Dropped here, they are missing from both of its
+    # sides, which lets Spark use one shuffle of the rows for both.
+    placed = df.withColumn(_CHUNK, chunk).where(F.col(key).isNotNull() & F.col(_CHUNK).isNotNull())
+    local = placed.select(
         "*",
         F.row_number().over(w).alias(_RN),
         *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols],

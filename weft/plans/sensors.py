@@ -125,11 +125,19 @@ def duplicate_report(readings: DataFrame) -> DataFrame:
                       "min_value", "max_value")
 
 
-def reading_table(readings: DataFrame) -> DataFrame:
+def reading_table(readings: DataFrame, by_day: bool = False) -> DataFrame:
     """``point_id, ts, value``: one reading per key, parsed times only, one value per point and
-    time (the smaller)."""
+    time (the smaller).
+
+    With ``by_day`` it also has ``day``, and each point's day lies in one task, so that reports which
+    work through a point's history day by day need not shuffle the readings again.
+    """
     per_key = one_per_key(readings).select("point_id", parse_date_time("date_time").alias("ts"), "value")
     timed = per_key.where(F.col("ts").isNotNull())
+    if by_day:
+        dealt = timed.withColumn("day", F.to_date("ts")).repartition("point_id", "day")
+        # Two order columns make this a sort-based aggregation; what follows needs the same order anyway.
+        return keep_one_per_key(dealt, ["point_id", "day", "ts"], [F.col("value").isNull(), "value"], keep="min")
     return keep_one_per_key(timed, ["point_id", "ts"], ["value"], keep="min")
 
 
@@ -160,7 +168,7 @@ def daily_stats(table: DataFrame) -> DataFrame:
 
 
 def _by_day(table: DataFrame):
-    return F.to_date(F.col("ts"))
+    return F.col("day") if "day" in table.columns else F.to_date(F.col("ts"))
 
 
 def gaps(table: DataFrame, limit_seconds: int) -> DataFrame:
